@@ -1,0 +1,13 @@
+-- with: warehouse
+SELECT 'landed_sales' AS relation, 'transaction_id' AS column_name, CAST(count(*) FILTER (WHERE transaction_id IS NULL) AS BIGINT) AS violations FROM landed_sales
+UNION ALL SELECT 'sales_corrections', 'transaction_id', count(*) FILTER (WHERE transaction_id IS NULL) FROM sales_corrections
+UNION ALL SELECT 'clean_sales', 'transaction_id', count(*) FILTER (WHERE transaction_id IS NULL) FROM clean
+UNION ALL SELECT 'dim_date', 'date_key', count(*) FILTER (WHERE date_key IS NULL) FROM dim_date
+UNION ALL SELECT 'dim_item', 'item_key', count(*) FILTER (WHERE item_key IS NULL) FROM dim_item
+UNION ALL SELECT 'dim_location', 'location_key', count(*) FILTER (WHERE location_key IS NULL) FROM dim_location
+UNION ALL SELECT 'dim_payment_method', 'payment_method_key', count(*) FILTER (WHERE payment_method_key IS NULL) FROM dim_payment_method
+UNION ALL SELECT 'fact_sales', 'transaction_id', count(*) FILTER (WHERE transaction_id IS NULL) FROM fact
+UNION ALL SELECT 'fact_sales', 'date_key', count(*) FILTER (WHERE date_key IS NULL) FROM fact
+UNION ALL SELECT 'fact_sales', 'item_key', count(*) FILTER (WHERE item_key IS NULL) FROM fact
+UNION ALL SELECT 'fact_sales', 'payment_method_key', count(*) FILTER (WHERE payment_method_key IS NULL) FROM fact
+UNION ALL SELECT 'fact_sales', 'location_key', count(*) FILTER (WHERE location_key IS NULL) FROM fact

@@ -1,0 +1,9 @@
+-- with: warehouse
+SELECT f.transaction_id, 'date_key' AS column_name, CAST(f.date_key AS BIGINT) AS key_value FROM fact f
+WHERE f.date_key IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_date d WHERE d.date_key = f.date_key)
+UNION ALL SELECT f.transaction_id, 'item_key', f.item_key FROM fact f
+WHERE f.item_key IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_item d WHERE d.item_key = f.item_key)
+UNION ALL SELECT f.transaction_id, 'payment_method_key', f.payment_method_key FROM fact f
+WHERE f.payment_method_key IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_payment_method d WHERE d.payment_method_key = f.payment_method_key)
+UNION ALL SELECT f.transaction_id, 'location_key', f.location_key FROM fact f
+WHERE f.location_key IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_location d WHERE d.location_key = f.location_key)

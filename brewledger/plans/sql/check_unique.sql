@@ -1,0 +1,10 @@
+-- with: warehouse
+SELECT 'landed_sales' AS relation, 'transaction_id' AS column_name, transaction_id AS value, CAST(count(*) AS BIGINT) AS occurrences
+FROM landed_sales WHERE transaction_id IS NOT NULL GROUP BY transaction_id HAVING count(*) > 1
+UNION ALL SELECT 'sales_corrections', 'transaction_id', transaction_id, count(*) FROM sales_corrections WHERE transaction_id IS NOT NULL GROUP BY transaction_id HAVING count(*) > 1
+UNION ALL SELECT 'clean_sales', 'transaction_id', transaction_id, count(*) FROM clean WHERE transaction_id IS NOT NULL GROUP BY transaction_id HAVING count(*) > 1
+UNION ALL SELECT 'dim_date', 'date_key', CAST(date_key AS VARCHAR), count(*) FROM dim_date WHERE date_key IS NOT NULL GROUP BY date_key HAVING count(*) > 1
+UNION ALL SELECT 'dim_item', 'item_key', CAST(item_key AS VARCHAR), count(*) FROM dim_item WHERE item_key IS NOT NULL GROUP BY item_key HAVING count(*) > 1
+UNION ALL SELECT 'dim_location', 'location_key', CAST(location_key AS VARCHAR), count(*) FROM dim_location WHERE location_key IS NOT NULL GROUP BY location_key HAVING count(*) > 1
+UNION ALL SELECT 'dim_payment_method', 'payment_method_key', CAST(payment_method_key AS VARCHAR), count(*) FROM dim_payment_method WHERE payment_method_key IS NOT NULL GROUP BY payment_method_key HAVING count(*) > 1
+UNION ALL SELECT 'fact_sales', 'transaction_id', transaction_id, count(*) FROM fact WHERE transaction_id IS NOT NULL GROUP BY transaction_id HAVING count(*) > 1

@@ -1,0 +1,2 @@
+-- with: warehouse
+SELECT * FROM clean

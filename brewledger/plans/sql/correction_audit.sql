@@ -1,0 +1,30 @@
+-- with: warehouse
+SELECT * FROM (
+  SELECT s.transaction_id, 'item' AS column_name, c.item AS old_value, s.item AS new_value, s.corrected_by, s.corrected_at
+  FROM sales_corrections s JOIN clean c ON s.transaction_id = c.transaction_id
+  WHERE s.item IS NOT NULL AND s.item IS DISTINCT FROM c.item
+  UNION ALL
+  SELECT s.transaction_id, 'quantity', CAST(c.quantity AS VARCHAR), CAST(s.quantity AS VARCHAR), s.corrected_by, s.corrected_at
+  FROM sales_corrections s JOIN clean c ON s.transaction_id = c.transaction_id
+  WHERE s.quantity IS NOT NULL AND s.quantity IS DISTINCT FROM c.quantity
+  UNION ALL
+  SELECT s.transaction_id, 'price_per_unit', CAST(c.price_per_unit AS VARCHAR), CAST(s.price_per_unit AS VARCHAR), s.corrected_by, s.corrected_at
+  FROM sales_corrections s JOIN clean c ON s.transaction_id = c.transaction_id
+  WHERE s.price_per_unit IS NOT NULL AND s.price_per_unit IS DISTINCT FROM c.price_per_unit
+  UNION ALL
+  SELECT s.transaction_id, 'total_spent', CAST(c.total_spent AS VARCHAR), CAST(s.total_spent AS VARCHAR), s.corrected_by, s.corrected_at
+  FROM sales_corrections s JOIN clean c ON s.transaction_id = c.transaction_id
+  WHERE s.total_spent IS NOT NULL AND s.total_spent IS DISTINCT FROM c.total_spent
+  UNION ALL
+  SELECT s.transaction_id, 'payment_method', c.payment_method, s.payment_method, s.corrected_by, s.corrected_at
+  FROM sales_corrections s JOIN clean c ON s.transaction_id = c.transaction_id
+  WHERE s.payment_method IS NOT NULL AND s.payment_method IS DISTINCT FROM c.payment_method
+  UNION ALL
+  SELECT s.transaction_id, 'location', c.location, s.location, s.corrected_by, s.corrected_at
+  FROM sales_corrections s JOIN clean c ON s.transaction_id = c.transaction_id
+  WHERE s.location IS NOT NULL AND s.location IS DISTINCT FROM c.location
+  UNION ALL
+  SELECT s.transaction_id, 'transaction_date', strftime(c.transaction_date, '%Y-%m-%d'), strftime(s.transaction_date, '%Y-%m-%d'), s.corrected_by, s.corrected_at
+  FROM sales_corrections s JOIN clean c ON s.transaction_id = c.transaction_id
+  WHERE s.transaction_date IS NOT NULL AND s.transaction_date IS DISTINCT FROM c.transaction_date
+)

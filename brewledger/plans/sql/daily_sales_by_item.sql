@@ -1,0 +1,16 @@
+-- with: warehouse
+SELECT
+  sales_date, is_unknown_date, item_key, item_name, is_unknown_item, revenue, transactions, units_sold,
+  CAST(revenue AS DOUBLE) / nullif(CAST(sum(revenue) OVER (PARTITION BY sales_date, is_unknown_date) AS DOUBLE), 0) AS item_revenue_share_pct,
+  CAST(revenue AS DOUBLE) / nullif(CAST(transactions AS DOUBLE), 0) AS avg_ticket,
+  CAST(revenue AS DOUBLE) / nullif(CAST(units_sold AS DOUBLE), 0) AS avg_selling_price
+FROM (
+  SELECT
+    f.sales_date, f.is_unknown_date, m.item_key, m.item_name, m.is_unknown AS is_unknown_item,
+    CAST(sum(coalesce(f.total_spent, 0)) AS DECIMAL(28, 4)) AS revenue,
+    CAST(count(DISTINCT f.transaction_id) AS BIGINT) AS transactions,
+    CAST(sum(coalesce(f.quantity, 0)) AS BIGINT) AS units_sold
+  FROM dated_fact f JOIN dim_item m ON f.item_key = m.item_key
+  GROUP BY 1, 2, 3, 4, 5
+)
+ORDER BY sales_date NULLS LAST, revenue DESC, item_name

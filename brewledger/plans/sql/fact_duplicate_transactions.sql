@@ -1,0 +1,2 @@
+-- with: warehouse
+SELECT transaction_id, CAST(count(*) AS BIGINT) AS fact_rows FROM fact GROUP BY 1 HAVING count(*) > 1

@@ -1,0 +1,8 @@
+-- with: warehouse
+SELECT trim(item, ' ') AS item_name, price_per_unit,
+  CAST(count(*) AS BIGINT) AS sales,
+  min(transaction_date) AS first_date,
+  max(transaction_date) AS last_date
+FROM curated
+WHERE price_per_unit IS NOT NULL AND item IS NOT NULL AND trim(item, ' ') <> ''
+GROUP BY 1, 2

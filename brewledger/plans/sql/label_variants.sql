@@ -1,0 +1,12 @@
+-- with: warehouse
+SELECT attribute, normalized, list_sort(list(v)) AS spellings, CAST(sum(n) AS BIGINT) AS rows
+FROM (
+  SELECT attribute, v, lower(regexp_replace(v, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) AS normalized, count(*) AS n
+  FROM (
+    SELECT 'item' AS attribute, item AS v FROM curated
+    UNION ALL SELECT 'payment_method', payment_method FROM curated
+    UNION ALL SELECT 'location', location FROM curated
+  ) WHERE v IS NOT NULL
+  GROUP BY 1, 2
+) WHERE normalized <> ''
+GROUP BY 1, 2 HAVING count(*) >= 2

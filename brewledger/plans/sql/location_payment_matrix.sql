@@ -1,0 +1,8 @@
+-- with: warehouse
+SELECT l.location_key, l.location_name, p.payment_method_key, p.payment_method_name,
+  CAST(sum(coalesce(f.total_spent, 0)) AS DECIMAL(28, 4)) AS revenue,
+  CAST(count(DISTINCT f.transaction_id) AS BIGINT) AS transactions
+FROM fact f
+JOIN dim_location l ON f.location_key = l.location_key
+JOIN dim_payment_method p ON f.payment_method_key = p.payment_method_key
+GROUP BY 1, 2, 3, 4

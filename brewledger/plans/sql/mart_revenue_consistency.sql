@@ -1,0 +1,26 @@
+-- with: warehouse
+, daily AS (
+  SELECT sales_date, is_unknown_date, CAST(sum(coalesce(total_spent, 0)) AS DECIMAL(28, 4)) AS revenue
+  FROM dated_fact GROUP BY 1, 2
+),
+by_member AS (
+  SELECT 'item' AS attribute, sales_date, is_unknown_date, item_key AS member, CAST(sum(coalesce(total_spent, 0)) AS DECIMAL(28, 4)) AS revenue FROM dated_fact GROUP BY 1, 2, 3, 4
+  UNION ALL SELECT 'location', sales_date, is_unknown_date, location_key, CAST(sum(coalesce(total_spent, 0)) AS DECIMAL(28, 4)) FROM dated_fact GROUP BY 1, 2, 3, 4
+  UNION ALL SELECT 'payment', sales_date, is_unknown_date, payment_method_key, CAST(sum(coalesce(total_spent, 0)) AS DECIMAL(28, 4)) FROM dated_fact GROUP BY 1, 2, 3, 4
+),
+shares AS (
+  SELECT attribute, sales_date, is_unknown_date, revenue,
+    CAST(revenue AS DOUBLE) / nullif(CAST(sum(revenue) OVER (PARTITION BY attribute, sales_date, is_unknown_date) AS DOUBLE), 0) AS share
+  FROM by_member
+),
+summed AS (
+  SELECT attribute, sales_date, is_unknown_date, CAST(sum(revenue) AS DECIMAL(28, 4)) AS revenue, sum(share) AS share_sum
+  FROM shares GROUP BY 1, 2, 3
+)
+SELECT d.sales_date, d.is_unknown_date, d.revenue AS daily_revenue,
+  i.revenue AS item_revenue, l.revenue AS location_revenue, p.revenue AS payment_revenue,
+  i.share_sum AS item_share_sum, l.share_sum AS location_share_sum, p.share_sum AS payment_share_sum
+FROM daily d
+LEFT JOIN summed i ON i.attribute = 'item' AND i.sales_date IS NOT DISTINCT FROM d.sales_date AND i.is_unknown_date = d.is_unknown_date
+LEFT JOIN summed l ON l.attribute = 'location' AND l.sales_date IS NOT DISTINCT FROM d.sales_date AND l.is_unknown_date = d.is_unknown_date
+LEFT JOIN summed p ON p.attribute = 'payment' AND p.sales_date IS NOT DISTINCT FROM d.sales_date AND p.is_unknown_date = d.is_unknown_date

@@ -1,0 +1,9 @@
+-- with: warehouse
+SELECT CAST(d AS DATE) AS missing_date
+FROM (
+  SELECT unnest(generate_series(min(full_date) + INTERVAL 1 DAY, max(full_date) - INTERVAL 1 DAY, INTERVAL 1 DAY)) AS d
+  FROM dim_date WHERE is_unknown = 'No'
+  HAVING count(*) >= 2
+)
+WHERE CAST(d AS DATE) NOT IN (SELECT full_date FROM dim_date WHERE full_date IS NOT NULL)
+ORDER BY 1

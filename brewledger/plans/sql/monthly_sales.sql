@@ -1,0 +1,6 @@
+-- with: warehouse
+SELECT year_number, month_number,
+  CAST(sum(coalesce(total_spent, 0)) AS DECIMAL(28, 4)) AS revenue,
+  CAST(count(DISTINCT transaction_id) AS BIGINT) AS transactions,
+  CAST(sum(coalesce(quantity, 0)) AS BIGINT) AS units_sold
+FROM dated_fact GROUP BY 1, 2

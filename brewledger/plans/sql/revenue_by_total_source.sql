@@ -1,0 +1,6 @@
+-- with: warehouse
+SELECT total_spent_source,
+  CAST(count(*) AS BIGINT) AS sales,
+  CAST(sum(coalesce(total_spent, 0)) AS DECIMAL(28, 4)) AS revenue,
+  CAST(count(*) FILTER (WHERE total_spent IS NULL) AS BIGINT) AS null_totals
+FROM curated GROUP BY 1

@@ -1,0 +1,8 @@
+-- with: warehouse
+SELECT f.transaction_id, d.full_date, d.day_name, i.item_key, i.item_name, p.payment_method_key, p.payment_method_name,
+  l.location_key, l.location_name, f.quantity, f.price_per_unit, f.total_spent, f.total_spent_source
+FROM fact f
+JOIN dim_date d ON f.date_key = d.date_key
+JOIN dim_item i ON f.item_key = i.item_key
+JOIN dim_payment_method p ON f.payment_method_key = p.payment_method_key
+JOIN dim_location l ON f.location_key = l.location_key

@@ -1,0 +1,12 @@
+-- with: warehouse
+SELECT year_number, month_number, rank, item_key, item_name, revenue FROM (
+  SELECT year_number, month_number, item_key, item_name, revenue,
+    CAST(row_number() OVER (PARTITION BY year_number, month_number ORDER BY revenue DESC, item_name, item_key) AS INTEGER) AS rank
+  FROM (
+    SELECT f.year_number, f.month_number, i.item_key, i.item_name,
+      CAST(sum(coalesce(f.total_spent, 0)) AS DECIMAL(28, 4)) AS revenue
+    FROM dated_fact f JOIN dim_item i ON f.item_key = i.item_key
+    WHERE f.is_unknown_date = 'No'
+    GROUP BY 1, 2, 3, 4
+  )
+) WHERE rank <= 5

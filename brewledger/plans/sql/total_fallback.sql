@@ -1,0 +1,2 @@
+-- with: warehouse
+SELECT transaction_id, total_spent FROM curated

@@ -1,0 +1,8 @@
+-- with: warehouse
+SELECT transaction_id, quantity, price_per_unit, total_spent,
+  CAST(quantity * price_per_unit AS DECIMAL(18, 4)) AS expected_total,
+  CAST(total_spent - quantity * price_per_unit AS DECIMAL(18, 4)) AS difference,
+  total_spent_source
+FROM curated
+WHERE quantity IS NOT NULL AND price_per_unit IS NOT NULL AND total_spent IS NOT NULL
+  AND total_spent <> quantity * price_per_unit

@@ -1,0 +1,2 @@
+-- with: warehouse
+SELECT transaction_id, is_total_reconciled, total_spent_source FROM curated

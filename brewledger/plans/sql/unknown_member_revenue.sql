@@ -1,0 +1,12 @@
+-- with: warehouse
+SELECT attribute,
+  CAST(count(*) FILTER (WHERE k = -1) AS BIGINT) AS unknown_rows,
+  CAST(coalesce(sum(coalesce(total_spent, 0)) FILTER (WHERE k = -1), 0) AS DECIMAL(28, 4)) AS unknown_revenue,
+  CAST(coalesce(sum(coalesce(total_spent, 0)) FILTER (WHERE k = -1), 0) AS DOUBLE)
+    / nullif(CAST(sum(coalesce(total_spent, 0)) AS DOUBLE), 0) AS revenue_share
+FROM (
+  SELECT 'date' AS attribute, date_key AS k, total_spent FROM fact
+  UNION ALL SELECT 'item', item_key, total_spent FROM fact
+  UNION ALL SELECT 'payment_method', payment_method_key, total_spent FROM fact
+  UNION ALL SELECT 'location', location_key, total_spent FROM fact
+) GROUP BY attribute

@@ -1,0 +1,15 @@
+-- with: warehouse
+SELECT DISTINCT c.transaction_id, 'item' AS attribute, c.item AS raw_value, d.item_key AS member_key
+FROM curated c JOIN fact f ON c.transaction_id = f.transaction_id AND f.item_key = -1
+JOIN dim_item d ON d.is_unknown = 'No' AND d.item_name = trim(c.item, ' ')
+WHERE c.item IS NOT NULL
+UNION ALL
+SELECT DISTINCT c.transaction_id, 'payment_method', c.payment_method, d.payment_method_key
+FROM curated c JOIN fact f ON c.transaction_id = f.transaction_id AND f.payment_method_key = -1
+JOIN dim_payment_method d ON d.is_unknown = 'No' AND d.payment_method_name = trim(c.payment_method, ' ')
+WHERE c.payment_method IS NOT NULL
+UNION ALL
+SELECT DISTINCT c.transaction_id, 'location', c.location, d.location_key
+FROM curated c JOIN fact f ON c.transaction_id = f.transaction_id AND f.location_key = -1
+JOIN dim_location d ON d.is_unknown = 'No' AND d.location_name = trim(c.location, ' ')
+WHERE c.location IS NOT NULL

@@ -1,0 +1,16 @@
+-- with: warehouse
+, item_mart AS (SELECT DISTINCT sales_date, is_unknown_date, item_key FROM dated_fact),
+location_mart AS (SELECT DISTINCT sales_date, is_unknown_date, location_key FROM dated_fact),
+payment_mart AS (SELECT DISTINCT sales_date, is_unknown_date, payment_method_key FROM dated_fact)
+SELECT 'bronze_sales' AS relation, CAST(count(*) AS BIGINT) AS row_count FROM landed_sales
+UNION ALL SELECT 'clean_sales', count(*) FROM clean
+UNION ALL SELECT 'curated_sales', count(*) FROM curated
+UNION ALL SELECT 'dim_date', count(*) FROM dim_date
+UNION ALL SELECT 'dim_item', count(*) FROM dim_item
+UNION ALL SELECT 'dim_location', count(*) FROM dim_location
+UNION ALL SELECT 'dim_payment_method', count(*) FROM dim_payment_method
+UNION ALL SELECT 'fact_sales', count(*) FROM fact
+UNION ALL SELECT 'daily_sales', count(*) FROM (SELECT DISTINCT sales_date, is_unknown_date FROM dated_fact)
+UNION ALL SELECT 'daily_sales_by_item', count(*) FROM item_mart
+UNION ALL SELECT 'daily_sales_by_location', count(*) FROM location_mart
+UNION ALL SELECT 'daily_sales_by_payment', count(*) FROM payment_mart

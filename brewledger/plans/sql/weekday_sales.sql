@@ -1,0 +1,7 @@
+-- with: warehouse
+SELECT day_name,
+  CAST(sum(coalesce(total_spent, 0)) AS DECIMAL(28, 4)) AS revenue,
+  CAST(count(DISTINCT transaction_id) AS BIGINT) AS transactions,
+  CAST(sum(coalesce(quantity, 0)) AS BIGINT) AS units_sold,
+  CAST(count(DISTINCT sales_date) AS BIGINT) AS days
+FROM dated_fact GROUP BY 1
