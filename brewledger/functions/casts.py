@@ -66,7 +66,7 @@ def strict_cast_sql(value: str, column_name: str, dtype: T.DataType) -> str:
 
 def lenient_date(value: Column, fmt: str = DATE_FORMAT) -> Column:
     """The date when `value` is exactly yyyy-MM-dd and valid, else NULL."""
-    return F.when(value.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(value, F.lit(fmt)))
+    return F.when(value.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(value, fmt))
 
 
 def as_text(value: Column, dtype: T.DataType) -> Column:

@@ -21,18 +21,26 @@ from brewledger.functions.tokens import null_tokens
 from brewledger.schema import MISSING_TOKENS, SALES_COLUMNS
 
 
-def _parse_fields(line: Column, width: Column, widths: Sequence[int]) -> Column:
-    """The CSV fields of `line` as an array, parsed strictly for a header of `width` titles.
+def _parsed_records(line: Column, width: Column, widths: Sequence[int]) -> dict[str, Column]:
+    """One struct column per header width: the line parsed strictly, only where the width matches.
 
-    A line with more or fewer fields than its header fails the read.
+    A line with more or fewer fields than its header fails the read.  Each line
+    is parsed once, by the parser of its own width.
     """
-    parsed = None
+    options = {"mode": "FAILFAST", "escape": '"'}
+    return {
+        f"_r{w}": F.when(width == w, F.from_csv(line, ", ".join(f"_c{i} string" for i in range(w)), options))
+        for w in sorted(set(widths))
+    }
+
+
+def _fields(width: Column, widths: Sequence[int]) -> Column:
+    """The fields of the parsed record as an array, taken from the struct of the line's width."""
+    picked = None
     for w in sorted(set(widths)):
-        schema = ", ".join(f"_c{i} string" for i in range(w))
-        record = F.from_csv(line, schema, {"mode": "FAILFAST"})
-        fields = F.array(*[record[f"_c{i}"] for i in range(w)])
-        parsed = F.when(width == w, fields) if parsed is None else parsed.when(width == w, fields)
-    return parsed.otherwise(
+        fields = F.array(*[F.col(f"_r{w}._c{i}") for i in range(w)])
+        picked = F.when(width == w, fields) if picked is None else picked.when(width == w, fields)
+    return picked.otherwise(
         F.raise_error(F.concat(F.lit("unexpected header width "), width.cast("string")))
     )
 
@@ -55,7 +63,9 @@ def read_feed_csv(
         F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("_content")
     )
     listed = feed_files.select("batch_id", "file_name")
-    absent = listed.join(files.select("file_name"), "file_name", "left_anti")
+    # File names only: the binaryFile source skips file contents when they are not selected.
+    present = spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_name").alias("file_name"))
+    absent = listed.join(present, "file_name", "left_anti")
     first_absent = absent.select("file_name").limit(1).collect()
     if first_absent:
         raise FileNotFoundError(f"feed file not found: {first_absent[0].file_name}")
@@ -74,14 +84,16 @@ def read_feed_csv(
         F.posexplode("_lines").alias("_pos", "_line"),
     ).filter((F.col("_pos") > 0) & (F.col("_line") != ""))
 
-    titles = normalized_titles(F.col("_header"))
     width = F.size(F.split("_header", ",", -1))
-    fields = _parse_fields(F.col("_line"), width, widths)
-    with_fields = lines.select(
+    parsed = lines.select(
         "batch_id",
         (F.col("_pos") + 1).cast(T.LongType()).alias("line_no"),
-        titles.alias("_titles"),
-        fields.alias("_fields"),
+        normalized_titles(F.col("_header")).alias("_titles"),
+        width.alias("_width"),
+        *[c.alias(n) for n, c in _parsed_records(F.col("_line"), width, widths).items()],
+    )
+    with_fields = parsed.select(
+        "batch_id", "line_no", "_titles", _fields(F.col("_width"), widths).alias("_fields")
     )
     picked = with_fields.select(
         "batch_id",
