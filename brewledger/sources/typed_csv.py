@@ -23,6 +23,9 @@ def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> Data
         .option("mode", "FAILFAST")
         .option("multiLine", True)
         .option("escape", '"')
+        # An unquoted empty field is NULL; making nullValue a character that never
+        # occurs in a field keeps a quoted "" from also reading as NULL.
+        .option("nullValue", "\u0000")
         .option("dateFormat", "yyyy-MM-dd")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
