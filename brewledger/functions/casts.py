@@ -13,9 +13,6 @@ from pyspark.sql import types as T
 
 DATE_FORMAT = "yyyy-MM-dd"
 
-# Java regexes, written as SQL string literals (backslashes doubled).
-_DATE_SHAPE = "'^[0-9]{4}-[0-9]{2}-[0-9]{2}$'"
-_INT_SHAPE = "'^\\\\s*[+-]?[0-9]+\\\\s*$'"
 
 
 def quote_ident(name: str) -> str:
@@ -28,10 +25,10 @@ def _fail_sql(value: str, column_name: str, sql_type: str) -> str:
 
 
 def strict_int_sql(value: str, column_name: str) -> str:
-    """An integer literal as INT; decimals such as '2.0' and text fail."""
+    """An integer literal as INT; decimals such as '2.0' and text fail (try_cast rejects them)."""
     return (
         f"CASE WHEN {value} IS NULL THEN CAST(NULL AS INT) "
-        f"ELSE coalesce(CASE WHEN {value} RLIKE {_INT_SHAPE} THEN try_cast({value} AS INT) END, "
+        f"ELSE coalesce(try_cast({value} AS INT), "
         f"{_fail_sql(value, column_name, 'INT')}) END"
     )
 
@@ -46,10 +43,10 @@ def strict_decimal_sql(value: str, column_name: str, dtype: T.DecimalType) -> st
 
 
 def strict_date_sql(value: str, column_name: str) -> str:
-    """A date written exactly as yyyy-MM-dd; impossible dates such as 2023-02-30 fail."""
+    """A date written as yyyy-MM-dd; other shapes and impossible dates such as 2023-02-30 fail."""
     return (
         f"CASE WHEN {value} IS NULL THEN CAST(NULL AS DATE) "
-        f"ELSE coalesce(CASE WHEN {value} RLIKE {_DATE_SHAPE} THEN try_to_date({value}, '{DATE_FORMAT}') END, "
+        f"ELSE coalesce(try_to_date({value}, '{DATE_FORMAT}'), "
         f"{_fail_sql(value, column_name, 'DATE')}) END"
     )
 
@@ -65,8 +62,8 @@ def strict_cast_sql(value: str, column_name: str, dtype: T.DataType) -> str:
 
 
 def lenient_date(value: Column, fmt: str = DATE_FORMAT) -> Column:
-    """The date when `value` is exactly yyyy-MM-dd and valid, else NULL."""
-    return F.when(value.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(value, fmt))
+    """The date when `value` is a valid yyyy-MM-dd date, else NULL."""
+    return F.try_to_date(value, fmt)
 
 
 def as_text(value: Column, dtype: T.DataType) -> Column:

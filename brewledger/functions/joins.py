@@ -23,3 +23,8 @@ def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFra
     to a shuffle join, where adaptive execution splits skewed partitions.
     """
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
+def lookup_side(df: DataFrame, proven_small: bool = False, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """The build side of a lookup join: broadcast when its size is already proven, else checked."""
+    return F.broadcast(df) if proven_small else small_side(df, max_rows)

@@ -7,6 +7,32 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Rows up to which numbering runs in one task: a sort of this many short names fits
+# comfortably in one executor's memory.
+SINGLE_TASK_ROWS = 1_000_000
+
+
+def rank_distinct(
+    df: DataFrame,
+    order_column: str,
+    out_column: str,
+    single_task_rows: int = SINGLE_TASK_ROWS,
+    rows: int | None = None,
+) -> DataFrame:
+    """Number distinct values 1.. in ascending order, choosing the plan by the proven size.
+
+    When `df` has at most `single_task_rows` rows, one ordered window numbers
+    them in a single task; beyond that bound the distributed numbering below
+    is used.  Callers pass a materialised `df`, so the count is cheap, or
+    the row count `rows` when they already know it.
+    """
+    if rows is None:
+        rows = df.limit(single_task_rows + 1).count()
+    if rows <= single_task_rows:
+        return df.withColumn(out_column, F.row_number().over(Window.orderBy(order_column)).cast(T.LongType()))
+    return number_in_order(df, order_column, out_column)
+
+
 def number_in_order(df: DataFrame, order_column: str, out_column: str) -> DataFrame:
     """Add `out_column`: the 1-based position of each row in ascending `order_column` order.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brewledger.functions.joins import small_side
+from brewledger.functions.joins import lookup_side
 from brewledger.operators.marts import with_dates
 from brewledger.schema import KEY
 
@@ -18,23 +18,27 @@ HLL_LG_K = 14
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_daily_transactions(fact: DataFrame, dim_date: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+def approx_daily_transactions(
+    fact: DataFrame, dim_date: DataFrame, lg_k: int = HLL_LG_K, proven_small: bool = False
+) -> DataFrame:
     """Estimated distinct transactions per day (undated sales as one group) from HLL sketches."""
     return (
-        with_dates(fact, dim_date)
+        with_dates(fact, dim_date, proven_small)
         .groupBy("sales_date", "is_unknown_date")
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg(KEY, lg_k)).cast(T.LongType()).alias("est_transactions"))
         .orderBy(F.col("sales_date").asc_nulls_last())
     )
 
 
-def approx_ticket_quantiles(fact: DataFrame, dim_item: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+def approx_ticket_quantiles(
+    fact: DataFrame, dim_item: DataFrame, accuracy: int = QUANTILE_ACCURACY, proven_small: bool = False
+) -> DataFrame:
     """Per item member: count of non-NULL totals and approximate median and 90th percentile."""
     items = dim_item.select("item_key", "item_name")
     q = F.percentile_approx("total_spent", [0.5, 0.9], accuracy)
     return (
         fact.filter(F.col("total_spent").isNotNull())
-        .join(small_side(items), "item_key")
+        .join(lookup_side(items, proven_small), "item_key")
         .groupBy("item_key", "item_name")
         .agg(F.count(F.lit(1)).cast(T.LongType()).alias("totals"), q.alias("_q"))
         .select(
@@ -47,7 +51,9 @@ def approx_ticket_quantiles(fact: DataFrame, dim_item: DataFrame, accuracy: int
     )
 
 
-def heavy_items(fact: DataFrame, dim_item: DataFrame, min_share: float = 0.01) -> DataFrame:
+def heavy_items(
+    fact: DataFrame, dim_item: DataFrame, min_share: float = 0.01, proven_small: bool = False
+) -> DataFrame:
     """Item members holding at least `min_share` of fact rows, with their row counts.
 
     Members are few, so per-member counts come from a partial aggregation that
@@ -60,6 +66,6 @@ def heavy_items(fact: DataFrame, dim_item: DataFrame, min_share: float = 0.01) -
     return (
         per_item.withColumn("_n", F.sum("_rows").over(Window.partitionBy()))
         .filter(F.col("_rows") >= F.lit(min_share) * F.col("_n"))
-        .join(small_side(items), "item_key")
+        .join(lookup_side(items, proven_small), "item_key")
         .select("item_key", "item_name", F.col("_rows").cast(T.LongType()).alias("est_rows"))
     )

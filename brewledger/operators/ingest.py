@@ -94,7 +94,7 @@ def loaded_lines(lines: DataFrame, status: DataFrame) -> DataFrame:
     joined against: a broadcast anti-join when their count is proven small,
     else a shuffle join.
     """
-    rejected = status.filter(F.col("status") != LOADED).select("batch_id")
+    rejected = status.filter(F.col("status") != LOADED).select("batch_id").checkpoint()
     return lines.join(small_side(rejected), "batch_id", "left_anti")
 
 

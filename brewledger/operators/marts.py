@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brewledger.functions.joins import small_side
+from brewledger.functions.joins import lookup_side
 from brewledger.functions.ratios import safe_ratio
 from brewledger.schema import KEY, LABEL_DIMENSIONS
 
@@ -29,19 +29,19 @@ def sales_measures() -> list[Column]:
     ]
 
 
-def with_dates(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+def with_dates(fact: DataFrame, dim_date: DataFrame, proven_small: bool = False) -> DataFrame:
     """Fact rows with sales_date and is_unknown_date; undated sales meet the -1 row."""
     dates = dim_date.select(
         "date_key",
         F.col("full_date").alias("sales_date"),
         F.col("is_unknown").alias("is_unknown_date"),
     )
-    return fact.join(small_side(dates), "date_key")
+    return fact.join(lookup_side(dates, proven_small), "date_key")
 
 
-def daily_sales(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+def daily_sales(fact: DataFrame, dim_date: DataFrame, proven_small: bool = False) -> DataFrame:
     """Revenue, transactions, units, average ticket and selling price per day, undated last."""
-    g = with_dates(fact, dim_date).groupBy("sales_date", "is_unknown_date").agg(*sales_measures())
+    g = with_dates(fact, dim_date, proven_small).groupBy("sales_date", "is_unknown_date").agg(*sales_measures())
     return g.select(
         "sales_date",
         "is_unknown_date",
@@ -53,7 +53,9 @@ def daily_sales(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     ).orderBy(F.col("sales_date").asc_nulls_last())
 
 
-def daily_sales_by(fact: DataFrame, dim_date: DataFrame, dim: DataFrame, column: str) -> DataFrame:
+def daily_sales_by(
+    fact: DataFrame, dim_date: DataFrame, dim: DataFrame, column: str, proven_small: bool = False
+) -> DataFrame:
     """Daily sales per member of one label dimension, with the member's share of the day.
 
     Aggregation runs before the share window, so the window only sees one row
@@ -64,8 +66,8 @@ def daily_sales_by(fact: DataFrame, dim_date: DataFrame, dim: DataFrame, column:
     share = SHARE_COLUMNS[column]
     members = dim.select(key, name, F.col("is_unknown").alias(flag))
     g = (
-        with_dates(fact, dim_date)
-        .join(small_side(members), key)
+        with_dates(fact, dim_date, proven_small)
+        .join(lookup_side(members, proven_small), key)
         .groupBy("sales_date", "is_unknown_date", key, name, flag)
         .agg(*sales_measures())
     )

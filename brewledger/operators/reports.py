@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brewledger.functions.casts import as_text
-from brewledger.functions.joins import small_side
+from brewledger.functions.joins import lookup_side
 from brewledger.functions.ratios import safe_ratio
 from brewledger.functions.text import trim_blanks
 from brewledger.operators.marts import REVENUE, with_dates
@@ -26,22 +26,22 @@ def _units():
     return F.sum(F.coalesce("quantity", F.lit(0))).cast(T.LongType()).alias("units_sold")
 
 
-def monthly_sales(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+def monthly_sales(fact: DataFrame, dim_date: DataFrame, proven_small: bool = False) -> DataFrame:
     """Revenue, transactions and units per calendar month; undated sales form one group."""
     dates = dim_date.select("date_key", "year_number", "month_number")
     return (
-        fact.join(small_side(dates), "date_key")
+        fact.join(lookup_side(dates, proven_small), "date_key")
         .groupBy("year_number", "month_number")
         .agg(_revenue(), _transactions(), _units())
         .orderBy(F.col("year_number").asc_nulls_last(), F.col("month_number").asc_nulls_last())
     )
 
 
-def weekday_sales(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+def weekday_sales(fact: DataFrame, dim_date: DataFrame, proven_small: bool = False) -> DataFrame:
     """Sales per weekday name, 'Unknown' for undated sales, with the count of dated days."""
     dates = dim_date.select("date_key", "day_name", "full_date")
     return (
-        fact.join(small_side(dates), "date_key")
+        fact.join(lookup_side(dates, proven_small), "date_key")
         .groupBy("day_name")
         .agg(
             _revenue(),
@@ -52,19 +52,23 @@ def weekday_sales(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     )
 
 
-def location_payment_matrix(fact: DataFrame, dim_location: DataFrame, dim_payment_method: DataFrame) -> DataFrame:
+def location_payment_matrix(
+    fact: DataFrame, dim_location: DataFrame, dim_payment_method: DataFrame, proven_small: bool = False
+) -> DataFrame:
     """Revenue and transactions per (location member, payment member) pair with sales."""
     loc = dim_location.select("location_key", "location_name")
     pay = dim_payment_method.select("payment_method_key", "payment_method_name")
     return (
-        fact.join(small_side(loc), "location_key")
-        .join(small_side(pay), "payment_method_key")
+        fact.join(lookup_side(loc, proven_small), "location_key")
+        .join(lookup_side(pay, proven_small), "payment_method_key")
         .groupBy("location_key", "location_name", "payment_method_key", "payment_method_name")
         .agg(_revenue(), _transactions())
     )
 
 
-def top_items_per_month(fact: DataFrame, dim_date: DataFrame, dim_item: DataFrame, k: int = 5) -> DataFrame:
+def top_items_per_month(
+    fact: DataFrame, dim_date: DataFrame, dim_item: DataFrame, k: int = 5, proven_small: bool = False
+) -> DataFrame:
     """The `k` item members with the highest revenue in each dated month.
 
     Revenue is aggregated per month and member first, so the ranking window
@@ -73,8 +77,8 @@ def top_items_per_month(fact: DataFrame, dim_date: DataFrame, dim_item: DataFram
     dates = dim_date.filter(F.col("is_unknown") == "No").select("date_key", "year_number", "month_number")
     items = dim_item.select("item_key", "item_name")
     per_member = (
-        fact.join(small_side(dates), "date_key")
-        .join(small_side(items), "item_key")
+        fact.join(lookup_side(dates, proven_small), "date_key")
+        .join(lookup_side(items, proven_small), "item_key")
         .groupBy("year_number", "month_number", "item_key", "item_name")
         .agg(_revenue())
     )
@@ -143,14 +147,19 @@ def item_price_history(curated: DataFrame) -> DataFrame:
 
 
 def sales_wide(
-    fact: DataFrame, dim_date: DataFrame, dim_item: DataFrame, dim_payment_method: DataFrame, dim_location: DataFrame
+    fact: DataFrame,
+    dim_date: DataFrame,
+    dim_item: DataFrame,
+    dim_payment_method: DataFrame,
+    dim_location: DataFrame,
+    proven_small: bool = False,
 ) -> DataFrame:
     """Each fact row with its date, weekday and member names."""
     return (
-        fact.join(small_side(dim_date.select("date_key", "full_date", "day_name")), "date_key")
-        .join(small_side(dim_item.select("item_key", "item_name")), "item_key")
-        .join(small_side(dim_payment_method.select("payment_method_key", "payment_method_name")), "payment_method_key")
-        .join(small_side(dim_location.select("location_key", "location_name")), "location_key")
+        fact.join(lookup_side(dim_date.select("date_key", "full_date", "day_name"), proven_small), "date_key")
+        .join(lookup_side(dim_item.select("item_key", "item_name"), proven_small), "item_key")
+        .join(lookup_side(dim_payment_method.select("payment_method_key", "payment_method_name"), proven_small), "payment_method_key")
+        .join(lookup_side(dim_location.select("location_key", "location_name"), proven_small), "location_key")
         .select(
             KEY,
             "full_date",
@@ -203,7 +212,9 @@ def duplicate_fact_rows(fact: DataFrame) -> DataFrame:
     )
 
 
-def untrimmed_key_misses(curated: DataFrame, fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+def untrimmed_key_misses(
+    curated: DataFrame, fact: DataFrame, dims: dict[str, DataFrame], proven_small: bool = False
+) -> DataFrame:
     """Curated values given -1 although their space-trimmed form is a real member.
 
     The fact's keys are brought back to curated rows per attribute; a sale
@@ -219,7 +230,7 @@ def untrimmed_key_misses(curated: DataFrame, fact: DataFrame, dims: dict[str, Da
         rows = (
             curated.filter(F.col(column).isNotNull())
             .join(misses, KEY, "left_semi")
-            .join(small_side(members), trim_blanks(F.col(column)) == F.col("_member"))
+            .join(lookup_side(members, proven_small), trim_blanks(F.col(column)) == F.col("_member"))
             .select(KEY, F.lit(column).alias("attribute"), F.col(column).alias("raw_value"), "member_key")
         )
         frames.append(rows)

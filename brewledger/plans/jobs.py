@@ -294,22 +294,24 @@ def feed_to_marts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _warehouse(spark, source_dir)
-    return reports.monthly_sales(wh.fact_sales, wh.dim_date)
+    return reports.monthly_sales(wh.fact_sales, wh.dim_date, proven_small=wh.dims_small)
 
 
 def weekday_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _warehouse(spark, source_dir)
-    return reports.weekday_sales(wh.fact_sales, wh.dim_date)
+    return reports.weekday_sales(wh.fact_sales, wh.dim_date, proven_small=wh.dims_small)
 
 
 def location_payment_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _warehouse(spark, source_dir)
-    return reports.location_payment_matrix(wh.fact_sales, wh.dim_location, wh.dim_payment_method)
+    return reports.location_payment_matrix(
+        wh.fact_sales, wh.dim_location, wh.dim_payment_method, proven_small=wh.dims_small
+    )
 
 
 def top_items_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _warehouse(spark, source_dir)
-    return reports.top_items_per_month(wh.fact_sales, wh.dim_date, wh.dim_item)
+    return reports.top_items_per_month(wh.fact_sales, wh.dim_date, wh.dim_item, proven_small=wh.dims_small)
 
 
 def na_token_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -351,7 +353,9 @@ def item_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_wide(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _warehouse(spark, source_dir)
-    return reports.sales_wide(wh.fact_sales, wh.dim_date, wh.dim_item, wh.dim_payment_method, wh.dim_location)
+    return reports.sales_wide(
+        wh.fact_sales, wh.dim_date, wh.dim_item, wh.dim_payment_method, wh.dim_location, proven_small=wh.dims_small
+    )
 
 
 def correction_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -366,7 +370,7 @@ def fact_duplicate_transactions(spark: SparkSession, source_dir: str) -> DataFra
 def untrimmed_key_misses(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _warehouse(spark, source_dir)
     dims = {"item": wh.dim_item, "payment_method": wh.dim_payment_method, "location": wh.dim_location}
-    return reports.untrimmed_key_misses(wh.curated_sales, wh.fact_sales, dims)
+    return reports.untrimmed_key_misses(wh.curated_sales, wh.fact_sales, dims, proven_small=wh.dims_small)
 
 
 def unknown_member_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -433,16 +437,16 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_daily_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _warehouse(spark, source_dir)
-    return approx.approx_daily_transactions(wh.fact_sales, wh.dim_date)
+    return approx.approx_daily_transactions(wh.fact_sales, wh.dim_date, proven_small=wh.dims_small)
 
 
 def approx_ticket_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _warehouse(spark, source_dir)
-    return approx.approx_ticket_quantiles(wh.fact_sales, wh.dim_item)
+    return approx.approx_ticket_quantiles(wh.fact_sales, wh.dim_item, proven_small=wh.dims_small)
 
 
 def approx_top_items(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _warehouse(spark, source_dir)
-    return approx.heavy_items(wh.fact_sales, wh.dim_item)
+    return approx.heavy_items(wh.fact_sales, wh.dim_item, proven_small=wh.dims_small)
 
 

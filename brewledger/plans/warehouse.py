@@ -18,7 +18,8 @@ from brewledger.operators.clean import clean_sales, clean_view_sql
 from brewledger.operators.curate import curate
 from brewledger.operators.marts import daily_sales, daily_sales_by
 from brewledger.operators.quality import DECLARED_TESTS, DataTest, failure_counts
-from brewledger.operators.star import build_fact, date_dimension, label_dimension
+from brewledger.functions.joins import DEFAULT_BROADCAST_ROWS
+from brewledger.operators.star import build_fact, dimension_members, dimensions_from_members, member_counts
 from brewledger.plans.publish import Publisher
 from brewledger.schema import SALES_COLUMNS
 
@@ -60,43 +61,68 @@ class Warehouse:
     def curated_sales(self) -> DataFrame:
         return curate(self.clean_sales, self.corrections)
 
+    @cached_property
+    def _members(self) -> tuple[DataFrame, dict[str, int]]:
+        # Members of all four dimensions come from one pass over the curated
+        # layer; they are checkpointed once and counted per attribute, which
+        # proves each dimension's size for the numbering and every lookup.
+        members = dimension_members(self.curated_sales).checkpoint()
+        return members, member_counts(members)
+
+    @cached_property
+    def _dimensions(self) -> dict[str, DataFrame]:
+        members, counts = self._members
+        return dimensions_from_members(members, counts)
+
+    @property
+    def dims_small(self) -> bool:
+        """Whether every dimension (members plus the unknown row) is proven broadcastable."""
+        return max(self._members[1].values()) + 1 <= DEFAULT_BROADCAST_ROWS
+
     @cached_property
     def dim_date(self) -> DataFrame:
-        return date_dimension(self.curated_sales)
+        return self._dimensions["dim_date"]
 
     @cached_property
     def dim_item(self) -> DataFrame:
-        return label_dimension(self.curated_sales, "item")
+        return self._dimensions["dim_item"]
 
     @cached_property
     def dim_location(self) -> DataFrame:
-        return label_dimension(self.curated_sales, "location")
+        return self._dimensions["dim_location"]
 
     @cached_property
     def dim_payment_method(self) -> DataFrame:
-        return label_dimension(self.curated_sales, "payment_method")
+        return self._dimensions["dim_payment_method"]
 
     @cached_property
     def fact_sales(self) -> DataFrame:
         return build_fact(
-            self.curated_sales, self.dim_date, self.dim_item, self.dim_payment_method, self.dim_location
+            self.curated_sales,
+            self.dim_date,
+            self.dim_item,
+            self.dim_payment_method,
+            self.dim_location,
+            proven_small=self.dims_small,
         )
 
     @cached_property
     def daily_sales(self) -> DataFrame:
-        return daily_sales(self.fact_sales, self.dim_date)
+        return daily_sales(self.fact_sales, self.dim_date, proven_small=self.dims_small)
 
     @cached_property
     def daily_sales_by_item(self) -> DataFrame:
-        return daily_sales_by(self.fact_sales, self.dim_date, self.dim_item, "item")
+        return daily_sales_by(self.fact_sales, self.dim_date, self.dim_item, "item", proven_small=self.dims_small)
 
     @cached_property
     def daily_sales_by_location(self) -> DataFrame:
-        return daily_sales_by(self.fact_sales, self.dim_date, self.dim_location, "location")
+        return daily_sales_by(self.fact_sales, self.dim_date, self.dim_location, "location", proven_small=self.dims_small)
 
     @cached_property
     def daily_sales_by_payment(self) -> DataFrame:
-        return daily_sales_by(self.fact_sales, self.dim_date, self.dim_payment_method, "payment_method")
+        return daily_sales_by(
+            self.fact_sales, self.dim_date, self.dim_payment_method, "payment_method", proven_small=self.dims_small
+        )
 
     def relation(self, name: str) -> DataFrame:
         if name == "landed_sales":
@@ -161,6 +187,7 @@ class PublishedWarehouse:
         self.corrections_path = corrections_path
         self.tables: dict[str, DataFrame] = {}
         self.row_counts: dict[str, int] = {}
+        self.dims_small = False
 
     def _table(self, name: str) -> DataFrame:
         return self.tables[name]
@@ -186,21 +213,32 @@ class PublishedWarehouse:
         elif layer == "curated":
             self._write("curated_sales", curate(t("clean_sales"), t("sales_corrections")))
         elif layer == "dimensions":
-            self._write("dim_date", date_dimension(t("curated_sales")))
-            self._write("dim_item", label_dimension(t("curated_sales"), "item"))
-            self._write("dim_location", label_dimension(t("curated_sales"), "location"))
-            self._write("dim_payment_method", label_dimension(t("curated_sales"), "payment_method"))
+            members = dimension_members(t("curated_sales")).checkpoint()
+            counts = member_counts(members)
+            self.dims_small = max(counts.values()) + 1 <= DEFAULT_BROADCAST_ROWS
+            dims = dimensions_from_members(members, counts)
+            for name in DIMENSIONS:
+                self._write(name, dims[name])
         elif layer == "fact":
             self._write(
                 "fact_sales",
-                build_fact(t("curated_sales"), t("dim_date"), t("dim_item"), t("dim_payment_method"), t("dim_location")),
+                build_fact(
+                    t("curated_sales"),
+                    t("dim_date"),
+                    t("dim_item"),
+                    t("dim_payment_method"),
+                    t("dim_location"),
+                    proven_small=self.dims_small,
+                ),
             )
         elif layer == "marts":
-            fact, dates = t("fact_sales"), t("dim_date")
-            self._write("daily_sales", daily_sales(fact, dates))
-            self._write("daily_sales_by_item", daily_sales_by(fact, dates, t("dim_item"), "item"))
-            self._write("daily_sales_by_location", daily_sales_by(fact, dates, t("dim_location"), "location"))
-            self._write("daily_sales_by_payment", daily_sales_by(fact, dates, t("dim_payment_method"), "payment_method"))
+            fact, dates, small = t("fact_sales"), t("dim_date"), self.dims_small
+            self._write("daily_sales", daily_sales(fact, dates, small))
+            self._write("daily_sales_by_item", daily_sales_by(fact, dates, t("dim_item"), "item", small))
+            self._write("daily_sales_by_location", daily_sales_by(fact, dates, t("dim_location"), "location", small))
+            self._write(
+                "daily_sales_by_payment", daily_sales_by(fact, dates, t("dim_payment_method"), "payment_method", small)
+            )
         else:
             raise ValueError(f"unknown layer {layer}")
 

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from brewledger.operators import approx
+from brewledger.operators.star import dimension_members
 from brewledger.plans import jobs
 from brewledger.plans.warehouse import Warehouse
 from brewledger.sources.tables import SalesSources
@@ -65,7 +66,7 @@ def test_dimension_lookups_are_broadcast_and_no_python_runs(spark, small_dir):
 
 
 def test_scans_read_only_needed_columns(spark, small_dir):
-    df = jobs.dim_item(spark, small_dir)
+    df = dimension_members(warehouse(spark, small_dir).curated_sales)
     text = df._jdf.queryExecution().executedPlan().toString()
     landed_scans = [line for line in text.splitlines() if "landed_sales.parquet" in line]
     assert landed_scans
