@@ -34,29 +34,57 @@ class Publisher:
     def register(self, layer: str, name: str, path: str, source: str = "parquet") -> DataFrame:
         """Expose existing files at `path` as table `layer.name` without copying them."""
         self._ensure_layer(layer)
+        self._drop(layer, name)
+        self.spark.catalog.createTable(f"{layer}.{name}", path=path, source=source)
+        return self.spark.table(self.qualified(layer, name))
+
+    def _drop(self, layer: str, name: str) -> None:
+        """Unregister `layer.name`; tables are external, so their files stay for current readers."""
         q = self.qualified(layer, name)
         if self._is_view(layer, name):
             self.spark.sql(f"DROP VIEW {q}")
         else:
             self.spark.sql(f"DROP TABLE IF EXISTS {q}")
-        self.spark.catalog.createTable(f"{layer}.{name}", path=path, source=source)
-        return self.spark.table(q)
 
     def _is_view(self, layer: str, name: str) -> bool:
         if not self.spark.catalog.tableExists(f"{layer}.{name}"):
             return False
         return self.spark.catalog.getTable(f"{layer}.{name}").tableType == "VIEW"
 
-    def table(self, df: DataFrame, layer: str, name: str) -> tuple[DataFrame, int]:
+    def table(
+        self,
+        df: DataFrame,
+        layer: str,
+        name: str,
+        bucket_by: str | None = None,
+        buckets: int | None = None,
+    ) -> tuple[DataFrame, int]:
         """Write `df` as a new version of table `layer.name`; return the table and its row count.
 
         The count is observed during the write, so the data is not read twice.
+        With `bucket_by`, rows are hash-partitioned into `buckets` files on that
+        column and the table records it, so later aggregations and joins keyed
+        on the column read the buckets without shuffling the table again.
         """
         path = f"{self.root}/{layer}/{name}/v-{uuid.uuid4().hex[:12]}"
         obs = Observation(f"rows_{layer}_{name}_{uuid.uuid4().hex[:6]}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
-        rows = int(obs.get["rows"])
-        return self.register(layer, name, path), rows
+        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        if bucket_by is None:
+            observed.write.parquet(path)
+            table = self.register(layer, name, path)
+        else:
+            n = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            self._ensure_layer(layer)
+            self._drop(layer, name)
+            (
+                observed.repartition(n, bucket_by)
+                .write.bucketBy(n, bucket_by)
+                .option("path", path)
+                .format("parquet")
+                .saveAsTable(f"{layer}.{name}")
+            )
+            table = self.spark.table(self.qualified(layer, name))
+        return table, int(obs.get["rows"])
 
     def view(self, sql: str, layer: str, name: str) -> DataFrame:
         """Publish `sql` as the view `layer.name`."""

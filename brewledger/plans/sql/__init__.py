@@ -2,7 +2,8 @@
 
 Each `<query>.sql` file holds the final SELECT of one query.  Files that start
 with a `-- with:` line name shared definitions (`warehouse.sql`, `feed.sql`)
-whose common table expressions are placed in front of it.  The SQL runs over
+whose common table expressions are placed in front of it; `warehouse over X`
+builds the warehouse from the relation X instead of landed_sales.  The SQL runs over
 the source tables registered as views under their own names.
 """
 
@@ -17,8 +18,11 @@ def _text(name: str) -> str:
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-def _ctes(name: str) -> str:
-    body = _text(name).strip()
+def _ctes(spec: str) -> str:
+    name, _, source = spec.partition(" over ")
+    body = _text(name.strip()).strip()
+    if source:
+        body = body.replace("FROM landed_sales", f"FROM {source.strip()}")
     lines = body.splitlines()
     if lines and lines[0].startswith(_HEADER):
         return "\n".join(lines[1:]).strip()

@@ -1,0 +1,55 @@
+-- with: warehouse
+, report AS (
+SELECT 'not_null_' || relation || '_' || column_name AS test_name, 'not_null' AS test_type, relation, column_name,
+  failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM (
+  SELECT 'landed_sales' AS relation, 'transaction_id' AS column_name, CAST(count(*) FILTER (WHERE transaction_id IS NULL) AS BIGINT) AS failures FROM landed_sales
+  UNION ALL SELECT 'sales_corrections', 'transaction_id', count(*) FILTER (WHERE transaction_id IS NULL) FROM sales_corrections
+  UNION ALL SELECT 'clean_sales', 'transaction_id', count(*) FILTER (WHERE transaction_id IS NULL) FROM clean
+  UNION ALL SELECT 'dim_date', 'date_key', count(*) FILTER (WHERE date_key IS NULL) FROM dim_date
+  UNION ALL SELECT 'dim_item', 'item_key', count(*) FILTER (WHERE item_key IS NULL) FROM dim_item
+  UNION ALL SELECT 'dim_location', 'location_key', count(*) FILTER (WHERE location_key IS NULL) FROM dim_location
+  UNION ALL SELECT 'dim_payment_method', 'payment_method_key', count(*) FILTER (WHERE payment_method_key IS NULL) FROM dim_payment_method
+  UNION ALL SELECT 'fact_sales', 'transaction_id', count(*) FILTER (WHERE transaction_id IS NULL) FROM fact
+  UNION ALL SELECT 'fact_sales', 'date_key', count(*) FILTER (WHERE date_key IS NULL) FROM fact
+  UNION ALL SELECT 'fact_sales', 'item_key', count(*) FILTER (WHERE item_key IS NULL) FROM fact
+  UNION ALL SELECT 'fact_sales', 'payment_method_key', count(*) FILTER (WHERE payment_method_key IS NULL) FROM fact
+  UNION ALL SELECT 'fact_sales', 'location_key', count(*) FILTER (WHERE location_key IS NULL) FROM fact
+)
+UNION ALL
+SELECT 'unique_' || relation || '_' || column_name, 'unique', relation, column_name,
+  failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END
+FROM (
+  SELECT 'landed_sales' AS relation, 'transaction_id' AS column_name, CAST(count(*) AS BIGINT) AS failures FROM (SELECT transaction_id FROM landed_sales WHERE transaction_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'sales_corrections', 'transaction_id', count(*) FROM (SELECT transaction_id FROM sales_corrections WHERE transaction_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'clean_sales', 'transaction_id', count(*) FROM (SELECT transaction_id FROM clean WHERE transaction_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'dim_date', 'date_key', count(*) FROM (SELECT date_key FROM dim_date WHERE date_key IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'dim_item', 'item_key', count(*) FROM (SELECT item_key FROM dim_item WHERE item_key IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'dim_location', 'location_key', count(*) FROM (SELECT location_key FROM dim_location WHERE location_key IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'dim_payment_method', 'payment_method_key', count(*) FROM (SELECT payment_method_key FROM dim_payment_method WHERE payment_method_key IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'fact_sales', 'transaction_id', count(*) FROM (SELECT transaction_id FROM fact WHERE transaction_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+)
+UNION ALL
+SELECT 'relationships_fact_sales_' || column_name, 'relationships', 'fact_sales', column_name,
+  failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END
+FROM (
+  SELECT 'date_key' AS column_name, CAST(count(*) AS BIGINT) AS failures FROM fact f WHERE f.date_key IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_date d WHERE d.date_key = f.date_key)
+  UNION ALL SELECT 'item_key', count(*) FROM fact f WHERE f.item_key IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_item d WHERE d.item_key = f.item_key)
+  UNION ALL SELECT 'payment_method_key', count(*) FROM fact f WHERE f.payment_method_key IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_payment_method d WHERE d.payment_method_key = f.payment_method_key)
+  UNION ALL SELECT 'location_key', count(*) FROM fact f WHERE f.location_key IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_location d WHERE d.location_key = f.location_key)
+)
+),
+layered AS (
+  SELECT *, CASE
+      WHEN relation IN ('landed_sales', 'sales_corrections') THEN 1
+      WHEN relation = 'clean_sales' THEN 2
+      WHEN relation LIKE 'dim_%' THEN 4
+      ELSE 5
+    END AS layer
+  FROM report
+),
+first_failed AS (SELECT min(layer) AS layer FROM layered WHERE status = 'fail')
+SELECT test_name,
+  CASE WHEN layer > coalesce((SELECT layer FROM first_failed), 99) THEN NULL ELSE failures END AS failures,
+  CASE WHEN layer > coalesce((SELECT layer FROM first_failed), 99) THEN 'skipped' ELSE status END AS status
+FROM layered

@@ -1,0 +1,12 @@
+-- with: feed, warehouse over ingested
+SELECT
+  sales_date,
+  is_unknown_date,
+  CAST(sum(coalesce(total_spent, 0)) AS DECIMAL(28, 4)) AS revenue,
+  CAST(count(DISTINCT transaction_id) AS BIGINT) AS transactions,
+  CAST(sum(coalesce(quantity, 0)) AS BIGINT) AS units_sold,
+  CAST(sum(coalesce(total_spent, 0)) AS DOUBLE) / nullif(CAST(count(DISTINCT transaction_id) AS DOUBLE), 0) AS avg_ticket,
+  CAST(sum(coalesce(total_spent, 0)) AS DOUBLE) / nullif(CAST(sum(coalesce(quantity, 0)) AS DOUBLE), 0) AS avg_selling_price
+FROM dated_fact
+GROUP BY sales_date, is_unknown_date
+ORDER BY sales_date NULLS LAST

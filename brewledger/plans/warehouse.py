@@ -21,7 +21,7 @@ from brewledger.operators.quality import DECLARED_TESTS, DataTest, failure_count
 from brewledger.functions.joins import DEFAULT_BROADCAST_ROWS
 from brewledger.operators.star import build_fact, dimension_members, dimensions_from_members, member_counts
 from brewledger.plans.publish import Publisher
-from brewledger.schema import SALES_COLUMNS
+from brewledger.schema import KEY, SALES_COLUMNS
 
 RELATIONS = (
     "bronze_sales",
@@ -177,10 +177,21 @@ class PublishedWarehouse:
     """Builds and publishes the warehouse one layer at a time.
 
     Each layer is computed from the published tables of the layers before it.
-    Row counts of written tables are observed during their writes.
+    Row counts of written tables are observed during their writes.  The fact
+    is bucketed by transaction_id into `fact_buckets` files (default: the
+    session's shuffle partitions), so the marts count distinct transactions
+    per group without shuffling the fact again.
     """
 
-    def __init__(self, spark: SparkSession, publisher: Publisher, landed_path: str, corrections_path: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        publisher: Publisher,
+        landed_path: str,
+        corrections_path: str,
+        fact_buckets: int | None = None,
+    ):
+        self.fact_buckets = fact_buckets
         self.spark = spark
         self.publisher = publisher
         self.landed_path = landed_path
@@ -192,8 +203,8 @@ class PublishedWarehouse:
     def _table(self, name: str) -> DataFrame:
         return self.tables[name]
 
-    def _write(self, name: str, df: DataFrame) -> None:
-        table, rows = self.publisher.table(df, NAMESPACE[name], name)
+    def _write(self, name: str, df: DataFrame, bucket_by: str | None = None) -> None:
+        table, rows = self.publisher.table(df, NAMESPACE[name], name, bucket_by, self.fact_buckets)
         self.tables[name] = table
         self.row_counts[name] = rows
 
@@ -230,6 +241,7 @@ class PublishedWarehouse:
                     t("dim_location"),
                     proven_small=self.dims_small,
                 ),
+                bucket_by=KEY,
             )
         elif layer == "marts":
             fact, dates, small = t("fact_sales"), t("dim_date"), self.dims_small
