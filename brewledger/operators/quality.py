@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from brewledger.functions.joins import lookup_side
 from brewledger.schema import KEY
 
 
@@ -166,39 +167,84 @@ def orphan_keys(relations: Mapping[str, DataFrame], tests: Sequence[DataTest], k
     return _union_all(frames)
 
 
-def failure_counts(relations: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
-    """One row per test: test_name, test_type, relation, column_name, failures, status.
+def _relation_failures(
+    relations: Mapping[str, DataFrame], relation: str, tests: Sequence[DataTest], parents_small: bool = False
+) -> DataFrame:
+    """Failure counts of all tests of one relation, from one pass over it.
 
-    failures counts NULL rows, distinct repeated values or orphan child rows.
+    `tests` holds at most one unique test.  When there is one, rows are grouped by that column
+    once: the NULL group gives its not-null count, groups of more than one row
+    are its failures, and every other test is counted per group and summed.
+    Each parent's distinct keys are looked up with a left join (broadcast when
+    their size is proven small), so a child row is never repeated.
     """
-    frames = []
-    nn = [t for t in tests if t.kind == "not_null"]
-    if nn:
-        frames.append(
-            null_counts(relations, nn).select(
-                F.concat(F.lit("not_null_"), "relation", F.lit("_"), "column_name").alias("test_name"),
-                F.lit("not_null").alias("test_type"),
-                "relation",
-                "column_name",
-                F.col("violations").alias("failures"),
+    df = relations[relation]
+    row_checks = {}
+    for i, t in enumerate(tests):
+        if t.kind == "not_null":
+            row_checks[t.name] = F.col(t.column).isNull()
+        elif t.kind == "relationships":
+            key, found = f"_parent_key_{i}", f"_found_{i}"
+            keys = (
+                relations[t.parent]
+                .select(F.col(t.field).alias(key))
+                .filter(F.col(key).isNotNull())
+                .distinct()
+                .withColumn(found, F.lit(True))
             )
+            df = df.join(lookup_side(keys, parents_small), F.col(t.column) == F.col(key), "left")
+            row_checks[t.name] = F.col(t.column).isNotNull() & F.col(found).isNull()
+    uniques = [t for t in tests if t.kind == "unique"]
+    if not uniques:
+        counts = df.agg(*[F.count_if(c).alias(n) for n, c in row_checks.items()])
+    else:
+        grouped = uniques[0]
+        per_value = df.groupBy(F.col(grouped.column).alias("_value")).agg(
+            F.count(F.lit(1)).alias("_rows"), *[F.count_if(c).alias(n) for n, c in row_checks.items()]
         )
-    for t in tests:
-        if t.kind == "unique":
-            v = unique(relations[t.relation], t.column)
-        elif t.kind == "relationships":
-            v = relationships(relations[t.relation], t.column, relations[t.parent], t.field)
-        else:
-            continue
-        frames.append(
-            v.agg(F.count(F.lit(1)).cast(T.LongType()).alias("failures")).select(
+        finals = []
+        for t in tests:
+            if t.kind == "unique" and t.column == grouped.column:
+                finals.append(F.count_if(F.col("_value").isNotNull() & (F.col("_rows") > 1)).alias(t.name))
+            elif t.kind == "not_null" and t.column == grouped.column:
+                finals.append(F.sum(F.when(F.col("_value").isNull(), F.col("_rows")).otherwise(0)).alias(t.name))
+            elif t.name in row_checks:
+                finals.append(F.sum(t.name).alias(t.name))
+        counts = per_value.agg(*finals)
+    rows = F.array(
+        *[
+            F.struct(
                 F.lit(t.name).alias("test_name"),
                 F.lit(t.kind).alias("test_type"),
                 F.lit(t.relation).alias("relation"),
                 F.lit(t.column).alias("column_name"),
-                "failures",
+                F.coalesce(F.col(t.name), F.lit(0)).cast(T.LongType()).alias("failures"),
             )
-        )
+            for t in tests
+        ]
+    )
+    return counts.select(F.explode(rows).alias("_r")).select("_r.*")
+
+
+def failure_counts(
+    relations: Mapping[str, DataFrame], tests: Sequence[DataTest], parents_small: bool = False
+) -> DataFrame:
+    """One row per test: test_name, test_type, relation, column_name, failures, status.
+
+    failures counts NULL rows, distinct repeated values or orphan child rows.
+    All tests of one relation share one pass over it.  `parents_small` says
+    the parents of relationship tests are already proven small enough to
+    broadcast; otherwise their size is checked.
+    """
+    by_relation: dict[str, list[DataTest]] = {}
+    for t in tests:
+        by_relation.setdefault(t.relation, []).append(t)
+    frames = []
+    for relation, ts in by_relation.items():
+        uniques = [t for t in ts if t.kind == "unique"]
+        main = [t for t in ts if t.kind != "unique"] + uniques[:1]
+        frames.append(_relation_failures(relations, relation, main, parents_small))
+        frames += [_relation_failures(relations, relation, [t], parents_small) for t in uniques[1:]]
     report = _union_all(frames)
     return report.withColumn(
         "status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail"))

@@ -429,7 +429,7 @@ def check_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _warehouse(spark, source_dir)
-    return quality.failure_counts(wh.relations(), quality.DECLARED_TESTS)
+    return quality.failure_counts(wh.relations(), quality.DECLARED_TESTS, parents_small=wh.dims_small)
 
 
 # --- estimates -------------------------------------------------------------

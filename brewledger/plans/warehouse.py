@@ -274,7 +274,7 @@ class PublishedWarehouse:
     def run_tests(self, tests: tuple[DataTest, ...]) -> list:
         if not tests:
             return []
-        return failure_counts(self.tables, tests).collect()
+        return failure_counts(self.tables, tests, parents_small=self.dims_small).collect()
 
 
 def row_count_frame(spark: SparkSession, counts: Mapping[str, int]) -> DataFrame:
