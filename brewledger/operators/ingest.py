@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brewledger.functions.headers import missing_columns, normalized_titles
-from brewledger.functions.joins import small_side
+from brewledger.functions.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast, small_side
 from brewledger.functions.tokens import is_invalid_key, null_tokens
 from brewledger.schema import KEY, MISSING_TOKENS, SALES_COLUMNS, VALUE_COLUMNS
 
@@ -114,14 +114,25 @@ def merge_upserts(
     lines: DataFrame,
     key: str = KEY,
     values: Sequence[str] = VALUE_COLUMNS,
+    max_broadcast_lines: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Upsert validated `lines` onto the keyed `target`: the latest line of a key wins.
 
     "Latest" is the greatest (batch_id, line_no).  An applied key takes all of
     its line's values, NULLs included; keys absent from `lines` keep their row;
-    nothing is deleted.  Both sides meet in one aggregation keyed by `key`,
-    with a partial aggregation before the shuffle.
+    nothing is deleted.
+
+    The plan follows the proven size of the incoming lines.  When they are at
+    most `max_broadcast_lines`, each key's winning line is resolved over the
+    lines alone and the target loses the applied keys through a broadcast
+    anti-join, so the target is scanned but never shuffled.  Otherwise target
+    rows and lines meet in one aggregation by key, a single shuffle with a
+    partial aggregation before it.
     """
+    if fits_broadcast(lines.select(key), max_broadcast_lines):
+        winners = winning_lines(lines, key, values).select(key, *values)
+        kept = target.select(key, *values).join(F.broadcast(winners.select(key)), key, "left_anti")
+        return kept.unionByName(winners)
     base = target.select(
         key,
         _priority(0, F.lit(0).cast(T.LongType()), F.lit(0).cast(T.LongType())).alias("_p"),

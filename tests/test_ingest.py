@@ -5,10 +5,18 @@ import os
 
 from pyspark.sql import functions as F
 
-from brewledger.operators.ingest import file_status, invalid_keys, latest_per_key, merge_upserts, prepare_lines
+from brewledger.operators.ingest import (
+    file_status,
+    invalid_keys,
+    latest_per_key,
+    loaded_lines,
+    merge_upserts,
+    prepare_lines,
+)
 from brewledger.plans.ingest_jobs import Feed, apply_all, batch_summary, rejected_lines, resumable_ingest, upsert_change_log
 from brewledger.plans.landing import LandingStore
 from brewledger.schema import FEED_FILES_SCHEMA, FEED_LINES_SCHEMA
+from brewledger.sources.tables import SalesSources
 from brewledger.streaming import feed_stream
 from tests.builders import landed
 
@@ -187,3 +195,12 @@ def test_merge_upserts_is_independent_of_input_order(spark):
 def test_status_counts_every_line(spark):
     f = feed(spark, files((1, HEADER)), [line(1, n, f"K{n % 3}") for n in range(2, 50)])
     assert file_status(f.feed_files, f.lines).first().input_rows == 48
+
+
+def test_both_merge_plans_agree(spark, small_dir):
+    src = SalesSources(spark, small_dir)
+    f = Feed(src.feed_files, src.pos_batches)
+    lines = prepare_lines(loaded_lines(f.lines, f.status()))
+    broadcast_plan = merge_upserts(src.landed_sales, lines)
+    shuffle_plan = merge_upserts(src.landed_sales, lines, max_broadcast_lines=0)
+    assert sorted(broadcast_plan.collect()) == sorted(shuffle_plan.collect())
