@@ -1,17 +1,22 @@
 """Reading point-of-sale CSV exports whose headers differ from file to file.
 
 Files name the same columns with different case, spacing and order, and some add
-columns of their own, so no single schema can be applied by position.  Each
-file is read whole (a till export is bounded in size), split into numbered
-lines, and every data line is parsed with Spark's CSV parser against the width
-of its own header.  Values are then picked by normalised header name.
+columns of their own, so no single schema can be applied by position.  Files
+are read as lines with Spark's splittable text reader, so a large file is read
+by many tasks.  Each line's number in its file comes from its split: the lines
+of a split are counted (one small row per split), counts are summed over the
+earlier splits of the same file, and a line's place inside its split comes from
+`monotonically_increasing_id`, which increases by one per row within a task.
+Every data line is then parsed with Spark's CSV parser against the width of its
+own file's header, and values are picked by normalised header name.  Quoted
+fields must not contain line breaks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,9 +64,6 @@ def read_feed_csv(
     line 1.  Empty cells and missing-value tokens become NULL, and a column
     whose name the file's header lacks is NULL.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("_content")
-    )
     listed = feed_files.select("batch_id", "file_name")
     # File names only: the binaryFile source skips file contents when they are not selected.
     present = spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_name").alias("file_name"))
@@ -74,20 +76,36 @@ def read_feed_csv(
         r.w
         for r in feed_files.select(F.size(F.split("header_line", ",", -1)).alias("w")).distinct().collect()
     ]
-    by_file = files.join(small_side(listed), "file_name")
-    lines = by_file.select(
-        "batch_id",
-        F.split("_content", r"\r?\n", -1).alias("_lines"),
-    ).select(
-        "batch_id",
-        F.element_at("_lines", 1).alias("_header"),
-        F.posexplode("_lines").alias("_pos", "_line"),
-    ).filter((F.col("_pos") > 0) & (F.col("_line") != ""))
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
+        F.regexp_replace("value", "\r$", "").alias("_line"),
+    )
+    splits = raw.groupBy("file_name", "_block").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first_row")
+    )
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "file_name", "_block", "_first_row", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
+    )
+    numbered = raw.join(small_side(offsets), ["file_name", "_block"]).select(
+        "file_name",
+        (F.col("_offset") + F.col("_row") - F.col("_first_row") + 1).cast(T.LongType()).alias("line_no"),
+        "_line",
+    )
+    headers = numbered.filter(F.col("line_no") == 1).select("file_name", F.col("_line").alias("_header"))
+    per_file = small_side(headers.join(listed, "file_name"))
+    lines = (
+        numbered.filter((F.col("line_no") > 1) & (F.col("_line") != ""))
+        .join(per_file, "file_name")
+        .select("batch_id", "line_no", "_header", "_line")
+    )
 
     width = F.size(F.split("_header", ",", -1))
     parsed = lines.select(
         "batch_id",
-        (F.col("_pos") + 1).cast(T.LongType()).alias("line_no"),
+        "line_no",
         normalized_titles(F.col("_header")).alias("_titles"),
         width.alias("_width"),
         *[c.alias(n) for n, c in _parsed_records(F.col("_line"), width, widths).items()],

@@ -79,3 +79,21 @@ def test_typed_load_rejects_unparsable_values(spark, scratch):
     write(scratch, "c.csv", header + '\n"TXN_1","Tea",two,,,,,,"ops",2024-01-03 00:00:00.000000,\n')
     with pytest.raises((PySparkException, Py4JJavaError)):
         read_corrections_csv(spark, os.path.join(scratch, "c.csv")).collect()
+
+
+def test_line_numbers_survive_files_split_across_tasks(spark, scratch):
+    h = "Transaction ID,Item,Quantity,Price Per Unit,Total Spent,Payment Method,Location,Transaction Date"
+    body = "".join(f"TXN_{i},Item {i % 7},{i % 5},1.00,1.00,Cash,In-store,2024-02-01\n" for i in range(2, 3000))
+    write(scratch, "big.csv", h + "\n" + body)
+    write(scratch, "small.csv", h + "\nTXN_S,Tea,1,1.00,1.00,Cash,In-store,2024-02-01\n")
+    ff = listing(spark, (1, "big.csv", h), (2, "small.csv", h))
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = read_feed_csv(spark, scratch, ff)
+        got = {(r.batch_id, r.line_no): r.transaction_id for r in df.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert len(got) == 2998 + 1
+    assert all(got[(1, n)] == f"TXN_{n}" for n in range(2, 3000))
+    assert got[(2, 2)] == "TXN_S"
