@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewledger.functions.text import strip_space
@@ -34,3 +34,24 @@ def missing_columns(titles: Column, required: Sequence[str] = SALES_COLUMNS) ->
 def extra_columns(titles: Column, required: Sequence[str] = SALES_COLUMNS) -> Column:
     """Titles that are not required, in header order; a repeated title repeats."""
     return F.filter(titles, lambda t: ~t.isin(*required))
+
+
+def normalize_name(title: str) -> str:
+    """One title normalised the way the loader matches columns: strip, lower-case, spaces to '_'."""
+    return title.strip().lower().replace(" ", "_")
+
+
+def normalize_column_names(df: DataFrame) -> DataFrame:
+    """`df` with every column renamed by `normalize_name`."""
+    return df.toDF(*[normalize_name(c) for c in df.columns])
+
+
+def require_columns(df: DataFrame, required: Sequence[str] = SALES_COLUMNS) -> DataFrame:
+    """The required columns in required order; fails naming every missing one.
+
+    Extra columns are dropped.
+    """
+    missing = [c for c in required if c not in df.columns]
+    if missing:
+        raise ValueError(f"missing required columns: {', '.join(missing)}")
+    return df.select(*required)

@@ -33,6 +33,13 @@ def invalid_keys(lines: DataFrame, key: str = KEY) -> DataFrame:
     return lines.filter(is_invalid_key(F.col(key))).select("batch_id", "line_no", key)
 
 
+def require_keys(lines: DataFrame, key: str = KEY) -> DataFrame:
+    """`lines` unchanged when no key is NULL, blank or a token; otherwise the whole batch fails."""
+    if not lines.filter(is_invalid_key(F.col(key))).isEmpty():
+        raise ValueError(f"batch rejected: a {key} is missing, blank or a missing-value token")
+    return lines
+
+
 def latest_per_key(lines: DataFrame, key: str = KEY, order: str = "line_no") -> DataFrame:
     """Within each file keep the line with the highest `order` per key; NULL keys are dropped."""
     other = [c for c in lines.columns if c not in ("batch_id", key)]

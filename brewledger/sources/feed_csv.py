@@ -50,32 +50,8 @@ def _fields(width: Column, widths: Sequence[int]) -> Column:
     )
 
 
-def read_feed_csv(
-    spark: SparkSession,
-    path: str,
-    feed_files: DataFrame,
-    columns: Sequence[str] = SALES_COLUMNS,
-    tokens: Sequence[str] = MISSING_TOKENS,
-) -> DataFrame:
-    """Data lines of every CSV file under `path`: batch_id, line_no and `columns` as text.
-
-    `feed_files` (batch_id, file_name, header_line) lists the files expected;
-    a listed file that is absent fails the read.  line_no counts the header as
-    line 1.  Empty cells and missing-value tokens become NULL, and a column
-    whose name the file's header lacks is NULL.
-    """
-    listed = feed_files.select("batch_id", "file_name")
-    # File names only: the binaryFile source skips file contents when they are not selected.
-    present = spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_name").alias("file_name"))
-    absent = listed.join(present, "file_name", "left_anti")
-    first_absent = absent.select("file_name").limit(1).collect()
-    if first_absent:
-        raise FileNotFoundError(f"feed file not found: {first_absent[0].file_name}")
-
-    widths = [
-        r.w
-        for r in feed_files.select(F.size(F.split("header_line", ",", -1)).alias("w")).distinct().collect()
-    ]
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """file_name, line_no (1-based, in the file) and the line's text, for every file under `path`."""
     raw = spark.read.text(path).select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
@@ -89,33 +65,29 @@ def read_feed_csv(
     offsets = splits.select(
         "file_name", "_block", "_first_row", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
     )
-    numbered = raw.join(small_side(offsets), ["file_name", "_block"]).select(
+    return raw.join(small_side(offsets), ["file_name", "_block"]).select(
         "file_name",
         (F.col("_offset") + F.col("_row") - F.col("_first_row") + 1).cast(T.LongType()).alias("line_no"),
         "_line",
     )
-    headers = numbered.filter(F.col("line_no") == 1).select("file_name", F.col("_line").alias("_header"))
-    per_file = small_side(headers.join(listed, "file_name"))
-    lines = (
-        numbered.filter((F.col("line_no") > 1) & (F.col("_line") != ""))
-        .join(per_file, "file_name")
-        .select("batch_id", "line_no", "_header", "_line")
-    )
 
+
+def _parse_lines(lines: DataFrame, widths: Sequence[int], columns: Sequence[str], tokens: Sequence[str]) -> DataFrame:
+    """Pick `columns` from data lines (`_line`) by their file's header (`_header`); tokens to NULL.
+
+    Every other column of `lines` is kept in front.
+    """
+    keep = [c for c in lines.columns if c not in ("_header", "_line")]
     width = F.size(F.split("_header", ",", -1))
     parsed = lines.select(
-        "batch_id",
-        "line_no",
+        *keep,
         normalized_titles(F.col("_header")).alias("_titles"),
         width.alias("_width"),
         *[c.alias(n) for n, c in _parsed_records(F.col("_line"), width, widths).items()],
     )
-    with_fields = parsed.select(
-        "batch_id", "line_no", "_titles", _fields(F.col("_width"), widths).alias("_fields")
-    )
+    with_fields = parsed.select(*keep, "_titles", _fields(F.col("_width"), widths).alias("_fields"))
     picked = with_fields.select(
-        "batch_id",
-        "line_no",
+        *keep,
         *[
             F.when(
                 F.array_position("_titles", c) > 0,
@@ -125,3 +97,65 @@ def read_feed_csv(
         ],
     )
     return null_tokens(picked, tokens, columns)
+
+
+def _file_names(spark: SparkSession, path: str) -> DataFrame:
+    # File names only: the binaryFile source skips file contents when they are not selected.
+    return spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_name").alias("file_name"))
+
+
+def read_feed_csv(
+    spark: SparkSession,
+    path: str,
+    feed_files: DataFrame,
+    columns: Sequence[str] = SALES_COLUMNS,
+    tokens: Sequence[str] = MISSING_TOKENS,
+) -> DataFrame:
+    """Data lines of every CSV file under `path`: batch_id, line_no and `columns` as text.
+
+    `feed_files` (batch_id, file_name, header_line) lists the files expected;
+    a listed file that is absent fails the read.  line_no counts the header as
+    line 1.  Empty cells and missing-value tokens become NULL, and a column
+    whose name the file's header lacks is NULL.
+    """
+    listed = feed_files.select("batch_id", "file_name")
+    absent = listed.join(_file_names(spark, path), "file_name", "left_anti")
+    first_absent = absent.select("file_name").limit(1).collect()
+    if first_absent:
+        raise FileNotFoundError(f"feed file not found: {first_absent[0].file_name}")
+    widths = [
+        r.w for r in feed_files.select(F.size(F.split("header_line", ",", -1)).alias("w")).distinct().collect()
+    ]
+    numbered = _numbered_lines(spark, path)
+    headers = numbered.filter(F.col("line_no") == 1).select("file_name", F.col("_line").alias("_header"))
+    per_file = small_side(headers.join(listed, "file_name"))
+    lines = (
+        numbered.filter((F.col("line_no") > 1) & (F.col("_line") != ""))
+        .join(per_file, "file_name")
+        .select("batch_id", "line_no", "_header", "_line")
+    )
+    return _parse_lines(lines, widths, columns, tokens)
+
+
+def read_sales_csv(
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] = SALES_COLUMNS,
+    tokens: Sequence[str] = MISSING_TOKENS,
+) -> DataFrame:
+    """Every CSV file under `path`, without a file listing: file_name, line_no and `columns`.
+
+    Each file's own first line is its header; the distinct header widths are
+    read from those first lines (one small row per width reaches the driver).
+    """
+    numbered = _numbered_lines(spark, path)
+    headers = small_side(
+        numbered.filter(F.col("line_no") == 1).select("file_name", F.col("_line").alias("_header"))
+    )
+    widths = [r.w for r in headers.select(F.size(F.split("_header", ",", -1)).alias("w")).distinct().collect()]
+    lines = (
+        numbered.filter((F.col("line_no") > 1) & (F.col("_line") != ""))
+        .join(headers, "file_name")
+        .select("file_name", "line_no", "_header", "_line")
+    )
+    return _parse_lines(lines, widths, columns, tokens)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brewledger.schema import CORRECTIONS_SCHEMA
@@ -36,3 +37,10 @@ def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> Data
 def read_corrections_csv(spark: SparkSession, path: str) -> DataFrame:
     """The manual corrections with their declared column types."""
     return read_typed_csv(spark, path, CORRECTIONS_SCHEMA)
+
+
+def with_entry_time(corrections: DataFrame) -> DataFrame:
+    """Corrections with corrected_at filled in: an export without the column gets the load time."""
+    if "corrected_at" in corrections.columns:
+        return corrections
+    return corrections.withColumn("corrected_at", F.localtimestamp())

@@ -8,8 +8,12 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from brewledger.schema import FEED_FILES_SCHEMA
-from brewledger.sources.feed_csv import read_feed_csv
+from pyspark.sql import functions as F
+
+from brewledger.functions.headers import normalize_column_names, require_columns
+from brewledger.operators.ingest import require_keys
+from brewledger.schema import FEED_FILES_SCHEMA, SALES_COLUMNS
+from brewledger.sources.feed_csv import read_feed_csv, read_sales_csv
 from brewledger.sources.typed_csv import read_corrections_csv
 
 ARRIVED = dt.datetime(2024, 3, 1)
@@ -97,3 +101,26 @@ def test_line_numbers_survive_files_split_across_tasks(spark, scratch):
     assert len(got) == 2998 + 1
     assert all(got[(1, n)] == f"TXN_{n}" for n in range(2, 3000))
     assert got[(2, 2)] == "TXN_S"
+
+
+def test_read_without_a_listing(spark, scratch):
+    h1 = "Transaction ID,Item,Quantity,Price Per Unit,Total Spent,Payment Method,Location,Transaction Date"
+    h2 = "Item,Transaction ID,Quantity,Price Per Unit,Total Spent,Payment Method,Location,Transaction Date,Till"
+    write(scratch, "x.csv", h1 + "\nTXN_1,Tea,1,2.50,2.50,Cash,In-store,2024-02-01\n")
+    write(scratch, "y.csv", h2 + "\nScone,TXN_2,null,2.50,2.50,Cash,In-store,2024-02-01,4\n")
+    got = {r.transaction_id: (r.file_name, r.line_no, r.item, r.quantity) for r in read_sales_csv(spark, scratch).collect()}
+    assert got == {"TXN_1": ("x.csv", 2, "Tea", "1"), "TXN_2": ("y.csv", 2, "Scone", None)}
+
+
+def test_column_contract_and_key_guard(spark):
+    df = spark.createDataFrame([("A", "Tea", "1", "2", "2", "Cash", "In-store", "2024-01-01", "x")],
+                               "`Transaction ID` string, ` Item ` string, Quantity string, `Price Per Unit` string, "
+                               "`Total Spent` string, `Payment Method` string, Location string, "
+                               "`Transaction Date` string, Till string")
+    normalised = normalize_column_names(df)
+    assert require_columns(normalised).columns == list(SALES_COLUMNS)
+    with pytest.raises(ValueError, match="item, location"):
+        require_columns(normalised.drop("item", "location"))
+    assert require_keys(normalised).count() == 1
+    with pytest.raises(ValueError):
+        require_keys(normalised.withColumn("transaction_id", F.lit(" ")))
