@@ -111,12 +111,16 @@ def resumable_ingest(
 
     Files already in the store's log are skipped, so a restarted run resumes
     after the last committed file; re-applying one would change nothing anyway.
-    With `stop_after_batch`, the run stops right after the commit holding that
-    file, as an interrupted run would.  Returns True when every file is done.
+    With `stop_after_batch`, the run stops right after the commit that reaches
+    that batch id (or before the first one past it, when that file itself is
+    not loaded), as an interrupted run would.  Returns True when every file is
+    done.
     """
     status = feed.status().checkpoint()
     loaded = status.filter(F.col("status") == LOADED).select("batch_id")
     for lo, hi in commit_groups(status, store.log(), files_per_commit):
+        if stop_after_batch is not None and lo > stop_after_batch:
+            return False
         in_range = feed.lines.filter(F.col("batch_id").between(lo, hi))
         group = in_range.join(small_side(loaded), "batch_id", "left_semi")
         batch_ids = [
@@ -124,7 +128,7 @@ def resumable_ingest(
             for r in loaded.filter(F.col("batch_id").between(lo, hi)).collect()
         ]
         store.commit(prepare_lines(group), batch_ids)
-        if stop_after_batch is not None and lo <= stop_after_batch <= hi:
+        if stop_after_batch is not None and hi >= stop_after_batch:
             return False
     return True
 

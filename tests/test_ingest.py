@@ -204,3 +204,14 @@ def test_both_merge_plans_agree(spark, small_dir):
     broadcast_plan = merge_upserts(src.landed_sales, lines)
     shuffle_plan = merge_upserts(src.landed_sales, lines, max_broadcast_lines=0)
     assert sorted(broadcast_plan.collect()) == sorted(shuffle_plan.collect())
+
+
+def test_resume_stops_after_a_rejected_median_file(spark, scratch):
+    base = _write_base(spark, os.path.join(scratch, "base"))
+    f = feed(spark, files((1, HEADER), (2, HEADER), (3, HEADER)),
+             [line(1, 2, "TXN_1", item="A"), line(2, 2, ""), line(3, 2, "TXN_1", item="C")])
+    store = LandingStore(spark, os.path.join(scratch, "landing"), base)
+    assert resumable_ingest(store, f, stop_after_batch=2) is False
+    assert {r.batch_id for r in store.log().collect()} == {1}
+    assert resumable_ingest(LandingStore(spark, os.path.join(scratch, "landing"), base), f) is True
+    assert as_dict(store.current())["TXN_1"]["item"] == "C"

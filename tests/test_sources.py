@@ -7,7 +7,6 @@ from decimal import Decimal
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-
 from pyspark.sql import functions as F
 
 from brewledger.functions.headers import normalize_column_names, require_columns
