@@ -61,3 +61,32 @@ def number_in_order(df: DataFrame, order_column: str, out_column: str) -> DataFr
         .withColumn(out_column, (F.coalesce("_offset", F.lit(0)) + F.col("_local")).cast(T.LongType()))
         .drop("_part", "_local", "_offset")
     )
+
+
+def min_of_later(df: DataFrame, order_column: str, value_column: str, out_column: str) -> DataFrame:
+    """Add `out_column`: the minimum of `value_column` over rows with a greater `order_column`.
+
+    Values of `order_column` must be distinct.  Rows are range-partitioned on
+    the order column; each partition's minimum (one row per partition) gives
+    the minimum over all later partitions, and a window inside each partition
+    gives the minimum over its own later rows.  NULL when no row is later.
+    """
+    ranged = df.repartitionByRange(order_column).withColumn("_part", F.spark_partition_id())
+    inside = ranged.withColumn(
+        "_inside",
+        F.min(value_column).over(
+            Window.partitionBy("_part").orderBy(order_column).rowsBetween(1, Window.unboundedFollowing)
+        ),
+    )
+    per_part = inside.groupBy("_part").agg(F.min(value_column).alias("_part_min"))
+    later_parts = per_part.select(
+        "_part",
+        F.min("_part_min")
+        .over(Window.orderBy("_part").rowsBetween(1, Window.unboundedFollowing))
+        .alias("_after"),
+    )
+    return (
+        inside.join(F.broadcast(later_parts), "_part")
+        .withColumn(out_column, F.least("_inside", "_after"))
+        .drop("_part", "_inside", "_after")
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from brewledger.functions.casts import as_text
 from brewledger.functions.joins import lookup_side
+from brewledger.functions.ranks import min_of_later
 from brewledger.functions.ratios import safe_ratio
 from brewledger.functions.text import trim_blanks
 from brewledger.operators.marts import REVENUE, with_dates
@@ -332,3 +333,26 @@ def key_changes(before: DataFrame, after: DataFrame, key: str, name: str) -> Dat
         .filter(~F.col("key_before").eqNullSafe(F.col("key_after")))
         .select(name, "key_before", "key_after")
     )
+
+
+def out_of_order_files(feed_files: DataFrame) -> DataFrame:
+    """Files received after a file with a higher batch_id, and by how much.
+
+    Such a file is applied before the later-numbered file it arrived after, so
+    its lines lose to that file's lines for shared keys.  Columns: batch_id,
+    file_name, received_at, overtaken_at (the earliest arrival of any
+    higher-numbered file) and hours_late.
+    """
+    files = feed_files.select("batch_id", "file_name", "received_at")
+    with_later = min_of_later(files, "batch_id", "received_at", "overtaken_at")
+    late = with_later.filter(F.col("received_at") > F.col("overtaken_at"))
+    return late.select(
+        "batch_id",
+        "file_name",
+        "received_at",
+        "overtaken_at",
+        (
+            (F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("overtaken_at").cast("timestamp")))
+            / F.lit(3_600_000_000.0)
+        ).alias("hours_late"),
+    )

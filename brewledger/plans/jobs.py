@@ -395,6 +395,11 @@ def surrogate_key_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def out_of_order_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Feed files received after a higher-numbered file, whose lines that file overrides."""
+    return reports.out_of_order_files(_sources(spark, source_dir).feed_files)
+
+
 def orphan_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _sources(spark, source_dir)
     return reports.orphan_corrections(src.sales_corrections, src.landed_sales)

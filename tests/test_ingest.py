@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from brewledger.functions.ranks import min_of_later
 from brewledger.operators.ingest import (
     file_status,
     invalid_keys,
@@ -13,6 +14,7 @@ from brewledger.operators.ingest import (
     merge_upserts,
     prepare_lines,
 )
+from brewledger.operators.reports import out_of_order_files
 from brewledger.plans.ingest_jobs import Feed, apply_all, batch_summary, rejected_lines, resumable_ingest, upsert_change_log
 from brewledger.plans.landing import LandingStore
 from brewledger.schema import FEED_FILES_SCHEMA, FEED_LINES_SCHEMA
@@ -215,3 +217,24 @@ def test_resume_stops_after_a_rejected_median_file(spark, scratch):
     assert {r.batch_id for r in store.log().collect()} == {1}
     assert resumable_ingest(LandingStore(spark, os.path.join(scratch, "landing"), base), f) is True
     assert as_dict(store.current())["TXN_1"]["item"] == "C"
+
+
+def test_out_of_order_files(spark):
+    t = dt.datetime(2024, 1, 1)
+    arrivals = [(1, 0), (2, 30), (3, 10), (4, 20), (5, 40)]  # file 2 arrives after files 3 and 4
+    ff = spark.createDataFrame(
+        [(b, f"pos_{b}.csv", HEADER, t + dt.timedelta(hours=h)) for b, h in arrivals], FEED_FILES_SCHEMA
+    )
+    got = [(r.batch_id, r.overtaken_at, r.hours_late) for r in out_of_order_files(ff).collect()]
+    assert got == [(2, t + dt.timedelta(hours=10), 20.0)]
+
+
+def test_min_of_later_across_many_partitions(spark):
+    values = [(i, (i * 7919) % 1000) for i in range(3000)]
+    df = spark.createDataFrame(values, "k long, v long").repartition(11)
+    got = {r.k: r.m for r in min_of_later(df, "k", "v", "m").collect()}
+    expected, running = {}, None
+    for k, v in sorted(values, reverse=True):
+        expected[k] = running
+        running = v if running is None else min(running, v)
+    assert got == expected
