@@ -11,7 +11,7 @@ from brewledger.functions.joins import lookup_side
 from brewledger.functions.ranks import min_of_later
 from brewledger.functions.ratios import safe_ratio
 from brewledger.functions.text import trim_blanks
-from brewledger.operators.marts import REVENUE, with_dates
+from brewledger.operators.marts import REVENUE
 from brewledger.schema import CLEAN_TYPES, KEY, LABEL_DIMENSIONS, MONEY, UNKNOWN_KEY, VALUE_COLUMNS
 
 

@@ -12,7 +12,6 @@ from brewledger.functions.joins import small_side
 from brewledger.functions.ranks import number_in_order
 from brewledger.operators.ingest import (
     LOADED,
-    MISSING_COLUMNS,
     file_status,
     loaded_lines,
     merge_upserts,
@@ -20,7 +19,7 @@ from brewledger.operators.ingest import (
     winning_lines,
 )
 from brewledger.plans.landing import LandingStore
-from brewledger.schema import KEY, SALES_COLUMNS, VALUE_COLUMNS
+from brewledger.schema import KEY, VALUE_COLUMNS
 
 
 @dataclass
@@ -207,18 +206,3 @@ def upsert_change_log(landed: DataFrame, feed: Feed) -> DataFrame:
         F.when(is_insert, F.array().cast("array<string>")).otherwise(changed).alias("changed_columns"),
     )
 
-
-__all__ = [
-    "Feed",
-    "MISSING_COLUMNS",
-    "SALES_COLUMNS",
-    "apply_all",
-    "batch_summary",
-    "first_batch_id",
-    "ingest_batches",
-    "ingest_one_file",
-    "rejected_lines",
-    "resumable_ingest",
-    "upsert_change_log",
-    "upsert_first_valid_file",
-]

@@ -12,7 +12,6 @@ from collections.abc import Callable, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from brewledger.operators.clean import clean_sales, clean_view_sql
 from brewledger.operators.curate import curate
