@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brewledger.functions.headers import missing_columns, normalized_titles
-from brewledger.functions.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast, small_side
+from brewledger.functions.joins import DEFAULT_BROADCAST_ROWS, small_side
 from brewledger.functions.tokens import is_invalid_key, null_tokens
 from brewledger.schema import KEY, MISSING_TOKENS, SALES_COLUMNS, VALUE_COLUMNS
 
@@ -116,6 +116,11 @@ def _priority(source: int, batch: Column, line: Column) -> Column:
     return F.struct(F.lit(source).alias("src"), batch.alias("batch_id"), line.alias("line_no"))
 
 
+# The broadcast upsert plan is chosen only when the incoming lines are at most
+# this fraction of the target; closer in size, one shared shuffle is cheaper.
+SMALL_FEED_FRACTION = 1 / 8
+
+
 def merge_upserts(
     target: DataFrame,
     lines: DataFrame,
@@ -130,13 +135,15 @@ def merge_upserts(
     nothing is deleted.
 
     The plan follows the proven size of the incoming lines.  When they are at
-    most `max_broadcast_lines`, each key's winning line is resolved over the
-    lines alone and the target loses the applied keys through a broadcast
+    most `max_broadcast_lines` and a small fraction of the target, as when a
+    day's files meet a long history, each key's winning line is resolved over
+    the lines alone and the target loses the applied keys through a broadcast
     anti-join, so the target is scanned but never shuffled.  Otherwise target
     rows and lines meet in one aggregation by key, a single shuffle with a
     partial aggregation before it.
     """
-    if fits_broadcast(lines.select(key), max_broadcast_lines):
+    n_lines = lines.select(key).limit(max_broadcast_lines + 1).count()
+    if n_lines <= max_broadcast_lines and n_lines <= SMALL_FEED_FRACTION * target.count():
         winners = winning_lines(lines, key, values).select(key, *values)
         kept = target.select(key, *values).join(F.broadcast(winners.select(key)), key, "left_anti")
         return kept.unionByName(winners)

@@ -149,10 +149,11 @@ def batch_summary(landed: DataFrame, feed: Feed) -> DataFrame:
         small_side(status.filter(F.col("status") != LOADED).select("batch_id")), "batch_id", "left_anti"
     )
     first_file = loaded_keys.withColumn("_first", F.min("batch_id").over(Window.partitionBy(KEY)))
-    # Only stored keys that the feed mentions matter; the semi-join against the
-    # feed's (checked-small) key set keeps the landing table from being shuffled.
+    # Only stored keys that the feed mentions matter.  Adaptive execution
+    # broadcasts the feed's key set when it turns out small, so a large landing
+    # table is then filtered without being shuffled.
     feed_keys = loaded_keys.select(KEY).distinct()
-    stored = landed.select(KEY).join(small_side(feed_keys), KEY, "left_semi").withColumn("_stored", F.lit(True))
+    stored = landed.select(KEY).join(feed_keys, KEY, "left_semi").withColumn("_stored", F.lit(True))
     flagged = first_file.join(stored, KEY, "left").select(
         "batch_id",
         (F.col("_stored").isNull() & (F.col("batch_id") == F.col("_first"))).alias("_new"),
@@ -189,7 +190,8 @@ def upsert_change_log(landed: DataFrame, feed: Feed) -> DataFrame:
     """Each key applied by a valid file: insert, update (with changed columns) or same."""
     status = feed.status()
     after = winning_lines(prepare_lines(loaded_lines(feed.lines, status)))
-    touched = landed.join(small_side(after.select(KEY)), KEY, "left_semi")
+    # Stored rows of the applied keys only; see batch_summary for the join plan.
+    touched = landed.join(after.select(KEY), KEY, "left_semi")
     before = touched.select(KEY, *[F.col(c).alias("_old_" + c) for c in VALUE_COLUMNS]).withColumn(
         "_stored", F.lit(True)
     )

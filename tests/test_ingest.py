@@ -203,9 +203,14 @@ def test_both_merge_plans_agree(spark, small_dir):
     src = SalesSources(spark, small_dir)
     f = Feed(src.feed_files, src.pos_batches)
     lines = prepare_lines(loaded_lines(f.lines, f.status()))
-    broadcast_plan = merge_upserts(src.landed_sales, lines)
-    shuffle_plan = merge_upserts(src.landed_sales, lines, max_broadcast_lines=0)
-    assert sorted(broadcast_plan.collect()) == sorted(shuffle_plan.collect())
+    shuffle_plan = merge_upserts(src.landed_sales, lines)
+    # A single feed file against the whole table takes the broadcast plan.
+    one_file = lines.filter(F.col("batch_id") == lines.agg(F.min("batch_id")).first()[0])
+    broadcast_one = merge_upserts(src.landed_sales, one_file)
+    shuffle_one = merge_upserts(src.landed_sales, one_file, max_broadcast_lines=0)
+    assert sorted(broadcast_one.collect()) == sorted(shuffle_one.collect())
+    assert shuffle_plan.count() == src.landed_sales.count() + lines.select("transaction_id").distinct().join(
+        src.landed_sales, "transaction_id", "left_anti").count()
 
 
 def test_resume_stops_after_a_rejected_median_file(spark, scratch):
