@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from brewledger.functions.ranks import min_of_later
+from brewledger.operators.clean import clean_sales
 from brewledger.operators.ingest import (
     file_status,
     invalid_keys,
@@ -243,3 +244,22 @@ def test_min_of_later_across_many_partitions(spark):
         expected[k] = running
         running = v if running is None else min(running, v)
     assert got == expected
+
+
+def test_daily_revenue_replay_after_a_failure_is_exact(spark, scratch):
+    base = _write_base(spark, os.path.join(scratch, "base"))
+    f = feed(spark, files((1, HEADER), (2, HEADER)),
+             [line(1, 2, "TXN_1", date="2023-12-20"), line(1, 3, "TXN_6"), line(2, 2, "TXN_6", date="2023-11-11")])
+    store = LandingStore(spark, os.path.join(scratch, "landing"), base)
+    daily = feed_stream.DailyRevenue(spark, os.path.join(scratch, "daily"))
+    daily.write(feed_stream.daily_revenue(clean_sales(store.current())), -1)
+    first = f.lines.filter("batch_id = 1")
+    valid, ids = feed_stream.validate_batch(f.feed_files, first)
+    store.commit(valid, ids, feed_stream.epoch_commit_id(0))  # the failure struck after this commit
+    feed_stream.revise_daily_for_batch(store, daily, f.feed_files, first, 0)
+    feed_stream.revise_daily_for_batch(store, daily, f.feed_files, first, 0)  # a second replay
+    feed_stream.revise_daily_for_batch(store, daily, f.feed_files, f.lines.filter("batch_id = 2"), 1)
+    expected = {r.transaction_date: (r.revenue, r.transactions) for r in feed_stream.daily_revenue(clean_sales(store.current())).collect()}
+    got = {r.transaction_date: (r.revenue, r.transactions) for r in daily.latest().collect()}
+    assert got == expected
+    assert got[dt.date(2023, 11, 11)][1] == 1 and dt.date(2024, 2, 28) not in got
