@@ -1,0 +1,11 @@
+-- with: warehouse
+SELECT 'transaction_id' AS column_name, CAST(count(transaction_id) AS BIGINT) AS non_null,
+  CAST(count(DISTINCT transaction_id) AS BIGINT) AS distinct_values, min(transaction_id) AS min_value, max(transaction_id) AS max_value
+FROM clean
+UNION ALL SELECT 'item', count(item), count(DISTINCT item), min(item), max(item) FROM clean
+UNION ALL SELECT 'quantity', count(quantity), count(DISTINCT quantity), CAST(min(quantity) AS VARCHAR), CAST(max(quantity) AS VARCHAR) FROM clean
+UNION ALL SELECT 'price_per_unit', count(price_per_unit), count(DISTINCT price_per_unit), CAST(min(price_per_unit) AS VARCHAR), CAST(max(price_per_unit) AS VARCHAR) FROM clean
+UNION ALL SELECT 'total_spent', count(total_spent), count(DISTINCT total_spent), CAST(min(total_spent) AS VARCHAR), CAST(max(total_spent) AS VARCHAR) FROM clean
+UNION ALL SELECT 'payment_method', count(payment_method), count(DISTINCT payment_method), min(payment_method), max(payment_method) FROM clean
+UNION ALL SELECT 'location', count(location), count(DISTINCT location), min(location), max(location) FROM clean
+UNION ALL SELECT 'transaction_date', count(transaction_date), count(DISTINCT transaction_date), strftime(min(transaction_date), '%Y-%m-%d'), strftime(max(transaction_date), '%Y-%m-%d') FROM clean

@@ -17,7 +17,9 @@ from brewledger.operators.ingest import (
 )
 from brewledger.operators.reports import out_of_order_files
 from brewledger.plans.ingest_jobs import Feed, apply_all, batch_summary, rejected_lines, resumable_ingest, upsert_change_log
+from brewledger.plans import jobs
 from brewledger.plans.landing import LandingStore
+from brewledger.plans.warehouse import Warehouse
 from brewledger.schema import FEED_FILES_SCHEMA, FEED_LINES_SCHEMA
 from brewledger.sources.tables import SalesSources
 from brewledger.streaming import feed_stream
@@ -263,3 +265,19 @@ def test_daily_revenue_replay_after_a_failure_is_exact(spark, scratch):
     got = {r.transaction_date: (r.revenue, r.transactions) for r in daily.latest().collect()}
     assert got == expected
     assert got[dt.date(2023, 11, 11)][1] == 1 and dt.date(2024, 2, 28) not in got
+
+
+def test_surrogate_key_drift_matches_two_separate_builds(spark, small_dir):
+    src = SalesSources(spark, small_dir)
+    f = Feed(src.feed_files, src.pos_batches)
+
+    def keys(landed_df):
+        dim = Warehouse(landed_df, src.sales_corrections).dim_item
+        return {r.item_name: r.item_key for r in dim.collect() if r.is_unknown == "No"}
+
+    before, after = keys(src.landed_sales), keys(apply_all(src.landed_sales, f))
+    expected = {
+        n: (before.get(n), after.get(n)) for n in set(before) | set(after) if before.get(n) != after.get(n)
+    }
+    got = {r.item_name: (r.key_before, r.key_after) for r in jobs.surrogate_key_drift(spark, small_dir).collect()}
+    assert got == expected and got
