@@ -285,7 +285,7 @@ def feed_to_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     publisher = Publisher(spark, root + "/warehouse")
     wh = PublishedWarehouse(spark, publisher, landed_path, f"{source_dir.rstrip('/')}/sales_corrections.parquet")
     wh.build()
-    wh.run_tests(quality.DECLARED_TESTS)
+    wh.publish_test_results(quality.DECLARED_TESTS)
     return wh.tables["daily_sales"].orderBy(F.col("sales_date").asc_nulls_last())
 
 

@@ -275,6 +275,12 @@ class PublishedWarehouse:
             return []
         return failure_counts(self.tables, tests, parents_small=self.dims_small).collect()
 
+    def publish_test_results(self, tests: tuple[DataTest, ...] = DECLARED_TESTS) -> DataFrame:
+        """Run `tests` over the published layers and publish the results as quality.test_results."""
+        results = failure_counts(self.tables, tests, parents_small=self.dims_small)
+        table, _ = self.publisher.table(results, "quality", "test_results")
+        return table
+
 
 def row_count_frame(spark: SparkSession, counts: Mapping[str, int]) -> DataFrame:
     """relation, row_count as a DataFrame, in build order."""
