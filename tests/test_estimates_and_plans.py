@@ -94,14 +94,17 @@ def test_distinct_counts_reuse_the_curation_shuffle(spark, small_dir):
     """Without broadcasts, the fact inherits the corrections join's partitioning by transaction_id,
     so the marts' distinct count adds no shuffle of fact rows."""
     keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
-    previous = {k: spark.conf.get(k) for k in keys}
+    previous = {k: spark.conf.get(k, None) for k in keys}
     for k in keys:
         spark.conf.set(k, "-1")
     try:
         plan = jobs.daily_sales_by_item(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     finally:
         for k, v in previous.items():
-            spark.conf.set(k, v)
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     by_key = [e for e in exchanges if "hashpartitioning(transaction_id" in e]
     assert len(by_key) == 2
