@@ -161,6 +161,25 @@ def merge_upserts(
     return merged.select(key, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def upsert_by_key(
+    target: DataFrame,
+    winners: DataFrame,
+    key: str = KEY,
+    values: Sequence[str] = VALUE_COLUMNS,
+) -> DataFrame:
+    """Replace or add the rows of `winners` (one row per key) in `target`, as a full outer join.
+
+    A key present in `winners` takes all of its values, NULLs included; other
+    target rows are kept.  When `target` is stored bucketed by `key` and the
+    winners are partitioned into as many partitions, the join reads the target
+    bucket by bucket and only the winners are shuffled.
+    """
+    incoming = winners.select(key, F.lit(True).alias("_applied"), *[F.col(c).alias("_new_" + c) for c in values])
+    joined = target.select(key, *values).join(incoming, key, "full")
+    applied = F.col("_applied").isNotNull()
+    return joined.select(key, *[F.when(applied, F.col("_new_" + c)).otherwise(F.col(c)).alias(c) for c in values])
+
+
 def winning_lines(lines: DataFrame, key: str = KEY, values: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
     """For each key of `lines`, its latest line: key, batch_id, line_no and the values."""
     w = lines.groupBy(key).agg(

@@ -16,10 +16,12 @@ from brewledger.operators.ingest import (
     loaded_lines,
     merge_upserts,
     prepare_lines,
+    upsert_by_key,
     winning_lines,
 )
 from brewledger.plans.landing import LandingStore
-from brewledger.schema import KEY, VALUE_COLUMNS
+from brewledger.plans.publish import Publisher
+from brewledger.schema import KEY, SALES_COLUMNS, VALUE_COLUMNS
 
 
 @dataclass
@@ -45,6 +47,39 @@ def ingest_batches(landed: DataFrame, feed: Feed, out_path: str) -> DataFrame:
     return landed.sparkSession.read.parquet(out_path)
 
 
+def ingest_into_table(
+    publisher: Publisher,
+    feed: Feed,
+    layer: str,
+    name: str,
+    seed: DataFrame | None = None,
+    buckets: int | None = None,
+    fresh: bool = False,
+) -> tuple[DataFrame, int]:
+    """Apply every valid feed file to the landing table `layer.name`, kept bucketed by key.
+
+    The table starts from `seed` when it does not exist yet, or always with
+    `fresh`.  Each key's winning line is resolved over the feed alone, then
+    joined with the stored table: once the table is bucketed, the join reads
+    it bucket by bucket, so only feed lines are shuffled and the stored rows
+    are written back in place of the old version without a shuffle.  The
+    first load shuffles the seed once, in the same join.  Returns the new
+    table and its row count.
+    """
+    spark = publisher.spark
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if spark.catalog.tableExists(f"{layer}.{name}") and not fresh:
+        target = spark.table(publisher.qualified(layer, name))
+    elif seed is not None:
+        target = seed.select(*SALES_COLUMNS)
+    else:
+        raise ValueError(f"no table {layer}.{name} and no rows to create it from")
+    lines = prepare_lines(loaded_lines(feed.lines, feed.status()))
+    winners = winning_lines(lines.repartition(n, KEY)).select(KEY, *VALUE_COLUMNS)
+    merged = upsert_by_key(target, winners)
+    return publisher.table(merged, layer, name, bucket_by=KEY, buckets=n, partitioned=True)
+
+
 def ingest_one_file(
     spark: SparkSession, landed: DataFrame, feed: Feed, batch_id: int, out_path: str
 ) -> DataFrame:

@@ -91,10 +91,13 @@ def upsert_first_valid_file(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ingest_batches(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Apply every valid feed file and write the final landing table."""
+    """Apply every valid feed file and write the final landing table, bucketed by key."""
     src = _sources(spark, source_dir)
-    out = new_run_folder(spark, "ingest_batches") + "/landed_sales"
-    return ingest_jobs.ingest_batches(src.landed_sales, _feed(src), out)
+    publisher = Publisher(spark, new_run_folder(spark, "ingest_batches"))
+    table, _ = ingest_jobs.ingest_into_table(
+        publisher, _feed(src), "landing", "landed_sales", seed=src.landed_sales, fresh=True
+    )
+    return table
 
 
 def ingest_one_file(spark: SparkSession, source_dir: str, batch_id: int | None = None) -> DataFrame:

@@ -58,6 +58,7 @@ class Publisher:
         name: str,
         bucket_by: str | None = None,
         buckets: int | None = None,
+        partitioned: bool = False,
     ) -> tuple[DataFrame, int]:
         """Write `df` as a new version of table `layer.name`; return the table and its row count.
 
@@ -65,6 +66,8 @@ class Publisher:
         With `bucket_by`, rows are hash-partitioned into `buckets` files on that
         column and the table records it, so later aggregations and joins keyed
         on the column read the buckets without shuffling the table again.
+        `partitioned` says `df` is already hash-partitioned on `bucket_by` into
+        `buckets` partitions, so it is written without another shuffle.
         """
         path = f"{self.root}/{layer}/{name}/v-{uuid.uuid4().hex[:12]}"
         obs = Observation(f"rows_{layer}_{name}_{uuid.uuid4().hex[:6]}")
@@ -77,7 +80,7 @@ class Publisher:
             self._ensure_layer(layer)
             self._drop(layer, name)
             (
-                observed.repartition(n, bucket_by)
+                (observed if partitioned else observed.repartition(n, bucket_by))
                 .write.bucketBy(n, bucket_by)
                 .option("path", path)
                 .format("parquet")

@@ -2,8 +2,12 @@
 
 import os
 
+from brewledger.operators.ingest import loaded_lines, prepare_lines, upsert_by_key, winning_lines
+from brewledger.plans.ingest_jobs import Feed, apply_all, ingest_into_table
 from brewledger.plans.publish import Publisher
 from brewledger.plans.warehouse import PublishedWarehouse, checked_refresh
+from brewledger.schema import SALES_COLUMNS
+from brewledger.sources.tables import SalesSources
 from tests.builders import SEED_CORRECTIONS, SEED_SALES, corrections, landed
 
 
@@ -42,3 +46,26 @@ def test_failed_source_test_stops_later_layers(spark, scratch):
     assert report["relationships_fact_sales_item_key"] == (None, "skipped")
     assert "curated_sales" not in wh.tables and "fact_sales" not in wh.tables
     assert len(report) == 24
+
+
+def test_bucketed_landing_upsert_shuffles_only_the_feed(spark, scratch, small_dir):
+    src = SalesSources(spark, small_dir)
+    feed = Feed(src.feed_files, src.pos_batches)
+    publisher = Publisher(spark, os.path.join(scratch, "wh"))
+    first, rows = ingest_into_table(publisher, feed, "landing_test", "sales", seed=src.landed_sales, buckets=4, fresh=True)
+    expected = sorted(apply_all(src.landed_sales, feed).collect())
+    assert rows == len(expected) and sorted(first.collect()) == expected
+
+    lines = prepare_lines(loaded_lines(feed.lines, feed.status()))
+    winners = winning_lines(lines.repartition(4, "transaction_id")).select(*SALES_COLUMNS)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = upsert_by_key(spark.table("landing_test.sales"), winners)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "Bucketed: true" in plan
+    assert len([line for line in plan.splitlines() if "Exchange hashpartitioning(transaction_id" in line]) == 1
+
+    replayed, _ = ingest_into_table(publisher, feed, "landing_test", "sales", buckets=4)
+    assert sorted(replayed.collect()) == expected
