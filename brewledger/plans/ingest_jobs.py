@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from brewledger.functions.joins import small_side
 from brewledger.functions.ranks import number_in_order
 from brewledger.operators.ingest import (
+    INVALID_KEY,
     LOADED,
     file_status,
     loaded_lines,
@@ -21,7 +22,8 @@ from brewledger.operators.ingest import (
 )
 from brewledger.plans.landing import LandingStore
 from brewledger.plans.publish import Publisher
-from brewledger.schema import KEY, SALES_COLUMNS, VALUE_COLUMNS
+from brewledger.schema import KEY, LANDED_SCHEMA, SALES_COLUMNS, VALUE_COLUMNS
+from brewledger.sources.feed_csv import read_feed_csv, read_headers
 
 
 @dataclass
@@ -80,6 +82,39 @@ def ingest_into_table(
     return publisher.table(merged, layer, name, bucket_by=KEY, buckets=n, partitioned=True)
 
 
+def ingest_csv(spark: SparkSession, csv_path: str, current: DataFrame | None, out_path: str) -> int:
+    """Ingest the CSV export(s) at `csv_path` into `current` and write the result to `out_path`.
+
+    Files apply in file-name order, each line by its own file's header.  A
+    file whose header lacks required columns, or that has a blank or token key,
+    rejects the whole load with a ValueError naming the problem, and nothing is
+    written.  Header-only input writes nothing.  Otherwise the upserted table
+    (or, with no `current` table, the new one) is written to `out_path`, a
+    folder that must not exist yet.  Returns the number of input lines,
+    repeated keys included.
+    """
+    headers = read_headers(spark, csv_path)
+    files = headers.select(
+        F.dense_rank().over(Window.orderBy("file_name")).cast(T.LongType()).alias("batch_id"),
+        "file_name",
+        "header_line",
+        F.lit(None).cast(T.TimestampNTZType()).alias("received_at"),
+    )
+    lines = read_feed_csv(spark, csv_path, files)
+    status = file_status(files, lines).collect()
+    missing = sorted({c for r in status for c in r.missing})
+    if missing:
+        raise ValueError(f"missing required columns: {', '.join(missing)}")
+    if any(r.status == INVALID_KEY for r in status):
+        raise ValueError(f"{KEY} is missing, blank or a missing-value token; nothing was loaded")
+    input_rows = sum(int(r.input_rows) for r in status)
+    if input_rows == 0:
+        return 0
+    target = current if current is not None else spark.createDataFrame([], LANDED_SCHEMA)
+    merge_upserts(target, prepare_lines(lines)).write.parquet(out_path)
+    return input_rows
+
+
 def ingest_one_file(
     spark: SparkSession, landed: DataFrame, feed: Feed, batch_id: int, out_path: str
 ) -> DataFrame:

@@ -137,6 +137,12 @@ def read_feed_csv(
     return _parse_lines(lines, widths, columns, tokens)
 
 
+def read_headers(spark: SparkSession, path: str) -> DataFrame:
+    """file_name and header_line (the first line) of every file under `path`."""
+    numbered = _numbered_lines(spark, path)
+    return numbered.filter(F.col("line_no") == 1).select("file_name", F.col("_line").alias("header_line"))
+
+
 def read_sales_csv(
     spark: SparkSession,
     path: str,

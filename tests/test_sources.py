@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from brewledger.functions.headers import normalize_column_names, require_columns
 from brewledger.operators.ingest import require_keys
+from brewledger.plans.ingest_jobs import ingest_csv
 from brewledger.schema import FEED_FILES_SCHEMA, SALES_COLUMNS
 from brewledger.sources.feed_csv import read_feed_csv, read_sales_csv
 from brewledger.sources.typed_csv import read_corrections_csv
@@ -123,3 +124,32 @@ def test_column_contract_and_key_guard(spark):
     assert require_keys(normalised).count() == 1
     with pytest.raises(ValueError):
         require_keys(normalised.withColumn("transaction_id", F.lit(" ")))
+
+
+def test_ingest_csv_job(spark, scratch):
+    h = "Transaction ID , Item,Quantity,Price Per Unit,Total Spent,Payment Method,Location,Transaction Date,Till"
+    write(os.path.join(scratch, "in"), "a.csv", h + "\nTXN_1,Tea,1,2.50,2.50,Cash,In-store,2024-02-01,7\n"
+                                              "TXN_2,Scone,NA,2.50,2.50,Cash,In-store,2024-02-01,7\n"
+                                              "TXN_1,Cake,2,3.00,6.00,Cash,In-store,2024-02-02,7\n")
+    out = os.path.join(scratch, "out1")
+    assert ingest_csv(spark, os.path.join(scratch, "in"), None, out) == 3
+    first = {r.transaction_id: r for r in spark.read.parquet(out).collect()}
+    assert set(first) == {"TXN_1", "TXN_2"} and first["TXN_1"].item == "Cake" and first["TXN_2"].quantity is None
+    # Replaying the same file onto its result changes nothing.
+    again = os.path.join(scratch, "out2")
+    assert ingest_csv(spark, os.path.join(scratch, "in"), spark.read.parquet(out), again) == 3
+    assert sorted(spark.read.parquet(again).collect()) == sorted(spark.read.parquet(out).collect())
+
+
+def test_ingest_csv_rejections(spark, scratch):
+    h = "Transaction ID,Item,Quantity,Price Per Unit,Total Spent,Payment Method,Location,Transaction Date"
+    write(os.path.join(scratch, "bad_key"), "a.csv", h + "\nTXN_1,Tea,1,2.50,2.50,Cash,In-store,2024-02-01\n"
+                                                      "\t,Tea,1,2.50,2.50,Cash,In-store,2024-02-01\n")
+    with pytest.raises(ValueError, match="blank"):
+        ingest_csv(spark, os.path.join(scratch, "bad_key"), None, os.path.join(scratch, "o1"))
+    write(os.path.join(scratch, "cols"), "a.csv", h.replace(",Item", "").replace(",Location", "") + "\n")
+    with pytest.raises(ValueError, match="item, location"):
+        ingest_csv(spark, os.path.join(scratch, "cols"), None, os.path.join(scratch, "o2"))
+    write(os.path.join(scratch, "empty"), "a.csv", h + "\n")
+    assert ingest_csv(spark, os.path.join(scratch, "empty"), None, os.path.join(scratch, "o3")) == 0
+    assert not os.path.exists(os.path.join(scratch, "o3"))
