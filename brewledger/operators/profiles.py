@@ -75,29 +75,35 @@ def column_profile(df: DataFrame) -> DataFrame:
     """Per column: non_null, distinct_values, min_value and max_value rendered as text.
 
     Minimum and maximum follow the column's own type order; decimals keep their
-    scale and dates are written yyyy-MM-dd.  Distinct counts are exact.
+    scale and dates are written yyyy-MM-dd.  Distinct counts are exact.  All
+    columns are profiled by one aggregation over one scan; Spark evaluates
+    the several exact distinct counts with an expand step and a partial
+    aggregation before the shuffle.
     """
-    frames = []
-    for field in df.schema.fields:
+    fields = df.schema.fields
+    aggs = []
+    for i, field in enumerate(fields):
         c = F.col(field.name)
-        frames.append(
-            df.agg(
-                F.count(c).cast(T.LongType()).alias("non_null"),
-                F.count_distinct(c).cast(T.LongType()).alias("distinct_values"),
-                F.min(c).alias("_min"),
-                F.max(c).alias("_max"),
-            ).select(
+        aggs += [
+            F.count(c).alias(f"_nn{i}"),
+            F.count_distinct(c).alias(f"_nd{i}"),
+            F.min(c).alias(f"_min{i}"),
+            F.max(c).alias(f"_max{i}"),
+        ]
+    wide = df.agg(*aggs)
+    rows = F.array(
+        *[
+            F.struct(
                 F.lit(field.name).alias("column_name"),
-                "non_null",
-                "distinct_values",
-                as_text(F.col("_min"), field.dataType).alias("min_value"),
-                as_text(F.col("_max"), field.dataType).alias("max_value"),
+                F.col(f"_nn{i}").cast(T.LongType()).alias("non_null"),
+                F.col(f"_nd{i}").cast(T.LongType()).alias("distinct_values"),
+                as_text(F.col(f"_min{i}"), field.dataType).alias("min_value"),
+                as_text(F.col(f"_max{i}"), field.dataType).alias("max_value"),
             )
-        )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+            for i, field in enumerate(fields)
+        ]
+    )
+    return wide.select(F.explode(rows).alias("_r")).select("_r.*")
 
 
 def spelling_groups(df: DataFrame, column: str, label: str | None = None) -> DataFrame:
