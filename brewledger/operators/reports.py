@@ -356,3 +356,30 @@ def out_of_order_files(feed_files: DataFrame) -> DataFrame:
             / F.lit(3_600_000_000.0)
         ).alias("hours_late"),
     )
+
+
+def compare_daily(without: DataFrame, with_: DataFrame) -> DataFrame:
+    """Two daily marts side by side per (sales_date, is_unknown_date), with the revenue change.
+
+    Days missing from one side count as 0 revenue and 0 transactions there.
+    """
+    w = without.select(
+        F.col("sales_date").alias("_d"),
+        F.col("is_unknown_date").alias("_u"),
+        F.col("revenue").alias("revenue_without"),
+        F.col("transactions").alias("transactions_without"),
+    )
+    a = with_.select("sales_date", "is_unknown_date", F.col("revenue").alias("revenue_with"),
+                     F.col("transactions").alias("transactions_with"))
+    cond = F.col("sales_date").eqNullSafe(F.col("_d")) & (F.col("is_unknown_date") == F.col("_u"))
+    j = a.join(w, cond, "full")
+    zero = F.lit(0).cast(REVENUE)
+    return j.select(
+        F.when(F.col("is_unknown_date").isNotNull(), F.col("sales_date")).otherwise(F.col("_d")).alias("sales_date"),
+        F.coalesce("is_unknown_date", "_u").alias("is_unknown_date"),
+        F.coalesce("revenue_without", zero).alias("revenue_without"),
+        F.coalesce("revenue_with", zero).alias("revenue_with"),
+        (F.coalesce("revenue_with", zero) - F.coalesce("revenue_without", zero)).cast(REVENUE).alias("revenue_change"),
+        F.coalesce("transactions_without", F.lit(0)).cast(T.LongType()).alias("transactions_without"),
+        F.coalesce("transactions_with", F.lit(0)).cast(T.LongType()).alias("transactions_with"),
+    ).orderBy(F.col("sales_date").asc_nulls_last())

@@ -403,6 +403,14 @@ def out_of_order_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.out_of_order_files(_sources(spark, source_dir).feed_files)
 
 
+def correction_effect_on_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily revenue and transactions with and without the manual corrections."""
+    src = _sources(spark, source_dir)
+    corrected = Warehouse(src.landed_sales, src.sales_corrections)
+    uncorrected = Warehouse(src.landed_sales, spark.createDataFrame([], src.sales_corrections.schema))
+    return reports.compare_daily(uncorrected.daily_sales, corrected.daily_sales)
+
+
 def orphan_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _sources(spark, source_dir)
     return reports.orphan_corrections(src.sales_corrections, src.landed_sales)

@@ -109,3 +109,20 @@ def test_distinct_counts_reuse_the_curation_shuffle(spark, small_dir):
     by_key = [e for e in exchanges if "hashpartitioning(transaction_id" in e]
     assert len(by_key) == 2
     assert not [e for e in exchanges if "transaction_id" in e and "sales_date" in e]
+
+
+def test_correction_effect_matches_two_builds(spark, small_dir):
+    src = SalesSources(spark, small_dir)
+    with_fix = {(r.sales_date, r.is_unknown_date): (r.revenue, r.transactions)
+                for r in Warehouse(src.landed_sales, src.sales_corrections).daily_sales.collect()}
+    no_fix = {(r.sales_date, r.is_unknown_date): (r.revenue, r.transactions)
+              for r in Warehouse(src.landed_sales, src.sales_corrections.filter("false")).daily_sales.collect()}
+    got = {(r.sales_date, r.is_unknown_date): r for r in jobs.correction_effect_on_revenue(spark, small_dir).collect()}
+    assert set(got) == set(with_fix) | set(no_fix)
+    changed = 0
+    for k, r in got.items():
+        w, n = with_fix.get(k, (0, 0)), no_fix.get(k, (0, 0))
+        assert (r.revenue_with, r.transactions_with, r.revenue_without, r.transactions_without) == (w[0], w[1], n[0], n[1])
+        assert r.revenue_change == r.revenue_with - r.revenue_without
+        changed += r.revenue_change != 0
+    assert changed > 0
