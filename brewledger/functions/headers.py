@@ -1,4 +1,4 @@
-"""Header normalisation and the sales column contract."""
+"""Header normalisation and the required sales columns."""
 
 from __future__ import annotations
 

@@ -112,7 +112,7 @@ def test_read_without_a_listing(spark, scratch):
     assert got == {"TXN_1": ("x.csv", 2, "Tea", "1"), "TXN_2": ("y.csv", 2, "Scone", None)}
 
 
-def test_column_contract_and_key_guard(spark):
+def test_required_columns_and_key_guard(spark):
     df = spark.createDataFrame([("A", "Tea", "1", "2", "2", "Cash", "In-store", "2024-01-01", "x")],
                                "`Transaction ID` string, ` Item ` string, Quantity string, `Price Per Unit` string, "
                                "`Total Spent` string, `Payment Method` string, Location string, "
