@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _ident(name: str) -> str:
@@ -31,11 +32,16 @@ class Publisher:
     def _ensure_layer(self, layer: str) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_ident(layer)}")
 
-    def register(self, layer: str, name: str, path: str, source: str = "parquet") -> DataFrame:
-        """Expose existing files at `path` as table `layer.name` without copying them."""
+    def register(
+        self, layer: str, name: str, path: str, source: str = "parquet", schema: T.StructType | None = None
+    ) -> DataFrame:
+        """Expose existing files at `path` as table `layer.name` without copying them.
+
+        A known `schema` spares reading the files' footers to infer it.
+        """
         self._ensure_layer(layer)
         self._drop(layer, name)
-        self.spark.catalog.createTable(f"{layer}.{name}", path=path, source=source)
+        self.spark.catalog.createTable(f"{layer}.{name}", path=path, source=source, schema=schema)
         return self.spark.table(self.qualified(layer, name))
 
     def _drop(self, layer: str, name: str) -> None:
@@ -74,7 +80,7 @@ class Publisher:
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         if bucket_by is None:
             observed.write.parquet(path)
-            table = self.register(layer, name, path)
+            table = self.register(layer, name, path, schema=df.schema)
         else:
             n = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             self._ensure_layer(layer)
