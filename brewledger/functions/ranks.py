@@ -56,6 +56,7 @@ def number_in_order(df: DataFrame, order_column: str, out_column: str) -> DataFr
             F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
         ).alias("_offset"),
     )
+    # One offset row per partition.
     return (
         local.join(F.broadcast(offsets), "_part")
         .withColumn(out_column, (F.coalesce("_offset", F.lit(0)) + F.col("_local")).cast(T.LongType()))
@@ -85,6 +86,7 @@ def min_of_later(df: DataFrame, order_column: str, value_column: str, out_column
         .over(Window.orderBy("_part").rowsBetween(1, Window.unboundedFollowing))
         .alias("_after"),
     )
+    # One row per partition.
     return (
         inside.join(F.broadcast(later_parts), "_part")
         .withColumn(out_column, F.least("_inside", "_after"))

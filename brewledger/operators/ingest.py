@@ -145,6 +145,7 @@ def merge_upserts(
     n_lines = lines.select(key).limit(max_broadcast_lines + 1).count()
     if n_lines <= max_broadcast_lines and n_lines <= SMALL_FEED_FRACTION * target.count():
         winners = winning_lines(lines, key, values).select(key, *values)
+        # At most n_lines keys, already counted against the bound.
         kept = target.select(key, *values).join(F.broadcast(winners.select(key)), key, "left_anti")
         return kept.unionByName(winners)
     base = target.select(

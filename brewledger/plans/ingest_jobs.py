@@ -147,6 +147,7 @@ def upsert_first_valid_file(landed: DataFrame, feed: Feed) -> DataFrame:
     """The landing table after the first valid, non-empty file alone."""
     status = feed.status().filter(F.col("status") == LOADED)
     first = status.agg(F.min("batch_id").alias("batch_id"))
+    # `first` is a global aggregate: exactly one row.
     lines = feed.lines.join(F.broadcast(first), "batch_id", "left_semi")
     return merge_upserts(landed, prepare_lines(lines))
 
