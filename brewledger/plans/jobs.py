@@ -280,13 +280,23 @@ def checked_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def feed_to_marts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Ingest every feed file, rebuild and test the warehouse, return the daily mart."""
+    """Ingest every feed file, rebuild and test the warehouse, return the daily mart.
+
+    The landing table is published bucketed by transaction_id, and the
+    warehouse's bronze and clean views read it directly.
+    """
     src = _sources(spark, source_dir)
     root = new_run_folder(spark, "feed_to_marts")
-    landed_path = root + "/landing/landed_sales"
-    ingest_jobs.ingest_batches(src.landed_sales, _feed(src), landed_path)
-    publisher = Publisher(spark, root + "/warehouse")
-    wh = PublishedWarehouse(spark, publisher, landed_path, f"{source_dir.rstrip('/')}/sales_corrections.parquet")
+    ingest_jobs.ingest_into_table(
+        Publisher(spark, root + "/landing"), _feed(src), "landing", "landed_sales", seed=src.landed_sales, fresh=True
+    )
+    wh = PublishedWarehouse(
+        spark,
+        Publisher(spark, root + "/warehouse"),
+        None,
+        f"{source_dir.rstrip('/')}/sales_corrections.parquet",
+        landed_table="`landing`.`landed_sales`",
+    )
     wh.build()
     wh.publish_test_results(quality.DECLARED_TESTS)
     return wh.tables["daily_sales"].orderBy(F.col("sales_date").asc_nulls_last())

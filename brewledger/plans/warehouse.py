@@ -186,11 +186,17 @@ class PublishedWarehouse:
         self,
         spark: SparkSession,
         publisher: Publisher,
-        landed_path: str,
+        landed_path: str | None,
         corrections_path: str,
         fact_buckets: int | None = None,
+        landed_table: str | None = None,
     ):
+        """`landed_table` names an already published landing table (such as one kept
+        bucketed by key); otherwise the files at `landed_path` are registered."""
+        if landed_path is None and landed_table is None:
+            raise ValueError("give landed_path or landed_table")
         self.fact_buckets = fact_buckets
+        self.landed_table = landed_table
         self.spark = spark
         self.publisher = publisher
         self.landed_path = landed_path
@@ -211,10 +217,13 @@ class PublishedWarehouse:
         p = self.publisher
         t = self._table
         if layer == "sources":
-            self.tables["landed_sales"] = p.register("sources", "landed_sales", self.landed_path)
+            if self.landed_table is not None:
+                self.tables["landed_sales"] = self.spark.table(self.landed_table)
+            else:
+                self.tables["landed_sales"] = p.register("sources", "landed_sales", self.landed_path)
             self.tables["sales_corrections"] = p.register("sources", "sales_corrections", self.corrections_path)
         elif layer == "clean":
-            landed_q = p.qualified("sources", "landed_sales")
+            landed_q = self.landed_table or p.qualified("sources", "landed_sales")
             cols = ", ".join(f"`{c}`" for c in SALES_COLUMNS)
             self.tables["bronze_sales"] = p.view(f"SELECT {cols} FROM {landed_q}", "bronze", "bronze_sales")
             self.tables["clean_sales"] = p.view(
