@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_CELL = 20_000
+ROWS_PER_CELL = 2_000
 
 
 def cells_for(rows: int, rows_per_cell: int = ROWS_PER_CELL) -> int:
