@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from brewledger.llm.rows import ascii_lower, named, written
 from brewledger.plans.workspace import new_run_folder
 
-_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_DISK_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Keep state on disk, and reserve no disk space ahead: that would cost megabytes for each small partition.
+_STORE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -43,8 +46,9 @@ class TextRegistry:
         def save(changed: DataFrame, batch_id: int) -> None:
             changed.write.mode("overwrite").parquet(f"{self.folder}/groups/batch={batch_id}")
 
-        before = self.spark.conf.get(_STORE_SETTING)
-        self.spark.conf.set(_STORE_SETTING, _DISK_STORE)
+        before = {name: self.spark.conf.get(name, None) for name in _STORE_SETTINGS}
+        for name, value in _STORE_SETTINGS.items():
+            self.spark.conf.set(name, value)
         try:
             query = (
                 groups.writeStream.outputMode("update")
@@ -55,7 +59,8 @@ class TextRegistry:
             )
             query.awaitTermination()
         finally:
-            self.spark.conf.set(_STORE_SETTING, before)
+            for name, value in before.items():
+                self.spark.conf.unset(name) if value is None else self.spark.conf.set(name, value)
 
     def groups(self) -> DataFrame:
         """The current (digest, keep_id, keep_file, group_size) of every digest."""
