@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,19 +53,22 @@ def cut_documents(
     text_column: str = "text",
     capacity: int = 2048,
     end_id: int = 1,
+    id_type: str = "<u4",
 ) -> DataFrame:
     """Tokenise whole texts, add `end_id` to each and cut them into pieces for fill_sequences.
 
-    Returns doc_id, start (tokens of the document before the piece), length,
-    doc_tokens, per_sequence (the piece's class) and ids (packed unsigned
-    32-bit little-endian; numpy.frombuffer(ids, "<u4") reads them).  Null and empty texts are just the end id.
+    Returns piece (a number of its own), doc_id, start (tokens of the document before the
+    piece), length, doc_tokens, per_sequence (the piece's class) and ids, which
+    numpy.frombuffer(ids, id_type) reads; "<u2" halves them where the vocabulary has at most 65,536 tokens.
+    Null and empty texts are just the end id.
     """
     rows = docs.select(named(id_column).alias("doc_id"), named(text_column).cast("string").alias("text"))
     end = np.asarray([end_id], "<u4").tobytes()
-    id_type = rows.schema["doc_id"].dataType.simpleString()
+    doc_id_type = rows.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, cuts = WordwiseTokenizer(tokenizer_file), {}
+        piece = TaskContext.get().partitionId() << 40
         for whole in batches:
             for first in range(0, whole.num_rows, 1000):
                 batch = whole.slice(first, 1000)
@@ -80,10 +84,13 @@ def cut_documents(
                         lengths.append(length)
                         totals.append(tokens)
                         kinds.append(kind)
-                        ids.append(packed[4 * start : 4 * (start + length)])
+                        ids.append(_narrowed(packed[4 * start : 4 * (start + length)], id_type))
                         start += length
+                numbers = np.arange(piece, piece + len(of))
+                piece += len(of)
                 yield pa.RecordBatch.from_arrays(
                     [
+                        pa.array(numbers, pa.int64()),
                         batch["doc_id"].take(pa.array(of, pa.int64())),
                         pa.array(starts, pa.int64()),
                         pa.array(lengths, pa.int64()),
@@ -91,14 +98,24 @@ def cut_documents(
                         pa.array(kinds, pa.int32()),
                         pa.array(ids, pa.binary()),
                     ],
-                    names=["doc_id", "start", "length", "doc_tokens", "per_sequence", "ids"],
+                    names=["piece", "doc_id", "start", "length", "doc_tokens", "per_sequence", "ids"],
                 )
 
     return rows.mapInArrow(
-        cut, f"doc_id {id_type}, start long, length long, doc_tokens long, per_sequence int, ids binary"
+        cut,
+        f"piece long, doc_id {doc_id_type}, start long, length long, doc_tokens long, per_sequence int, ids binary",
     )
 
 
+def _narrowed(packed: bytes, id_type: str) -> bytes:
+    if id_type == "<u4":
+        return packed
+    ids = np.frombuffer(packed, "<u4")
+    if ids.max() > np.iinfo(id_type).max:
+        raise ValueError(f"token id {ids.max()} does not fit {id_type}")
+    return ids.astype(id_type).tobytes()
+
+
 def fill_sequences(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Add sequence_id and offset to the pieces of cut_documents; other columns pass through.
 
@@ -109,7 +126,8 @@ def fill_sequences(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     Only the last of those sequences can be far from full.
     """
     pieces = written(pieces, "packing-pieces")
-    counts = pieces.groupBy("per_sequence").agg(F.count(F.lit(1)).alias("n")).collect()  # one row per class
+    lengths = pieces.select("piece", "per_sequence", "length")
+    counts = lengths.groupBy("per_sequence").agg(F.count(F.lit(1)).alias("n")).collect()  # one row per class
     counts = sorted((r.per_sequence, r.n) for r in counts)
     spark, firsts, full = pieces.sparkSession, [], 0
     for k, n in counts:
@@ -117,35 +135,34 @@ def fill_sequences(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         full += n // k
     by_class = F.broadcast(spark.createDataFrame(firsts, "per_sequence int, first long, placed long"))
 
-    cells = cells_for(max((n for _, n in counts), default=0))
-    dealt = pieces.withColumn("cell", F.pmod(F.xxhash64("doc_id", "start"), F.lit(cells)))
+    dealt = lengths.withColumn("cell", F.pmod(F.xxhash64("piece"), F.lit(cells_for(max((n for _, n in counts), default=0)))))
     offsets = cell_offsets(dealt, ["per_sequence"], F.lit(1))
-    order = [F.col("doc_id"), F.col("start"), F.col("doc_tokens"), F.col("length")]
-    numbered = running_start(dealt, offsets, ["per_sequence"], order, F.lit(1), "number").join(by_class, "per_sequence")
-    numbered = numbered.withColumns(
-        {
-            "sequence_id": F.when(
-                F.col("number") < F.col("placed"), F.col("first") + F.floor(F.col("number") / F.col("per_sequence"))
-            ),
-            "place": F.pmod("number", "per_sequence"),
-        }
+    numbered = running_start(dealt, offsets, ["per_sequence"], ["piece"], F.lit(1), "number").join(by_class, "per_sequence")
+    in_full = F.col("number") < F.col("placed")
+    numbered = numbered.select(
+        "piece",
+        "per_sequence",
+        "length",
+        F.when(in_full, F.col("first") + F.floor(F.col("number") / F.col("per_sequence"))).alias("sequence_id"),
+        F.pmod("number", "per_sequence").alias("place"),
     )
-    rest = numbered.where(F.col("sequence_id").isNull()).select("per_sequence", "number", "length")
-    rest = rest.groupBy(F.lit(0).alias("all")).applyInPandas(
-        lambda left: _best_fit(left, capacity, full), "per_sequence int, number long, rest_id long, rest_place long"
+    rest = (
+        numbered.where(F.col("sequence_id").isNull())
+        .groupBy(F.lit(0).alias("all"))
+        .applyInPandas(lambda left: _best_fit(left, capacity, full), numbered.schema)
     )
     in_order = Window.partitionBy("sequence_id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        numbered.join(F.broadcast(rest), ["per_sequence", "number"], "left")
-        .withColumns({"sequence_id": F.coalesce("sequence_id", "rest_id"), "place": F.coalesce("rest_place", "place")})
-        .withColumn("offset", F.coalesce(F.sum("length").over(in_order), F.lit(0)))
-        .drop("number", "first", "placed", "place", "rest_id", "rest_place")
+    places = (
+        numbered.where(F.col("sequence_id").isNotNull())
+        .union(rest)
+        .select("piece", "sequence_id", F.coalesce(F.sum("length").over(in_order), F.lit(0)).alias("offset"))
     )
+    return pieces.join(places, "piece").drop("piece")
 
 
 def _best_fit(left: pd.DataFrame, capacity: int, first_id: int) -> pd.DataFrame:
     """Place each piece, longest first, in the open sequence with the least room that still takes it."""
-    left = left.sort_values(["length", "per_sequence", "number"], ascending=[False, True, True])
+    left = left.sort_values(["length", "piece"], ascending=[False, True])
     rooms: list[int] = []
     held: list[int] = []
     ids, places = [], []
@@ -159,16 +176,14 @@ def _best_fit(left: pd.DataFrame, capacity: int, first_id: int) -> pd.DataFrame:
         ids.append(first_id + at)
         places.append(held[at])
         held[at] += 1
-    return pd.DataFrame(
-        {"per_sequence": left["per_sequence"], "number": left["number"], "rest_id": ids, "rest_place": places}
-    )
+    return left.assign(sequence_id=ids, place=places)
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, **columns) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, **options) -> DataFrame:
     """Pack whole documents into sequences of at most `capacity` tokens.
 
     One row per piece: doc_id, start, length, doc_tokens, per_sequence, ids, sequence_id
     and offset.  Every token lies in exactly one piece.  Rows with a repeated
     or null id are packed like any other; an empty table gives no sequences.
     """
-    return fill_sequences(cut_documents(docs, tokenizer_file, capacity=capacity, **columns), capacity)
+    return fill_sequences(cut_documents(docs, tokenizer_file, capacity=capacity, **options), capacity)

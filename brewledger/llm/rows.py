@@ -47,7 +47,7 @@ def written(df: DataFrame, job: str) -> DataFrame:
     them, also after an executor is lost.
     """
     folder = new_run_folder(df.sparkSession, job)
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
