@@ -32,8 +32,8 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Token ids of the training sequences, piece by piece."""
-    return packing.pack_documents(docs, default_tokenizer())
+    """Token ids of the training sequences, piece by piece, as unsigned 16-bit numbers."""
+    return packing.pack_documents(docs, default_tokenizer(), id_type="<u2")
 
 
 STAGES = [
