@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewledger.llm.rows import named, written
-from brewledger.llm.tokens import WordwiseTokenizer
+from brewledger.llm.tokens import worker_tokenizer
 from brewledger.llm.totals import cell_offsets, cells_for, running_start
 
 
@@ -67,7 +67,7 @@ def cut_documents(
     doc_id_type = rows.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, cuts = WordwiseTokenizer(tokenizer_file), {}
+        tokenizer, cuts = worker_tokenizer(tokenizer_file), {}
         piece = TaskContext.get().partitionId() << 40
         for whole in batches:
             for first in range(0, whole.num_rows, 1000):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 from tokenizers import Tokenizer
 
@@ -13,13 +15,17 @@ class WordwiseTokenizer:
     the constructor checks on a sample.  Ids come as packed unsigned 32-bit little-endian bytes.
     """
 
-    def __init__(self, tokenizer_file: str, most_remembered: int = 600_000, longest_remembered: int = 48):
+    def __init__(self, tokenizer_file: str, most_remembered: int = 1_000_000, longest_remembered: int = 48):
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._known: dict[bytes, bytes] = {}
         self._most, self._longest = most_remembered, longest_remembered
         probe = "Ab cd,\nef  12 g's"
         if b"".join(self._encode_words(probe.split())) != self._packed(self._encode(probe).ids):
             raise ValueError(f"{tokenizer_file} joins words across white space")
+        # Where letters and punctuation are never joined, "word," is encoded as "word" and ",".
+        splitter = self._tokenizer.pre_tokenizer
+        parts = [part for part, _ in splitter.pre_tokenize_str("ab,cd.")] if splitter else []
+        self._ends = {m: self._packed(self._encode(m.decode()).ids) for m in (b",", b".")} if parts == ["ab", ",", "cd", "."] else {}
 
     def _encode(self, text: str):
         return self._tokenizer.encode(text, add_special_tokens=False)
@@ -45,13 +51,23 @@ class WordwiseTokenizer:
         """Packed ids of each text; a null text has none."""
         split = [(t or "").encode("utf-8").split() for t in texts]
         words = set().union(*split)
-        new = list(words.difference(self._known))
+        new = words.difference(self._known)
         if len(self._known) + len(new) > self._most:
-            self._known, new = {}, list(words)
-        fresh = self._encode_words(b" ".join(new).decode("utf-8").split(" ") if new else [])
-        self._known.update(zip(new, fresh))
+            self._known, new = {}, words
+        marked = [w for w in new if w[-1:] in self._ends and w[-2:-1].isalpha()]
+        stems = {w[:-1] for w in marked}
+        whole = list(new.difference(marked).union(stems.difference(self._known)))
+        fresh = self._encode_words(b" ".join(whole).decode("utf-8").split(" ") if whole else [])
+        self._known.update(zip(whole, fresh))
+        self._known.update([(w, self._known[w[:-1]] + self._ends[w[-1:]]) for w in marked])
         packed = [b"".join(map(self._known.__getitem__, words)) for words in split]
-        for word in new:
+        for word in [*whole, *marked]:
             if len(word) > self._longest:
                 del self._known[word]
         return packed
+
+
+@functools.cache
+def worker_tokenizer(tokenizer_file: str) -> WordwiseTokenizer:
+    """One tokenizer for all tasks of a Python worker, so that later tasks find known words."""
+    return WordwiseTokenizer(tokenizer_file)
