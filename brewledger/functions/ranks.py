@@ -27,12 +27,22 @@ def rank_distinct(
     the row count `rows` when they already know it.
     """
     if rows is None:
-        rows = df.limit(single_task_rows + 1).count()
+        rows = df.count()
     if rows <= single_task_rows:
         return df.withColumn(out_column, F.row_number().over(Window.orderBy(order_column)).cast(T.LongType()))
     return number_in_order(df, order_column, out_column)
 
 
+def _ranged(df: DataFrame, order_column: str) -> DataFrame:
+    """`df` range-partitioned on `order_column`, with each row's partition number stored as `_part`.
+
+    The rows are written once with their number.  Asking for the number again in
+    another branch of a plan could give other numbers, as adaptive execution
+    merges partitions differently for different columns.
+    """
+    return df.repartitionByRange(order_column).withColumn("_part", F.spark_partition_id()).checkpoint()
+
+
 def number_in_order(df: DataFrame, order_column: str, out_column: str) -> DataFrame:
     """Add `out_column`: the 1-based position of each row in ascending `order_column` order.
 
@@ -42,14 +52,11 @@ def number_in_order(df: DataFrame, order_column: str, out_column: str) -> DataFr
     the local numbers into global ones.  Unlike an unpartitioned window, no
     single task has to hold every row.
     """
-    ranged = (
-        df.repartitionByRange(order_column)
-        .withColumn("_part", F.spark_partition_id())
-    )
+    ranged = _ranged(df, order_column)
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(order_column))
     )
-    counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
         (
@@ -69,21 +76,19 @@ def min_of_later(df: DataFrame, order_column: str, value_column: str, out_column
 
     Values of `order_column` must be distinct.  Rows are range-partitioned on
     the order column; each partition's minimum (one row per partition) gives
-    the minimum over all later partitions, and a window inside each partition
-    gives the minimum over its own later rows.  NULL when no row is later.
+    the minimum over all later partitions, and a running minimum from the
+    partition's end gives that over its own later rows.  NULL when no row is later.
     """
-    ranged = df.repartitionByRange(order_column).withColumn("_part", F.spark_partition_id())
+    ranged = _ranged(df, order_column)
+    from_end = Window.partitionBy("_part").orderBy(F.col(order_column).desc())
     inside = ranged.withColumn(
-        "_inside",
-        F.min(value_column).over(
-            Window.partitionBy("_part").orderBy(order_column).rowsBetween(1, Window.unboundedFollowing)
-        ),
+        "_inside", F.min(value_column).over(from_end.rowsBetween(Window.unboundedPreceding, -1))
     )
-    per_part = inside.groupBy("_part").agg(F.min(value_column).alias("_part_min"))
+    per_part = ranged.groupBy("_part").agg(F.min(value_column).alias("_part_min"))
     later_parts = per_part.select(
         "_part",
         F.min("_part_min")
-        .over(Window.orderBy("_part").rowsBetween(1, Window.unboundedFollowing))
+        .over(Window.orderBy(F.col("_part").desc()).rowsBetween(Window.unboundedPreceding, -1))
         .alias("_after"),
     )
     # One row per partition.

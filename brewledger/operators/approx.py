@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,10 +62,9 @@ def heavy_items(
     """
     per_item = fact.groupBy("item_key").agg(F.count(F.lit(1)).alias("_rows"))
     items = dim_item.select("item_key", "item_name")
-    # One row per member reaches this window, so summing over all of them is cheap.
+    total = per_item.agg(F.sum("_rows").alias("_n"))  # one row
     return (
-        per_item.withColumn("_n", F.sum("_rows").over(Window.partitionBy()))
-        .filter(F.col("_rows") >= F.lit(min_share) * F.col("_n"))
+        per_item.join(F.broadcast(total), F.col("_rows") >= F.lit(min_share) * F.col("_n"))
         .join(lookup_side(items, proven_small), "item_key")
         .select("item_key", "item_name", F.col("_rows").cast(T.LongType()).alias("est_rows"))
     )

@@ -13,12 +13,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brewledger.functions.headers import missing_columns, normalized_titles
-from brewledger.functions.joins import DEFAULT_BROADCAST_ROWS, small_side
+from brewledger.functions.joins import small_side
 from brewledger.functions.tokens import is_invalid_key, null_tokens
 from brewledger.schema import KEY, MISSING_TOKENS, SALES_COLUMNS, VALUE_COLUMNS
 
@@ -95,14 +95,9 @@ def file_status(
 
 
 def loaded_lines(lines: DataFrame, status: DataFrame) -> DataFrame:
-    """Lines of files whose status is 'loaded'.
-
-    Rejected files are few, so the rejected batch ids are what the lines are
-    joined against: a broadcast anti-join when their count is proven small,
-    else a shuffle join.
-    """
-    rejected = status.filter(F.col("status") != LOADED).select("batch_id").checkpoint()
-    return lines.join(small_side(rejected), "batch_id", "left_anti")
+    """Lines of files whose status is 'loaded'; lines of files without a status are left out."""
+    loaded = status.filter(F.col("status") == LOADED).select("batch_id").checkpoint()
+    return lines.join(small_side(loaded), "batch_id", "left_semi")
 
 
 def prepare_lines(lines: DataFrame, tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
@@ -110,56 +105,15 @@ def prepare_lines(lines: DataFrame, tokens: Sequence[str] = MISSING_TOKENS) -> D
     return null_tokens(lines, tokens, VALUE_COLUMNS)
 
 
-def _priority(source: int, batch: Column, line: Column) -> Column:
-    """Ordering of competing rows for a key: any feed line beats the stored row,
-    and among lines the greatest (batch_id, line_no) wins."""
-    return F.struct(F.lit(source).alias("src"), batch.alias("batch_id"), line.alias("line_no"))
-
-
-# The broadcast upsert plan is chosen only when the incoming lines are at most
-# this fraction of the target; closer in size, one shared shuffle is cheaper.
-SMALL_FEED_FRACTION = 1 / 8
-
-
 def merge_upserts(
-    target: DataFrame,
-    lines: DataFrame,
-    key: str = KEY,
-    values: Sequence[str] = VALUE_COLUMNS,
-    max_broadcast_lines: int = DEFAULT_BROADCAST_ROWS,
+    target: DataFrame, lines: DataFrame, key: str = KEY, values: Sequence[str] = VALUE_COLUMNS
 ) -> DataFrame:
     """Upsert validated `lines` onto the keyed `target`: the latest line of a key wins.
 
-    "Latest" is the greatest (batch_id, line_no).  An applied key takes all of
-    its line's values, NULLs included; keys absent from `lines` keep their row;
-    nothing is deleted.
-
-    The plan follows the proven size of the incoming lines.  When they are at
-    most `max_broadcast_lines` and a small fraction of the target, as when a
-    day's files meet a long history, each key's winning line is resolved over
-    the lines alone and the target loses the applied keys through a broadcast
-    anti-join, so the target is scanned but never shuffled.  Otherwise target
-    rows and lines meet in one aggregation by key, a single shuffle with a
-    partial aggregation before it.
+    "Latest" is the greatest (batch_id, line_no).  See upsert_by_key for what
+    happens to stored rows.
     """
-    n_lines = lines.select(key).limit(max_broadcast_lines + 1).count()
-    if n_lines <= max_broadcast_lines and n_lines <= SMALL_FEED_FRACTION * target.count():
-        winners = winning_lines(lines, key, values).select(key, *values)
-        # At most n_lines keys, already counted against the bound.
-        kept = target.select(key, *values).join(F.broadcast(winners.select(key)), key, "left_anti")
-        return kept.unionByName(winners)
-    base = target.select(
-        key,
-        _priority(0, F.lit(0).cast(T.LongType()), F.lit(0).cast(T.LongType())).alias("_p"),
-        F.struct(*values).alias("_v"),
-    )
-    incoming = lines.select(
-        key,
-        _priority(1, F.col("batch_id"), F.col("line_no")).alias("_p"),
-        F.struct(*values).alias("_v"),
-    )
-    merged = base.unionByName(incoming).groupBy(key).agg(F.max_by("_v", "_p").alias("_v"))
-    return merged.select(key, *[F.col(f"_v.{c}").alias(c) for c in values])
+    return upsert_by_key(target, winning_lines(lines, key, values), key, values)
 
 
 def upsert_by_key(
@@ -170,8 +124,9 @@ def upsert_by_key(
 ) -> DataFrame:
     """Replace or add the rows of `winners` (one row per key) in `target`, as a full outer join.
 
-    A key present in `winners` takes all of its values, NULLs included; other
-    target rows are kept.  When `target` is stored bucketed by `key` and the
+    A stored row whose key is in `winners` takes all of its values, NULLs
+    included; other stored rows are kept, and nothing is deleted.  A key stored
+    twice stays stored twice, so the unique test still finds it.  When `target` is stored bucketed by `key` and the
     winners are partitioned into as many partitions, the join reads the target
     bucket by bucket and only the winners are shuffled.
     """
@@ -184,17 +139,7 @@ def upsert_by_key(
 def winning_lines(lines: DataFrame, key: str = KEY, values: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
     """For each key of `lines`, its latest line: key, batch_id, line_no and the values."""
     w = lines.groupBy(key).agg(
-        F.max_by(F.struct("batch_id", "line_no", *values), _priority(1, F.col("batch_id"), F.col("line_no"))).alias("_w")
+        F.max_by(F.struct("batch_id", "line_no", *values), F.struct("batch_id", "line_no")).alias("_w")
     )
     return w.select(key, *[F.col(f"_w.{c}").alias(c) for c in ("batch_id", "line_no", *values)])
 
-
-def apply_feed(
-    landed: DataFrame,
-    feed_files: DataFrame,
-    lines: DataFrame,
-    key: str = KEY,
-) -> DataFrame:
-    """The landing table after applying every valid feed file in batch order."""
-    status = file_status(feed_files, lines, key)
-    return merge_upserts(landed, prepare_lines(loaded_lines(lines, status)), key)

@@ -29,11 +29,17 @@ def unique(df: DataFrame, column: str) -> DataFrame:
     )
 
 
-def relationships(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
-    """Child rows whose non-NULL `column` has no `field` in `parent`."""
+def relationships(
+    child: DataFrame, column: str, parent: DataFrame, field: str, proven_small: bool = False
+) -> DataFrame:
+    """Child rows whose non-NULL `column` has no `field` in `parent`.
+
+    A parent whose size is small, proven by the caller or here, is broadcast, so that child rows with a
+    common key never meet in one task.
+    """
     keys = parent.select(F.col(field).alias("_parent_key")).filter(F.col("_parent_key").isNotNull())
     return child.filter(F.col(column).isNotNull()).join(
-        keys, F.col(column) == F.col("_parent_key"), "left_anti"
+        lookup_side(keys, proven_small), F.col(column) == F.col("_parent_key"), "left_anti"
     )
 
 
@@ -153,10 +159,12 @@ def repeated_values(relations: Mapping[str, DataFrame], tests: Sequence[DataTest
     return _union_all(frames)
 
 
-def orphan_keys(relations: Mapping[str, DataFrame], tests: Sequence[DataTest], key: str = KEY) -> DataFrame:
+def orphan_keys(
+    relations: Mapping[str, DataFrame], tests: Sequence[DataTest], key: str = KEY, parents_small: bool = False
+) -> DataFrame:
     """transaction_id, column_name, key_value for relationship tests; repeated rows repeat."""
     frames = [
-        relationships(relations[t.relation], t.column, relations[t.parent], t.field).select(
+        relationships(relations[t.relation], t.column, relations[t.parent], t.field, parents_small).select(
             F.col(key).alias("transaction_id"),
             F.lit(t.column).alias("column_name"),
             F.col(t.column).cast(T.LongType()).alias("key_value"),

@@ -213,32 +213,34 @@ def duplicate_fact_rows(fact: DataFrame) -> DataFrame:
     )
 
 
-def untrimmed_key_misses(
-    curated: DataFrame, fact: DataFrame, dims: dict[str, DataFrame], proven_small: bool = False
-) -> DataFrame:
-    """Curated values given -1 although their space-trimmed form is a real member.
+def untrimmed_key_misses(curated: DataFrame, dims: dict[str, DataFrame], proven_small: bool = False) -> DataFrame:
+    """Curated values given -1 in the fact although their space-trimmed form is a real member.
 
-    The fact's keys are brought back to curated rows per attribute; a sale
-    duplicated in the fact by another attribute still yields one row here.
+    The fact looks names up as stored, so these are the padded names, and those
+    that equal the unknown member's own name.  One pass over the curated rows
+    finds them, and one lookup resolves all attributes.
     """
-    frames = []
+    members = None
     for column, dim in dims.items():
         key, name, _ = LABEL_DIMENSIONS[column]
-        misses = fact.filter(F.col(key) == UNKNOWN_KEY).select(KEY).distinct()
-        members = dim.filter(F.col("is_unknown") == "No").select(
-            F.col(name).alias("_member"), F.col(key).alias("member_key")
-        )
-        rows = (
-            curated.filter(F.col(column).isNotNull())
-            .join(misses, KEY, "left_semi")
-            .join(lookup_side(members, proven_small), trim_blanks(F.col(column)) == F.col("_member"))
-            .select(KEY, F.lit(column).alias("attribute"), F.col(column).alias("raw_value"), "member_key")
+        some = dim.filter(F.col("is_unknown") == "No").select(
+            F.lit(column).alias("attribute"), F.col(name).alias("_member"), F.col(key).alias("member_key")
         )
-        frames.append(rows)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+        members = some if members is None else members.unionByName(some)
+
+    def missed(column: str):
+        value = F.col(column)
+        return (value != trim_blanks(value)) | (value == LABEL_DIMENSIONS[column][2])
+
+    cells = [
+        F.when(missed(c), F.struct(F.lit(c).alias("attribute"), F.col(c).alias("raw_value"))) for c in dims
+    ]
+    rows = curated.select(KEY, F.explode(F.filter(F.array(*cells), lambda c: c.isNotNull())).alias("_c")).select(
+        KEY, "_c.*", trim_blanks(F.col("_c.raw_value")).alias("_member")
+    )
+    return rows.join(lookup_side(members, proven_small), ["attribute", "_member"]).select(
+        KEY, "attribute", "raw_value", "member_key"
+    )
 
 
 def unknown_member_revenue(fact: DataFrame) -> DataFrame:

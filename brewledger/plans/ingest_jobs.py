@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,7 +23,7 @@ from brewledger.operators.ingest import (
 )
 from brewledger.plans.landing import LandingStore
 from brewledger.plans.publish import Publisher
-from brewledger.schema import KEY, LANDED_SCHEMA, SALES_COLUMNS, VALUE_COLUMNS
+from brewledger.schema import FEED_LINES_SCHEMA, KEY, LANDED_SCHEMA, SALES_COLUMNS, VALUE_COLUMNS
 from brewledger.sources.feed_csv import read_feed_csv, read_headers
 
 
@@ -60,8 +61,8 @@ def ingest_into_table(
 ) -> tuple[DataFrame, int]:
     """Apply every valid feed file to the landing table `layer.name`, kept bucketed by key.
 
-    The table starts from `seed` when it does not exist yet, or always with
-    `fresh`.  Each key's winning line is resolved over the feed alone, then
+    When the table does not exist yet, or always with `fresh`, it is created from `seed`,
+    or from the feed alone without one.  An existing table keeps its number of buckets.  Each key's winning line is resolved over the feed alone, then
     joined with the stored table: once the table is bucketed, the join reads
     it bucket by bucket, so only feed lines are shuffled and the stored rows
     are written back in place of the old version without a shuffle.  The
@@ -72,10 +73,11 @@ def ingest_into_table(
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     if spark.catalog.tableExists(f"{layer}.{name}") and not fresh:
         target = spark.table(publisher.qualified(layer, name))
+        n = publisher.bucket_count(layer, name) or n
     elif seed is not None:
         target = seed.select(*SALES_COLUMNS)
     else:
-        raise ValueError(f"no table {layer}.{name} and no rows to create it from")
+        target = spark.createDataFrame([], LANDED_SCHEMA)
     lines = prepare_lines(loaded_lines(feed.lines, feed.status()))
     winners = winning_lines(lines.repartition(n, KEY)).select(KEY, *VALUE_COLUMNS)
     merged = upsert_by_key(target, winners)
@@ -116,12 +118,12 @@ def ingest_csv(spark: SparkSession, csv_path: str, current: DataFrame | None, ou
 
 
 def ingest_one_file(
-    spark: SparkSession, landed: DataFrame, feed: Feed, batch_id: int, out_path: str
+    publisher: Publisher, feed: Feed, batch_id: int, layer: str, name: str, seed: DataFrame | None = None
 ) -> DataFrame:
-    """Ingest the file `batch_id`: report batch_id, input_rows and status.
+    """Ingest the file `batch_id` into the landing table `layer.name`: report batch_id, input_rows and status.
 
-    Only a loaded file writes the upserted landing table, to `out_path`; a
-    rejected or empty file writes nothing.
+    The first loaded file creates the table, from `seed` if given; later runs
+    upsert into it.  A rejected or empty file changes and creates nothing.
     """
     one = Feed(
         feed.feed_files.filter(F.col("batch_id") == batch_id),
@@ -132,8 +134,8 @@ def ingest_one_file(
         raise ValueError(f"no feed file with batch_id {batch_id}")
     row = report[0]
     if row.status == LOADED:
-        merge_upserts(landed, prepare_lines(one.lines)).write.parquet(out_path)
-    return spark.createDataFrame(
+        ingest_into_table(publisher, one, layer, name, seed)
+    return publisher.spark.createDataFrame(
         [(int(row.batch_id), int(row.input_rows), row.status)],
         "batch_id bigint, input_rows bigint, status string",
     )
@@ -188,16 +190,19 @@ def resumable_ingest(
     """
     status = feed.status().checkpoint()
     loaded = status.filter(F.col("status") == LOADED).select("batch_id")
+    # Validated lines are written once, a folder per file, so each commit reads its own files only.
+    prepared = f"{store.root}/prepared/{uuid.uuid4().hex}"
+    valid = prepare_lines(feed.lines.join(small_side(loaded), "batch_id", "left_semi"))
+    valid.repartition("batch_id").write.partitionBy("batch_id").parquet(prepared)
+    lines = store.spark.read.schema(FEED_LINES_SCHEMA).parquet(prepared)
     for lo, hi in commit_groups(status, store.log(), files_per_commit):
         if stop_after_batch is not None and lo > stop_after_batch:
             return False
-        in_range = feed.lines.filter(F.col("batch_id").between(lo, hi))
-        group = in_range.join(small_side(loaded), "batch_id", "left_semi")
         batch_ids = [
             int(r.batch_id)
             for r in loaded.filter(F.col("batch_id").between(lo, hi)).collect()
         ]
-        store.commit(prepare_lines(group), batch_ids)
+        store.commit(lines.filter(F.col("batch_id").between(lo, hi)), batch_ids)
         if stop_after_batch is not None and hi >= stop_after_batch:
             return False
     return True

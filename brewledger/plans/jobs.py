@@ -7,6 +7,8 @@ results) write into a new run folder under the session's spark.checkpoint.dir.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,7 +30,7 @@ from brewledger.plans.ingest_jobs import Feed
 from brewledger.plans.landing import LandingStore
 from brewledger.plans.publish import Publisher
 from brewledger.plans.warehouse import PublishedWarehouse, Warehouse, checked_refresh as refresh, row_count_frame
-from brewledger.plans.workspace import new_run_folder
+from brewledger.plans.workspace import new_run_folder, shared_root
 from brewledger.schema import KEY, MISSING_TOKENS, SALES_COLUMNS, TEXT_VALUE_COLUMNS
 from brewledger.sources.tables import SalesSources
 
@@ -100,13 +102,29 @@ def ingest_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     return table
 
 
-def ingest_one_file(spark: SparkSession, source_dir: str, batch_id: int | None = None) -> DataFrame:
-    """Ingest one feed file (by default the first) and report its outcome."""
+def ingest_one_file(
+    spark: SparkSession, source_dir: str, batch_id: int | None = None, table: str | None = None
+) -> DataFrame:
+    """Ingest one feed file (by default the first) and report its outcome.
+
+    `table` names the landing table in the `landing` database that successive
+    runs share.  The first run creates it from landed_sales.  Without a name the run gets a table of its own.
+    """
     src = _sources(spark, source_dir)
     if batch_id is None:
         batch_id = ingest_jobs.first_batch_id(src.feed_files)
-    out = new_run_folder(spark, "ingest_one_file") + "/landed_sales"
-    return ingest_jobs.ingest_one_file(spark, src.landed_sales, _feed(src), batch_id, out)
+    publisher = Publisher(spark, f"{shared_root(spark)}/brewledger/landing")
+    name = table or f"one_file_{uuid.uuid4().hex}"
+    return ingest_jobs.ingest_one_file(publisher, _feed(src), batch_id, "landing", name, seed=src.landed_sales)
+
+
+def bucket_upsert_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The bucketed landing table after the whole feed was ingested into it twice; the replay changes nothing."""
+    src = _sources(spark, source_dir)
+    publisher = Publisher(spark, new_run_folder(spark, "bucket_upsert_replay"))
+    target = ("landing", f"replayed_{uuid.uuid4().hex}")
+    ingest_jobs.ingest_into_table(publisher, _feed(src), *target, seed=src.landed_sales)
+    return ingest_jobs.ingest_into_table(publisher, _feed(src), *target)[0]
 
 
 def resume_ingest_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -383,7 +401,7 @@ def fact_duplicate_transactions(spark: SparkSession, source_dir: str) -> DataFra
 def untrimmed_key_misses(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _warehouse(spark, source_dir)
     dims = {"item": wh.dim_item, "payment_method": wh.dim_payment_method, "location": wh.dim_location}
-    return reports.untrimmed_key_misses(wh.curated_sales, wh.fact_sales, dims, proven_small=wh.dims_small)
+    return reports.untrimmed_key_misses(wh.curated_sales, dims, proven_small=wh.dims_small)
 
 
 def unknown_member_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -392,6 +410,7 @@ def unknown_member_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def mart_revenue_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _warehouse(spark, source_dir)
+    wh.fact_sales = wh.fact_sales.checkpoint()  # all four marts read the fact
     return reports.mart_consistency(
         wh.daily_sales, wh.daily_sales_by_item, wh.daily_sales_by_location, wh.daily_sales_by_payment
     )
@@ -446,7 +465,7 @@ def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _warehouse(spark, source_dir)
-    return quality.orphan_keys(wh.relations(), quality.DECLARED_TESTS)
+    return quality.orphan_keys(wh.relations(), quality.DECLARED_TESTS, parents_small=wh.dims_small)
 
 
 def check_corrections(spark: SparkSession, source_dir: str) -> DataFrame:

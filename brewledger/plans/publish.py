@@ -52,6 +52,12 @@ class Publisher:
         else:
             self.spark.sql(f"DROP TABLE IF EXISTS {q}")
 
+    def bucket_count(self, layer: str, name: str) -> int | None:
+        """Into how many buckets the stored table is split, as the catalog has it."""
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(layer, name)}")
+        found = details.filter(F.col("col_name") == "Num Buckets").select("data_type").first()
+        return int(found.data_type) if found else None
+
     def _is_view(self, layer: str, name: str) -> bool:
         if not self.spark.catalog.tableExists(f"{layer}.{name}"):
             return False
@@ -84,14 +90,17 @@ class Publisher:
         else:
             n = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             self._ensure_layer(layer)
-            self._drop(layer, name)
+            # Registered under a name of its own until it is complete: a failed write leaves the old version in place.
+            staged = f"{name}__{uuid.uuid4().hex[:12]}"
             (
                 (observed if partitioned else observed.repartition(n, bucket_by))
                 .write.bucketBy(n, bucket_by)
                 .option("path", path)
                 .format("parquet")
-                .saveAsTable(f"{layer}.{name}")
+                .saveAsTable(f"{layer}.{staged}")
             )
+            self._drop(layer, name)
+            self.spark.sql(f"ALTER TABLE {self.qualified(layer, staged)} RENAME TO {self.qualified(layer, name)}")
             table = self.spark.table(self.qualified(layer, name))
         return table, int(obs.get["rows"])
 

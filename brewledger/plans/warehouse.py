@@ -8,10 +8,12 @@ layer, which cuts lineage at every layer and lets later layers be rerun alone.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brewledger.operators.clean import clean_sales, clean_view_sql
 from brewledger.operators.curate import curate
@@ -230,7 +232,11 @@ class PublishedWarehouse:
                 clean_view_sql(p.qualified("bronze", "bronze_sales")), "silver", "clean_sales"
             )
         elif layer == "curated":
-            self._write("curated_sales", curate(t("clean_sales"), t("sales_corrections")))
+            # Counting each clean column during the write casts every value, also those that a correction
+            # replaces, so a value that does not parse always fails the build.
+            clean = t("clean_sales")
+            clean = clean.observe(f"clean_casts_{uuid.uuid4().hex}", *[F.count(c).alias(c) for c in clean.columns])
+            self._write("curated_sales", curate(clean, t("sales_corrections")))
         elif layer == "dimensions":
             members = dimension_members(t("curated_sales")).checkpoint()
             counts = member_counts(members)

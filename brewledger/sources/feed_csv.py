@@ -8,8 +8,8 @@ of a split are counted (one small row per split), counts are summed over the
 earlier splits of the same file, and a line's place inside its split comes from
 `monotonically_increasing_id`, which increases by one per row within a task.
 Every data line is then parsed with Spark's CSV parser against the width of its
-own file's header, and values are picked by normalised header name.  Quoted
-fields must not contain line breaks.
+own file's header, and values are picked by normalised header name.  Lines that
+a quoted line break has cut apart are joined again first, in the files that have any.
 """
 
 from __future__ import annotations
@@ -72,6 +72,28 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _whole_records(lines: DataFrame) -> DataFrame:
+    """Join the lines of records that quoted line breaks have cut apart; line_no is the record's first line.
+
+    A record is complete after an even number of quotes.  Only files with a line of
+    odd quotes are put in order; all others keep their splits.
+    """
+    odd = (F.regexp_count("_line", F.lit('"')) % 2).cast("int")
+    torn = small_side(lines.filter(odd == 1).select("file_name").distinct())
+    so_far = Window.partitionBy("file_name").orderBy("line_no")
+    quotes_before = F.coalesce(F.sum("_odd").over(so_far.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    joined = (
+        lines.join(torn, "file_name", "left_semi")
+        .withColumn("_odd", odd)
+        .withColumn("_start", F.when(quotes_before % 2 == 0, F.col("line_no")))
+        .withColumn("_start", F.max("_start").over(so_far.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("file_name", F.col("_start").alias("line_no"))
+        .agg(F.array_sort(F.collect_list(F.struct(F.col("line_no").alias("n"), "_line"))).alias("_lines"))
+        .select("file_name", "line_no", F.array_join(F.transform("_lines", lambda x: x["_line"]), "\n").alias("_line"))
+    )
+    return lines.join(torn, "file_name", "left_anti").unionByName(joined)
+
+
 def _parse_lines(lines: DataFrame, widths: Sequence[int], columns: Sequence[str], tokens: Sequence[str]) -> DataFrame:
     """Pick `columns` from data lines (`_line`) by their file's header (`_header`); tokens to NULL.
 
@@ -126,7 +148,7 @@ def read_feed_csv(
     widths = [
         r.w for r in feed_files.select(F.size(F.split("header_line", ",", -1)).alias("w")).distinct().collect()
     ]
-    numbered = _numbered_lines(spark, path)
+    numbered = _whole_records(_numbered_lines(spark, path))
     headers = numbered.filter(F.col("line_no") == 1).select("file_name", F.col("_line").alias("_header"))
     per_file = small_side(headers.join(listed, "file_name"))
     lines = (
@@ -154,7 +176,7 @@ def read_sales_csv(
     Each file's own first line is its header; the distinct header widths are
     read from those first lines (one small row per width reaches the driver).
     """
-    numbered = _numbered_lines(spark, path)
+    numbered = _whole_records(_numbered_lines(spark, path))
     headers = small_side(
         numbered.filter(F.col("line_no") == 1).select("file_name", F.col("_line").alias("_header"))
     )

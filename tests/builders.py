@@ -41,18 +41,14 @@ def no_corrections(spark):
     return corrections(spark, [])
 
 
-# Ten sales shaped like a café's seed data, with sentinels and blanks.
-SEED_SALES = [
-    ("TXN_SEED_001", "Coffee", "2", "2.0", "4.0", "Credit Card", "Takeaway", "2023-09-08"),
-    ("TXN_SEED_002", "Cake", "4", "3.0", "12.0", "Cash", "In-store", "2023-05-16"),
-    ("TXN_SEED_003", "Cookie", "4", "1.0", "ERROR", "Credit Card", "In-store", "2023-07-19"),
-    ("TXN_SEED_004", "Salad", "2", "5.0", "10.0", "UNKNOWN", "UNKNOWN", "2023-04-27"),
-    ("TXN_SEED_005", "Coffee", "2", "2.0", "4.0", "Digital Wallet", "In-store", "2023-06-11"),
-    ("TXN_SEED_006", "Smoothie", "5", "4.0", "20.0", "Credit Card", "UNKNOWN", "2023-03-31"),
-    ("TXN_SEED_007", "UNKNOWN", "3", "3.0", "9.0", "ERROR", "Takeaway", "2023-10-06"),
-    ("TXN_SEED_008", "Sandwich", "4", "4.0", "16.0", "Cash", None, "2023-10-28"),
-    ("TXN_SEED_009", None, "5", "3.0", "15.0", None, "Takeaway", "2023-07-28"),
-    ("TXN_SEED_010", "Juice", "2", "3.0", "6.0", "Cash", "In-store", "2023-02-24"),
+# Six made-up sales with sentinels and blanks, and a fix for one of them.
+SAMPLE_SALES = [
+    ("S-01", "Chai", "3", "1.50", "4.50", "Cash", "Patio", "2024-03-04"),
+    ("S-02", "Bagel", "1", "2.25", "ERROR", "Voucher", "Counter", "2024-03-05"),
+    ("S-03", "UNKNOWN", "2", "4.00", "8.00", "ERROR", "Patio", "2024-03-06"),
+    ("S-04", None, "4", "1.25", "5.00", None, "Counter", "2024-03-07"),
+    ("S-05", "Ramen", "1", "9.75", "9.75", "Cash", "UNKNOWN", "2024-03-08"),
+    ("S-06", "Chai", "2", "1.50", "3.00", "Voucher", None, "2024-03-09"),
 ]
 
-SEED_CORRECTIONS = [fix("TXN_SEED_009", item="Sandwich", total="15.0", reason="item blank at the till")]
+SAMPLE_CORRECTIONS = [fix("S-04", item="Bagel", total="5.50", reason="rang up without a name")]

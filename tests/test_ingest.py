@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from brewledger.functions.ranks import min_of_later
+from brewledger.functions.ranks import min_of_later, number_in_order
 from brewledger.operators.clean import clean_sales
 from brewledger.operators.ingest import (
     file_status,
@@ -202,18 +202,17 @@ def test_status_counts_every_line(spark):
     assert file_status(f.feed_files, f.lines).first().input_rows == 48
 
 
-def test_both_merge_plans_agree(spark, small_dir):
-    src = SalesSources(spark, small_dir)
-    f = Feed(src.feed_files, src.pos_batches)
-    lines = prepare_lines(loaded_lines(f.lines, f.status()))
-    shuffle_plan = merge_upserts(src.landed_sales, lines)
-    # A single feed file against the whole table takes the broadcast plan.
-    one_file = lines.filter(F.col("batch_id") == lines.agg(F.min("batch_id")).first()[0])
-    broadcast_one = merge_upserts(src.landed_sales, one_file)
-    shuffle_one = merge_upserts(src.landed_sales, one_file, max_broadcast_lines=0)
-    assert sorted(broadcast_one.collect()) == sorted(shuffle_one.collect())
-    assert shuffle_plan.count() == src.landed_sales.count() + lines.select("transaction_id").distinct().join(
-        src.landed_sales, "transaction_id", "left_anti").count()
+def test_upserts_do_not_depend_on_the_join_plan(spark):
+    table = stored(spark).union(stored(spark))  # every key is stored twice
+    lines = prepare_lines(spark.createDataFrame([line(1, 2, "TXN_1", item="New"), line(1, 3, "TXN_9")], FEED_LINES_SCHEMA))
+    found = []
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    for threshold in ("-1", "10485760"):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        found.append(sorted((r.transaction_id, r.item) for r in merge_upserts(table, lines).collect()))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert found[0] == found[1]
+    assert found[0] == [("TXN_1", "New"), ("TXN_1", "New"), ("TXN_2", "Tea"), ("TXN_2", "Tea"), ("TXN_9", "Tea")]
 
 
 def test_resume_stops_after_a_rejected_median_file(spark, scratch):
@@ -281,3 +280,38 @@ def test_surrogate_key_drift_matches_two_separate_builds(spark, small_dir):
     }
     got = {r.item_name: (r.key_before, r.key_after) for r in jobs.surrogate_key_drift(spark, small_dir).collect()}
     assert got == expected and got
+
+
+def test_numbering_and_late_files_are_exact_on_many_wide_rows(spark):
+    n = 40_000
+    start = F.lit("2024-01-01").cast("timestamp_ntz")
+    files = spark.range(n).select(
+        F.col("id").alias("batch_id"),
+        F.concat(F.lit("pos_"), "id").alias("file_name"),
+        F.repeat(F.lit("Item,"), 60).alias("header_line"),
+        # Each odd-numbered file comes an hour after the next one.
+        (start + F.make_dt_interval(hours=F.col("id") + F.when(F.col("id") % 2 == 1, 2).otherwise(0))).alias("received_at"),
+    )
+    assert out_of_order_files(files).count() == n // 2 - 1
+    numbered = number_in_order(files, "batch_id", "number")
+    assert numbered.count() == n and numbered.filter("number <> batch_id + 1").isEmpty()
+
+
+def test_parts_of_an_export_are_validated_together(spark, scratch):
+    base = _write_base(spark, os.path.join(scratch, "base"))
+    f = feed(spark, files((1, HEADER)), [line(1, 2, "TXN_1", item="Half"), line(1, 3, "")])
+    folder = os.path.join(scratch, "feed")
+    for number in (2, 3):
+        f.lines.filter(F.col("line_no") == number).coalesce(1).write.mode("append").partitionBy("batch_id").parquet(folder)
+    store = LandingStore(spark, os.path.join(scratch, "landing"), base)
+    feed_stream.stream_ingest(spark, folder, f.feed_files, store, os.path.join(scratch, "checkpoint"))
+    assert as_dict(store.current()) == as_dict(stored(spark))
+
+
+def test_lateness_survives_a_restart_without_new_files(spark, scratch):
+    f = feed(spark, files((1, HEADER)), [line(1, 2, "TXN_1", date="2024-01-01")])
+    folder = os.path.join(scratch, "feed")
+    f.lines.write.partitionBy("batch_id").parquet(folder)
+    run = lambda: feed_stream.stream_lateness(spark, folder, f.feed_files, scratch + "/out", scratch + "/checkpoint").collect()
+    first = run()
+    assert len(first) == 1 and run() == first

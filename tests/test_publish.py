@@ -1,14 +1,18 @@
 """Publishing layers: rebuilds replace tables, and a failed test stops later layers."""
 
+import datetime as dt
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from brewledger.operators.ingest import loaded_lines, prepare_lines, upsert_by_key, winning_lines
-from brewledger.plans.ingest_jobs import Feed, apply_all, ingest_into_table
+from brewledger.plans.ingest_jobs import Feed, apply_all, ingest_into_table, ingest_one_file
 from brewledger.plans.publish import Publisher
 from brewledger.plans.warehouse import PublishedWarehouse, checked_refresh
 from brewledger.schema import SALES_COLUMNS
 from brewledger.sources.tables import SalesSources
-from tests.builders import SEED_CORRECTIONS, SEED_SALES, corrections, landed
+from tests.builders import SAMPLE_CORRECTIONS, SAMPLE_SALES, corrections, fix, landed
 
 
 def write_sources(spark, folder, sales, fixes):
@@ -19,25 +23,25 @@ def write_sources(spark, folder, sales, fixes):
 
 def test_republishing_replaces_the_table(spark, scratch):
     publisher = Publisher(spark, os.path.join(scratch, "wh"))
-    df = landed(spark, SEED_SALES)
-    publisher.table(df, "bronze", "seed_sales")
-    table, rows = publisher.table(df, "bronze", "seed_sales")
-    assert rows == 10 and table.count() == 10
+    df = landed(spark, SAMPLE_SALES)
+    publisher.table(df, "bronze", "sample_sales")
+    table, rows = publisher.table(df, "bronze", "sample_sales")
+    assert rows == 6 and table.count() == 6
     assert sorted(table.collect()) == sorted(df.collect())
 
 
 def test_build_reports_every_relation(spark, scratch):
-    landed_path, corr_path = write_sources(spark, scratch, SEED_SALES, SEED_CORRECTIONS)
+    landed_path, corr_path = write_sources(spark, scratch, SAMPLE_SALES, SAMPLE_CORRECTIONS)
     wh = PublishedWarehouse(spark, Publisher(spark, os.path.join(scratch, "wh")), landed_path, corr_path, fact_buckets=4)
     counts = wh.build()
-    assert counts["bronze_sales"] == counts["clean_sales"] == counts["curated_sales"] == counts["fact_sales"] == 10
-    assert counts["dim_item"] == 8 and counts["daily_sales"] == 10
+    assert counts["bronze_sales"] == counts["clean_sales"] == counts["curated_sales"] == counts["fact_sales"] == 6
+    assert counts["dim_item"] == 4 and counts["daily_sales"] == 6
     assert spark.catalog.tableExists("gold.fact_sales") and spark.catalog.tableExists("marts.daily_sales_by_item")
 
 
 def test_failed_source_test_stops_later_layers(spark, scratch):
-    duplicated = SEED_SALES + [SEED_SALES[0]]
-    landed_path, corr_path = write_sources(spark, scratch, duplicated, SEED_CORRECTIONS)
+    duplicated = SAMPLE_SALES + [SAMPLE_SALES[0]]
+    landed_path, corr_path = write_sources(spark, scratch, duplicated, SAMPLE_CORRECTIONS)
     wh = PublishedWarehouse(spark, Publisher(spark, os.path.join(scratch, "wh")), landed_path, corr_path)
     report = {r.test_name: (r.failures, r.status) for r in checked_refresh(wh).collect()}
     assert report["unique_landed_sales_transaction_id"] == (1, "fail")
@@ -69,3 +73,39 @@ def test_bucketed_landing_upsert_shuffles_only_the_feed(spark, scratch, small_di
 
     replayed, _ = ingest_into_table(publisher, feed, "landing_test", "sales", buckets=4)
     assert sorted(replayed.collect()) == expected
+
+
+def test_a_failed_write_keeps_the_old_table(spark, scratch):
+    publisher = Publisher(spark, os.path.join(scratch, "wh"))
+    publisher.table(landed(spark, SAMPLE_SALES), "landing_test", "kept", bucket_by="transaction_id", buckets=3)
+    broken = landed(spark, SAMPLE_SALES).withColumn("item", F.raise_error(F.lit("broken")).cast("string"))
+    with pytest.raises(Exception, match="broken"):
+        publisher.table(broken, "landing_test", "kept", bucket_by="transaction_id", buckets=3)
+    assert spark.table("landing_test.kept").count() == 6 and publisher.bucket_count("landing_test", "kept") == 3
+
+
+def test_one_file_at_a_time_into_a_lasting_table(spark, scratch, small_dir):
+    src = SalesSources(spark, small_dir)
+    feed = Feed(src.feed_files, src.pos_batches)
+    publisher = Publisher(spark, os.path.join(scratch, "wh"))
+    ids = [r.batch_id for r in feed.status().filter("status = 'loaded'").orderBy("batch_id").limit(2).collect()]
+    rejected = feed.status().filter("status = 'missing_columns'").first()
+    spark.sql("DROP TABLE IF EXISTS landing_test.one_by_one")
+    if rejected:
+        ingest_one_file(publisher, feed, rejected.batch_id, "landing_test", "one_by_one")
+        assert not spark.catalog.tableExists("landing_test.one_by_one")
+    for batch_id in ids:
+        report = ingest_one_file(publisher, feed, batch_id, "landing_test", "one_by_one").first()
+        assert (report.batch_id, report.status) == (batch_id, "loaded")
+    both = Feed(feed.feed_files.filter(F.col("batch_id").isin(ids)), feed.lines)
+    expected = apply_all(landed(spark, []), both)
+    assert sorted(spark.table("landing_test.one_by_one").collect(), key=str) == sorted(expected.collect(), key=str)
+
+
+@pytest.mark.parametrize("column, value", [("transaction_date", "junk"), ("quantity", "two"), ("price_per_unit", "x"), ("total_spent", "?")])
+def test_a_bad_value_fails_the_build_even_under_a_correction(spark, scratch, column, value):
+    row = dict(zip(SALES_COLUMNS, SAMPLE_SALES[0])) | {column: value}
+    whole = fix("S-01", quantity=1, price="1", total="1", date=dt.date(2024, 1, 1))
+    landed_path, corr_path = write_sources(spark, scratch, [tuple(row.values())], [whole])
+    with pytest.raises(Exception):
+        PublishedWarehouse(spark, Publisher(spark, os.path.join(scratch, "wh")), landed_path, corr_path).build()

@@ -153,3 +153,13 @@ def test_ingest_csv_rejections(spark, scratch):
     write(os.path.join(scratch, "empty"), "a.csv", h + "\n")
     assert ingest_csv(spark, os.path.join(scratch, "empty"), None, os.path.join(scratch, "o3")) == 0
     assert not os.path.exists(os.path.join(scratch, "o3"))
+
+
+def test_quoted_line_breaks_stay_inside_their_field(spark, scratch):
+    h = "Transaction ID,Item,Quantity,Price Per Unit,Total Spent,Payment Method,Location,Transaction Date"
+    write(scratch, "a.csv", h + '\nTXN_1,"Iced\n\nTea ""big""",1,2.50,2.50,Cash,In-store,2024-02-01\n'
+                                "TXN_2,Tea,1,2.50,2.50,Cash,In-store,2024-02-01\n")
+    write(scratch, "b.csv", h + "\nTXN_3,Tea,1,2.50,2.50,Cash,In-store,2024-02-01\n")
+    ff = listing(spark, (1, "a.csv", h), (2, "b.csv", h))
+    got = sorted((r.batch_id, r.line_no, r.transaction_id, r.item) for r in read_feed_csv(spark, scratch, ff).collect())
+    assert got == [(1, 2, "TXN_1", 'Iced\n\nTea "big"'), (1, 5, "TXN_2", "Tea"), (2, 2, "TXN_3", "Tea")]

@@ -9,7 +9,7 @@ from py4j.protocol import Py4JJavaError
 
 from brewledger.operators import quality
 from brewledger.plans.warehouse import Warehouse
-from tests.builders import SEED_CORRECTIONS, SEED_SALES, corrections, fix, landed, no_corrections
+from tests.builders import SAMPLE_CORRECTIONS, SAMPLE_SALES, corrections, fix, landed, no_corrections
 
 
 def build(spark, sales, fixes=None):
@@ -20,30 +20,28 @@ def sale(key, item="Tea", quantity="2", price="3.00", total="6.00", payment="Cas
     return (key, item, quantity, price, total, payment, location, date)
 
 
-def test_seed_golden(spark):
-    wh = build(spark, SEED_SALES, SEED_CORRECTIONS)
-    items = {r.item_name: r.item_key for r in wh.dim_item.collect()}
-    assert items == {"Cake": 1, "Coffee": 2, "Cookie": 3, "Juice": 4, "Salad": 5, "Sandwich": 6,
-                     "Smoothie": 7, "Unknown Item": -1}
+def test_sample_warehouse(spark):
+    wh = build(spark, SAMPLE_SALES, SAMPLE_CORRECTIONS)
+    assert {r.item_name: r.item_key for r in wh.dim_item.collect()} == {"Bagel": 1, "Chai": 2, "Ramen": 3, "Unknown Item": -1}
     pays = {r.payment_method_name: r.payment_method_key for r in wh.dim_payment_method.collect()}
-    assert pays == {"Cash": 1, "Credit Card": 2, "Digital Wallet": 3, "Unknown Payment Method": -1}
+    assert pays == {"Cash": 1, "Voucher": 2, "Unknown Payment Method": -1}
     locs = {r.location_name: r.location_key for r in wh.dim_location.collect()}
-    assert locs == {"In-store": 1, "Takeaway": 2, "Unknown Location": -1}
-    fact = {r.transaction_id[-3:]: r for r in wh.fact_sales.collect()}
-    assert len(fact) == 10
-    assert (fact["003"].total_spent, fact["003"].is_total_reconciled, fact["003"].total_spent_source) == (
-        Decimal("4.0000"), "No", "fallback_calculated")
-    assert (fact["009"].item_key, fact["009"].payment_method_key, fact["009"].total_spent_source) == (6, -1, "corrected_total")
-    assert (fact["007"].item_key, fact["007"].payment_method_key, fact["007"].location_key) == (-1, -1, 2)
-    assert fact["001"].date_key == 20230908
+    assert locs == {"Counter": 1, "Patio": 2, "Unknown Location": -1}
+    fact = {r.transaction_id: r for r in wh.fact_sales.collect()}
+    assert len(fact) == 6
+    assert (fact["S-02"].total_spent, fact["S-02"].is_total_reconciled, fact["S-02"].total_spent_source) == (
+        Decimal("2.2500"), "No", "fallback_calculated")
+    assert (fact["S-04"].item_key, fact["S-04"].payment_method_key, fact["S-04"].total_spent_source) == (1, -1, "corrected_total")
+    assert (fact["S-03"].item_key, fact["S-03"].payment_method_key, fact["S-03"].location_key) == (-1, -1, 2)
+    assert fact["S-01"].date_key == 20240304
     days = {r.date_key: r.day_name for r in wh.dim_date.collect()}
-    assert days[20230908] == "Friday" and days[20231028] == "Saturday" and days[-1] == "Unknown"
+    assert days[20240304] == "Monday" and days[20240309] == "Saturday" and days[-1] == "Unknown"
     for mart in (wh.daily_sales, wh.daily_sales_by_item, wh.daily_sales_by_location, wh.daily_sales_by_payment):
         got = mart.collect()
-        assert len(got) == 10
-        assert sum(r.revenue for r in got) == Decimal("100")
-        assert sum(r.transactions for r in got) == 10
-        assert sum(r.units_sold for r in got) == 33
+        assert len(got) == 6
+        assert sum(r.revenue for r in got) == Decimal("33")
+        assert sum(r.transactions for r in got) == 6
+        assert sum(r.units_sold for r in got) == 13
     report = quality.failure_counts(wh.relations(), quality.DECLARED_TESTS).collect()
     assert len(report) == 24 and all(r.status == "pass" for r in report)
 
