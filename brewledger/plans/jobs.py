@@ -15,8 +15,8 @@ from pyspark.sql import types as T
 
 from brewledger.functions.headers import extra_columns, missing_columns, normalized_titles
 from brewledger.functions.tokens import null_tokens as null_token_columns
-from brewledger.operators import approx, ingest, profiles, quality, reports
-from brewledger.operators.clean import scrub_sentinels as scrub
+from brewledger.operators import approx, changes, ingest, profiles, quality, reports
+from brewledger.operators.clean import clean_sales as clean_layer, scrub_sentinels as scrub
 from brewledger.operators.curate import (
     attach_corrections,
     derive_total,
@@ -440,6 +440,38 @@ def correction_effect_on_revenue(spark: SparkSession, source_dir: str) -> DataFr
     return reports.compare_daily(uncorrected.daily_sales, corrected.daily_sales)
 
 
+def ingest_revenue_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per sales day before and after the ingest, explained by new and by changed sales."""
+    src = _sources(spark, source_dir)
+    ingested = ingest_jobs.apply_all(src.landed_sales, _feed(src))
+    before, after = (Warehouse(t, src.sales_corrections).curated_sales for t in (src.landed_sales, ingested))
+    return changes.revenue_bridge(before, after)
+
+
+def propose_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing quantities and unit prices that a sale's other figures determine, for people to approve."""
+    return changes.proposed_corrections(_warehouse(spark, source_dir).curated_sales)
+
+
+def _valid_lines(src: SalesSources) -> DataFrame:
+    feed = _feed(src)
+    return ingest.prepare_lines(ingest.loaded_lines(feed.lines, feed.status()))
+
+
+def corrections_over_newer_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Corrections that still override a different value sent after they were entered."""
+    src = _sources(spark, source_dir)
+    newest = ingest.winning_lines(_valid_lines(src))
+    cleaned = clean_layer(newest.select(*SALES_COLUMNS)).join(newest.select(KEY, "batch_id"), KEY)
+    return changes.overridden_news(src.sales_corrections, cleaned, src.feed_files)
+
+
+def key_spelling_collisions_in_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Feed lines that would land as a separate sale only because their key is spelled differently."""
+    src = _sources(spark, source_dir)
+    return changes.spelling_collisions(_valid_lines(src), src.landed_sales)
+
+
 def orphan_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _sources(spark, source_dir)
     return reports.orphan_corrections(src.sales_corrections, src.landed_sales)

@@ -1,10 +1,9 @@
-"""DuckDB SQL stating what each warehouse query returns, used to test the Spark jobs.
+"""DuckDB SQL stating what the ingest jobs and source checks return, used to test them.
 
 Each `<query>.sql` file holds the final SELECT of one query.  Files that start
-with a `-- with:` line name shared definitions (`warehouse.sql`, `feed.sql`)
-whose common table expressions are placed in front of it; `warehouse over X`
-builds the warehouse from the relation X instead of landed_sales.  The SQL runs over
-the source tables registered as views under their own names.
+with a `-- with:` line name shared definitions (`feed.sql`) whose common table
+expressions are placed in front of it.  The SQL runs over the source tables
+registered as views under their own names.
 """
 
 from __future__ import annotations
@@ -18,11 +17,8 @@ def _text(name: str) -> str:
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-def _ctes(spec: str) -> str:
-    name, _, source = spec.partition(" over ")
-    body = _text(name.strip()).strip()
-    if source:
-        body = body.replace("FROM landed_sales", f"FROM {source.strip()}")
+def _ctes(name: str) -> str:
+    body = _text(name).strip()
     lines = body.splitlines()
     if lines and lines[0].startswith(_HEADER):
         return "\n".join(lines[1:]).strip()
@@ -45,5 +41,5 @@ def available() -> list[str]:
     return sorted(
         p.name[:-4]
         for p in resources.files(__name__).iterdir()
-        if p.name.endswith(".sql") and p.name not in ("warehouse.sql", "feed.sql")
+        if p.name.endswith(".sql") and p.name != "feed.sql"
     )

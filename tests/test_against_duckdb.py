@@ -6,7 +6,7 @@ from brewledger.plans import jobs, sql
 from tests.helpers import duckdb_rows, rows
 
 # Jobs that write many tables run on the small folder only.
-HEAVY = {"warehouse_build", "resume_ingest_after_stop", "mart_revenue_consistency", "quality_report"}
+HEAVY = {"resume_ingest_after_stop"}
 
 
 @pytest.mark.parametrize("name", sql.available())
