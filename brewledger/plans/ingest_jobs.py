@@ -117,6 +117,25 @@ def ingest_csv(spark: SparkSession, csv_path: str, current: DataFrame | None, ou
     return input_rows
 
 
+def ingest_exports(
+    publisher: Publisher,
+    csv_path: str,
+    feed_files: DataFrame,
+    layer: str,
+    name: str,
+    inbox: str,
+    seed: DataFrame | None = None,
+) -> DataFrame:
+    """Ingest the tills' CSV exports under `csv_path`, listed in `feed_files`, into the landing table `layer.name`.
+
+    Invalid files are skipped whole.  The text is parsed once, into the new folder
+    `inbox`; validation and upsert read the columns they need from there.
+    """
+    read_feed_csv(publisher.spark, csv_path, feed_files).write.parquet(inbox)
+    lines = publisher.spark.read.schema(FEED_LINES_SCHEMA).parquet(inbox)
+    return ingest_into_table(publisher, Feed(feed_files, lines), layer, name, seed)[0]
+
+
 def ingest_one_file(
     publisher: Publisher, feed: Feed, batch_id: int, layer: str, name: str, seed: DataFrame | None = None
 ) -> DataFrame:
@@ -141,6 +160,60 @@ def ingest_one_file(
     )
 
 
+@dataclass(frozen=True)
+class IngestRun:
+    """What one run of the ingest did to the landing table."""
+
+    files: int
+    loaded_files: int
+    new_keys: int
+    updated_keys: int
+    landed_rows: int
+
+
+def run_ingest(publisher: Publisher, feed: Feed, layer: str, name: str) -> IngestRun:
+    """Upsert the feed's valid files into the lasting table `layer.name` and count what changed.
+
+    The first run with a valid file creates the table.  Keys that the table held
+    before count as updated, whether or not their values changed.  A run without
+    a valid file writes nothing.
+    """
+    status = feed.status().select("batch_id", "status").checkpoint()
+    files, loaded = status.agg(F.count(F.lit(1)), F.count_if(F.col("status") == LOADED)).first()
+    exists = publisher.spark.catalog.tableExists(f"{layer}.{name}")
+    before = publisher.spark.table(publisher.qualified(layer, name)).count() if exists else 0
+    if not loaded:
+        return IngestRun(files, 0, 0, 0, before)
+    keys = loaded_lines(feed.lines, status).select(KEY).distinct().count()
+    _, after = ingest_into_table(publisher, feed, layer, name)
+    return IngestRun(files, loaded, after - before, keys - (after - before), after)
+
+
+def run_monthly_ingests(publisher: Publisher, feed: Feed, layer: str, name: str, inbox: str) -> DataFrame:
+    """Run the ingest once per calendar month, each with the files received in it, and log the runs.
+
+    Every run upserts into the table that earlier runs left, so a later run's
+    values win whatever the batch_id.  The feed's lines are first written to
+    `inbox`, a new folder, by month of receipt; each run then reads its own month only.
+    """
+    spark = publisher.spark
+    month = F.trunc("received_at", "month").alias("run_month")
+    received = feed.feed_files.filter(F.col("received_at").isNotNull()).select("*", month)
+    months = small_side(received.select("batch_id", "run_month"))
+    feed.lines.join(months, "batch_id").write.partitionBy("run_month").parquet(inbox)
+    by_month = T.StructType([*FEED_LINES_SCHEMA, T.StructField("run_month", T.DateType())])
+    lines = spark.read.schema(by_month).parquet(inbox)
+    log = []
+    for (run_month,) in received.select("run_month").distinct().orderBy("run_month").collect():
+        due = F.col("run_month") == F.lit(run_month)
+        run = run_ingest(publisher, Feed(received.filter(due), lines.filter(due).drop("run_month")), layer, name)
+        log.append((run_month, run.files, run.loaded_files, run.new_keys, run.updated_keys, run.landed_rows))
+    return spark.createDataFrame(
+        log,
+        "run_month date, files bigint, loaded_files bigint, new_keys bigint, updated_keys bigint, landed_rows bigint",
+    )
+
+
 def first_batch_id(feed_files: DataFrame) -> int:
     return feed_files.agg(F.min("batch_id")).first()[0]
 

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from brewledger.functions.headers import extra_columns, missing_columns, normalized_titles
 from brewledger.functions.tokens import null_tokens as null_token_columns
-from brewledger.operators import approx, changes, ingest, profiles, quality, reports
+from brewledger.operators import approx, changes, history, ingest, profiles, quality, reports
 from brewledger.operators.clean import clean_sales as clean_layer, scrub_sentinels as scrub
 from brewledger.operators.curate import (
     attach_corrections,
@@ -118,6 +118,23 @@ def ingest_one_file(
     return ingest_jobs.ingest_one_file(publisher, _feed(src), batch_id, "landing", name, seed=src.landed_sales)
 
 
+def scheduled_ingest_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest the feed month by month into one lasting landing table; one row per run with what it added and updated."""
+    src = _sources(spark, source_dir)
+    root = new_run_folder(spark, "scheduled_ingest_runs")
+    return ingest_jobs.run_monthly_ingests(
+        Publisher(spark, root), _feed(src), "landing", f"scheduled_{uuid.uuid4().hex}", root + "/inbox"
+    )
+
+
+def sale_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version each sale had in the landing table, and the feed files that brought and replaced it."""
+    src = _sources(spark, source_dir)
+    feed = _feed(src)
+    lines = ingest.loaded_lines(feed.lines, feed.status())
+    return history.sale_versions(src.landed_sales, ingest.prepare_lines(lines))
+
+
 def bucket_upsert_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     """The bucketed landing table after the whole feed was ingested into it twice; the replay changes nothing."""
     src = _sources(spark, source_dir)

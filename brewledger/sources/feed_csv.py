@@ -32,7 +32,8 @@ def _parsed_records(line: Column, width: Column, widths: Sequence[int]) -> dict[
     A line with more or fewer fields than its header fails the read.  Each line
     is parsed once, by the parser of its own width.
     """
-    options = {"mode": "FAILFAST", "escape": '"'}
+    # multiLine keeps line breaks inside quotes as they are.
+    options = {"mode": "FAILFAST", "escape": '"', "multiLine": "true"}
     return {
         f"_r{w}": F.when(width == w, F.from_csv(line, ", ".join(f"_c{i} string" for i in range(w)), options))
         for w in sorted(set(widths))
@@ -51,12 +52,15 @@ def _fields(width: Column, widths: Sequence[int]) -> Column:
 
 
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """file_name, line_no (1-based, in the file) and the line's text, for every file under `path`."""
-    raw = spark.read.text(path).select(
+    """file_name, line_no (1-based, in the file) and the line's text, for every file under `path`.
+
+    Lines end with a line feed; a carriage return in front of it is left in the text, as it may stand inside quotes.
+    """
+    raw = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
-        F.regexp_replace("value", "\r$", "").alias("_line"),
+        F.col("value").alias("_line"),
     )
     splits = raw.groupBy("file_name", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first_row")
@@ -72,6 +76,11 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _without_return(line: str) -> Column:
+    """The text of a line or record without the carriage return that ends it in files with Windows line ends."""
+    return F.regexp_replace(line, r"\r\z", "")
+
+
 def _whole_records(lines: DataFrame) -> DataFrame:
     """Join the lines of records that quoted line breaks have cut apart; line_no is the record's first line.
 
@@ -91,7 +100,8 @@ def _whole_records(lines: DataFrame) -> DataFrame:
         .agg(F.array_sort(F.collect_list(F.struct(F.col("line_no").alias("n"), "_line"))).alias("_lines"))
         .select("file_name", "line_no", F.array_join(F.transform("_lines", lambda x: x["_line"]), "\n").alias("_line"))
     )
-    return lines.join(torn, "file_name", "left_anti").unionByName(joined)
+    whole = lines.join(torn, "file_name", "left_anti").unionByName(joined)
+    return whole.withColumn("_line", _without_return("_line"))
 
 
 def _parse_lines(lines: DataFrame, widths: Sequence[int], columns: Sequence[str], tokens: Sequence[str]) -> DataFrame:
@@ -162,7 +172,7 @@ def read_feed_csv(
 def read_headers(spark: SparkSession, path: str) -> DataFrame:
     """file_name and header_line (the first line) of every file under `path`."""
     numbered = _numbered_lines(spark, path)
-    return numbered.filter(F.col("line_no") == 1).select("file_name", F.col("_line").alias("header_line"))
+    return numbered.filter(F.col("line_no") == 1).select("file_name", _without_return("_line").alias("header_line"))
 
 
 def read_sales_csv(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,13 +36,15 @@ def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> Data
     )
 
 
-def read_corrections_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The manual corrections with their declared column types."""
-    return read_typed_csv(spark, path, CORRECTIONS_SCHEMA)
-
+def read_corrections_csv(spark: SparkSession, path: str, entered_at: dt.datetime | None = None) -> DataFrame:
+    """The manual corrections with their declared column types.
 
-def with_entry_time(corrections: DataFrame) -> DataFrame:
-    """Corrections with corrected_at filled in: an export without the column gets the load time."""
-    if "corrected_at" in corrections.columns:
-        return corrections
-    return corrections.withColumn("corrected_at", F.localtimestamp())
+    A file without the column corrected_at gives every correction the time
+    `entered_at`, by default the moment of loading.
+    """
+    names = spark.read.option("header", True).option("multiLine", True).csv(path).columns
+    if "corrected_at" in names:
+        return read_typed_csv(spark, path, CORRECTIONS_SCHEMA)
+    untimed = T.StructType([field for field in CORRECTIONS_SCHEMA if field.name != "corrected_at"])
+    time = F.localtimestamp() if entered_at is None else F.lit(entered_at).cast(T.TimestampNTZType())
+    return read_typed_csv(spark, path, untimed).withColumn("corrected_at", time).select(*CORRECTIONS_SCHEMA.names)

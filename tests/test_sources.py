@@ -163,3 +163,10 @@ def test_quoted_line_breaks_stay_inside_their_field(spark, scratch):
     ff = listing(spark, (1, "a.csv", h), (2, "b.csv", h))
     got = sorted((r.batch_id, r.line_no, r.transaction_id, r.item) for r in read_feed_csv(spark, scratch, ff).collect())
     assert got == [(1, 2, "TXN_1", 'Iced\n\nTea "big"'), (1, 5, "TXN_2", "Tea"), (2, 2, "TXN_3", "Tea")]
+
+
+def test_carriage_returns_end_lines_but_stay_inside_quotes(spark, scratch):
+    header = ",".join(SALES_COLUMNS)
+    write(scratch, "w.csv", header + '\r\nTXN_1," Iced\r\nTea ",1,2.50,2.50,Cash,In\tstore,2024-02-01\r\nTXN_2,Pie,1,1,1,Cash,Patio,2024-02-02\r\n')
+    got = read_sales_csv(spark, scratch).select("transaction_id", "line_no", "item", "transaction_date").collect()
+    assert sorted(map(tuple, got)) == [("TXN_1", 2, " Iced\r\nTea ", "2024-02-01"), ("TXN_2", 4, "Pie", "2024-02-02")]
