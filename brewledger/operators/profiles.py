@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brewledger.functions.casts import as_text
+from brewledger.functions.joins import small_side
 from brewledger.functions.text import fold_label, strip_space
 from brewledger.schema import MISSING_TOKENS, SALES_COLUMNS, SENTINELS, VALUE_COLUMNS
 
@@ -106,26 +107,39 @@ def column_profile(df: DataFrame) -> DataFrame:
     return wide.select(F.explode(rows).alias("_r")).select("_r.*")
 
 
-def spelling_groups(df: DataFrame, column: str, label: str | None = None) -> DataFrame:
+def colliding_rows(df: DataFrame, column: str) -> DataFrame:
+    """Rows whose `column` has other spellings elsewhere, apart from white space and case.
+
+    For columns with about as many values as rows, such as keys: each folded value
+    is reduced to its smallest and largest spelling, so every value is exchanged once.
+    """
+    folded = fold_label(F.col(column))
+    ends = df.groupBy(folded.alias("_folded")).agg(F.min(column).alias("_least"), F.max(column).alias("_most"))
+    several = ends.filter(F.col("_least") != F.col("_most")).select("_folded").checkpoint()
+    return df.withColumn("_folded", folded).join(small_side(several), "_folded", "left_semi").drop("_folded")
+
+
+def spelling_groups(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """Stored spellings of `column` that collide once stripped of white space and lower-cased.
 
-    One row per non-empty folded value with two or more distinct spellings:
+    One row per non-empty folded value (within each group `by`) with two or more distinct spellings:
     normalized, spellings (sorted by code point) and rows holding any of them.
-    Spellings are counted per (folded, stored) pair first, so a group's list is
-    only built for values that really collide.
+    Rows are counted per stored spelling first, so a frequent label is a single row per task afterwards.
     """
     per_spelling = (
         df.filter(F.col(column).isNotNull())
-        .groupBy(fold_label(F.col(column)).alias("normalized"), F.col(column).alias("_s"))
+        .groupBy(*by, fold_label(F.col(column)).alias("normalized"), F.col(column).alias("_s"))
         .agg(F.count(F.lit(1)).alias("_rows"))
         .filter(F.col("normalized") != "")
     )
-    groups = per_spelling.groupBy("normalized").agg(
-        F.count(F.lit(1)).alias("_n"),
+    groups = per_spelling.groupBy(*by, "normalized").agg(
         F.array_sort(F.collect_list("_s")).alias("spellings"),
         F.sum("_rows").cast(T.LongType()).alias("rows"),
     )
-    out = groups.filter(F.col("_n") >= 2).select("normalized", "spellings", "rows")
-    if label is not None:
-        out = out.select(F.lit(label).alias("attribute"), "*")
-    return out
+    return groups.filter(F.size("spellings") >= 2)
+
+
+def label_spellings(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Colliding spellings in each of `columns`, from one pass: attribute and the columns of spelling_groups."""
+    labels = _melt(df, columns).withColumnRenamed("column_name", "attribute")
+    return spelling_groups(labels, "value", by=["attribute"])

@@ -105,12 +105,6 @@ def names_to_dimension(names: DataFrame, column: str, rows: int | None = None) -
     return known.unionByName(unknown)
 
 
-def date_dimension(df: DataFrame, column: str = "transaction_date") -> DataFrame:
-    """One row per distinct non-NULL date, keyed yyyymmdd, plus the unknown-date row (-1)."""
-    dates = df.select(F.col(column).alias("full_date")).filter(F.col("full_date").isNotNull()).distinct()
-    return dates_to_dimension(dates)
-
-
 def label_dimension(df: DataFrame, column: str) -> DataFrame:
     """Distinct space-trimmed names of `column` numbered from 1 in code point order, plus the unknown member.
 

@@ -195,7 +195,7 @@ def repeated_feed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored keys that are one sale key apart from white space and case."""
     landed = _sources(spark, source_dir).landed_sales
-    return profiles.spelling_groups(landed, KEY).select(
+    return profiles.spelling_groups(profiles.colliding_rows(landed.select(KEY), KEY), KEY).select(
         F.col("normalized").alias("norm_key"),
         F.size("spellings").cast(T.LongType()).alias("spellings"),
         F.col("spellings").alias("keys"),
@@ -375,12 +375,8 @@ def silver_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def label_variants(spark: SparkSession, source_dir: str) -> DataFrame:
-    curated = _warehouse(spark, source_dir).curated_sales
-    frames = [profiles.spelling_groups(curated, c, label=c) for c in TEXT_VALUE_COLUMNS]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    """Items, payment methods and locations stored in several spellings."""
+    return profiles.label_spellings(_warehouse(spark, source_dir).curated_sales, TEXT_VALUE_COLUMNS)
 
 
 def total_mismatch_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -110,7 +110,7 @@ def test_unknown_member_revenue(wh):
 
 
 def test_spellings_and_sentinels_are_profiled(wh):
-    same(profiles.spelling_groups(wh.curated_sales, "item", label="item"), ("item", "tea", [" Tea ", "Tea"], 3))
+    same(profiles.label_spellings(wh.curated_sales, ["item", "location"]), ("item", "tea", [" Tea ", "Tea"], 3))
     rows = {r.column_name: tuple(r)[1:] for r in profiles.sentinel_profile(wh.landed).collect()}
     assert rows["transaction_date"] == (0, 1, 0, 0, 5) and rows["total_spent"] == (1, 0, 1, 0, 5)
 
