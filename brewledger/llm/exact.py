@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brewledger.llm.rows import ascii_lower, named, written
+from brewledger.llm.rows import ascii_lower, from_row, named, split_by_id, with_row, written
 from brewledger.plans.workspace import new_run_folder
 
 # Keep state on disk, and reserve no disk space ahead: that would cost megabytes for each small partition.
@@ -21,6 +21,10 @@ def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
+def _normalised(text_column: str) -> Column:
+    return ascii_lower(F.coalesce(named(text_column).cast("string"), F.lit("")))
+
+
 class TextRegistry:
     """Remembers every text ever added, in a folder on shared storage.
 
@@ -85,8 +89,9 @@ def exact_duplicates(
     Null texts count as empty.  Rows that repeat an id and its text are kept or dropped together.
     A group of rows without ids keeps them all.
     """
-    text = ascii_lower(F.coalesce(named(text_column).cast("string"), F.lit("")))
-    rows = docs.select(named(id_column).alias("doc_id"), text.alias("content"), F.input_file_name().alias("file"))
+    rows = docs.select(
+        named(id_column).alias("doc_id"), _normalised(text_column).alias("content"), F.input_file_name().alias("file")
+    )
     rows = rows.withColumn("digest", digest(F.col("content")))
     registry = TextRegistry(docs.sparkSession, new_run_folder(docs.sparkSession, "exact-dedup"))
     registry.add(rows.select("doc_id", "digest", "file"))
@@ -108,7 +113,19 @@ def exact_duplicates(
     )
 
 
-def keep_latest_copies(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """The documents that exact_duplicates keeps, with their columns as they were."""
-    kept = exact_duplicates(docs, id_column, **options).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, named(id_column).eqNullSafe(F.col("_kept")), "left_semi")
+def keep_latest_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
+    """One document of each text, its columns as they were: the one with the largest id.
+
+    Where several rows share that id, or none of a text's rows has one, any one of them stays.
+    """
+    found = exact_duplicates(docs, id_column, text_column, **options)
+    ids = written(found.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"), F.bool_or("kept").alias("kept")), "kept-ids")
+    once, repeated = split_by_id(docs, ids, id_column, text_column)
+    if repeated is None:
+        return once
+    # An id that several rows share does not say which of them stays, so their texts do.
+    same_text = with_row(docs, doc_id=named(id_column), text=_normalised(text_column))
+    repeated = repeated.withColumn("text", ascii_lower(F.coalesce("text", F.lit(""))))
+    last = same_text.join(repeated.select("text").distinct(), "text", "left_semi").groupBy("text").agg(F.max("doc_id").alias("last"))
+    stays = repeated.join(last, "text").where(F.col("doc_id").eqNullSafe(F.col("last"))).dropDuplicates(["text"])
+    return once.union(from_row(stays))

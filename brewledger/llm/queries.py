@@ -31,7 +31,8 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with its fingerprint and the group of near-duplicates it belongs to."""
-    return simhash.near_duplicates(_table(spark, source_dir, "documents"), shingle_words=4, max_distance=4)
+    groups = simhash.near_duplicates(_table(spark, source_dir, "documents"), shingle_words=4, max_distance=4)
+    return groups.select("doc_id", "fingerprint", "component_id")
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -29,6 +29,20 @@ def from_row(df: DataFrame, *added: str) -> DataFrame:
     return df.select(*[F.col("row").getField(f).alias(f) for f in fields if f.lower() not in taken], *added)
 
 
+def split_by_id(docs: DataFrame, ids: DataFrame, id_column: str, text_column: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows to keep whose id occurs once, and the rows (row, doc_id, text) whose id repeats, or None if no id does.
+
+    `ids` has each doc_id, null included, with the number `n` of its rows and whether it is `kept`.
+    """
+    once = ids.where("kept and n = 1").select(F.col("doc_id").alias("_kept"))
+    kept = docs.join(once, named(id_column).eqNullSafe(once["_kept"]), "left_semi")
+    again = ids.where("n > 1").select(F.col("doc_id").alias("again"))
+    if again.isEmpty():
+        return kept, None
+    rows = with_row(docs, doc_id=named(id_column), text=named(text_column).cast("string"))
+    return kept, rows.join(again, F.col("doc_id").eqNullSafe(F.col("again")), "left_semi")
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else.
 

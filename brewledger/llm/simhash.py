@@ -8,13 +8,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewledger.llm.components import connected_components
-from brewledger.llm.rows import named, written
+from brewledger.llm.rows import from_row, named, split_by_id, written
 
 HASH_SEED = 42
+SHINGLE_WORDS = 4
 BITS = 64
 
 
@@ -198,13 +199,13 @@ def near_duplicates(
     docs: DataFrame,
     id_column: str = "doc_id",
     text_column: str = "text",
-    shingle_words: int = 4,
+    shingle_words: int = SHINGLE_WORDS,
     max_distance: int = 4,
 ) -> DataFrame:
     """Group documents whose fingerprints link up within `max_distance` differing bits.
 
-    Returns doc_id, fingerprint (16 hex digits) and component_id: the smallest doc_id reachable,
-    its own included.  Texts without words, also null ones, have fingerprint zero and link like
+    Returns doc_id, fingerprint (16 hex digits), component_id: the smallest doc_id reachable,
+    its own included, and component: a fingerprint that stands for the group.  Texts without words, also null ones, have fingerprint zero and link like
     any other.  Each input row gives one row; rows with a null id are grouped but never name a group,
     so a group of only such rows has a null component_id.
     """
@@ -217,14 +218,37 @@ def near_duplicates(
         "fingerprint", "least", F.coalesce("component", "fingerprint").alias("component")
     )
     least = members.groupBy("component").agg(F.min("least").alias("component_id"))
-    of_print = members.join(least, "component").select("fingerprint", "component_id")
+    of_print = members.join(least, "component").select("fingerprint", "component_id", "component")
     return hashed.join(of_print, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+        "doc_id", _as_hex("fingerprint").alias("fingerprint"), "component_id", _as_hex("component").alias("component")
     )
 
 
-def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """The documents whose id names their group of near-duplicates: the smallest id of each stays."""
-    groups = near_duplicates(docs, id_column, **options)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept.distinct(), named(id_column).eqNullSafe(F.col("_kept")), "left_semi")
+def _as_hex(column: str) -> Column:
+    return F.lower(F.lpad(F.hex(column), 16, "0"))
+
+
+def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
+    """One document of each group of near-duplicates, its columns as they were: the one with the smallest id.
+
+    Where several rows of the group share that id, or none has one, any one of them stays.
+    """
+    groups = near_duplicates(docs, id_column, text_column, **options)
+    named_group = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    ids = written(groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"), F.bool_or(named_group).alias("kept")), "kept-ids")
+    once, repeated = split_by_id(docs, ids, id_column, text_column)
+    if repeated is None:
+        return once
+    # An id that several rows share does not say which of them stays, so their fingerprints do.
+    shingle_words = options.get("shingle_words", SHINGLE_WORDS)
+    prints = fingerprints(repeated.select("text").distinct(), "text", "text", shingle_words).select(
+        F.col("doc_id").alias("of_text"), _as_hex("fingerprint").alias("fingerprint")
+    )
+    group_of = groups.select("fingerprint", "component_id", "component").distinct()
+    stays = (
+        repeated.join(prints, F.col("text").eqNullSafe(F.col("of_text")))
+        .join(group_of, "fingerprint")
+        .where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+        .dropDuplicates(["component"])
+    )
+    return once.union(from_row(stays))

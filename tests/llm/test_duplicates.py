@@ -60,6 +60,17 @@ def test_kept_documents_are_unchanged(spark):
     assert keep_latest_copies(_table(spark, [])).count() == 0
 
 
+def test_one_row_stays_where_ids_repeat_or_lack(spark):
+    far = " ".join(f"word{i}" for i in range(50))
+    rows = [(1, "a b"), (1, "c d"), (2, "A b"), (3, "e f"), (3, "e f"), (None, "g h"), (None, "g h"), (None, "a B"), (None, far), (4, None)]
+    kept = keep_latest_copies(_table(spark, rows)).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, "g h"), (0, far), (1, "c d"), (2, "A b"), (3, "e f"), (4, "")]
+
+    near = [(5, far), (5, "other words"), (5, far + " "), (6, far.upper()), (7, "Other words"), (None, "no id"), (None, "no id"), (None, far), (8, None)]
+    kept = keep_one_of_each(_table(spark, near)).collect()
+    assert sorted((r.doc_id or 0, (r.text or "").strip()) for r in kept) == [(0, "no id"), (5, "other words"), (5, far), (8, "")]
+
+
 def test_registry_remembers_earlier_additions(spark, scratch):
     registry = TextRegistry(spark, scratch + "/registry")
     schema = "doc_id long, digest string, file string"
