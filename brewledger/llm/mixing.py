@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import math
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,8 @@ from brewledger.llm.rows import WORD, count_passed, from_row, named, with_row, w
 from brewledger.llm.totals import cell_offsets, cells_for, running_start
 
 WEIGHTS = (5.0, 2.0, 1.0)
-GOLDEN_RATIO = (1 + math.sqrt(5)) / 2
+# The golden ratio's fractional part; products with slot numbers stay exact as decimals.
+GOLDEN_STEP = Decimal("0.618033988749894848")
 
 
 def share_targets(sizes: list[int], weights: list[float], share: float, most: float) -> list[float]:
@@ -52,7 +53,8 @@ def mix_sources(
     digest of id and text, form a line of words cut into blocks of
     `block_words`.  Slot i of the schedule belongs to the source where the
     fractional part of i × golden ratio falls in the cumulative weights; a source's
-    k-th slot takes its k-th block, starting over after the last one.
+    k-th slot takes its k-th block, starting over after the last one.  The schedule
+    runs until each source has reached its target, where its last block is cut.
 
     Returns the input rows with source_size, target, `size` (words), `pass_no`
     (0 for the first use of a document), `words` (taken in this pass, from
@@ -88,10 +90,22 @@ def _plan(
     sizes = [r["size"] for r in per_source]
     targets = share_targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))], share, most_repeats)
 
-    plan = [(r.group, s, t, round(t), -(-s // block_words)) for r, s, t in zip(per_source, sizes, targets)]
-    spark = docs.sparkSession
+    spark, plan, wanted = docs.sparkSession, [], []
+    for r, s, t in zip(per_source, sizes, targets):
+        blocks = -(-s // block_words)
+        passes, rest = divmod(round(t), max(1, s))
+        plan.append((r.group, s, t, blocks))
+        wanted.append((r.group, passes * blocks - (-rest // block_words)))
+    slots = written(schedule(spark, wanted), "mix-slots")
+    reached = slots.groupBy("group").agg(F.count(F.lit(1)).alias("reached"))
+    in_blocks = F.expr("reached div blocks") * F.col("source_size") + F.least(
+        F.col("reached") % F.col("blocks") * block_words, F.col("source_size")
+    )
     sources = F.broadcast(  # one row per source
-        spark.createDataFrame(plan, "group string, source_size long, target double, take long, blocks long")
+        spark.createDataFrame(plan, "group string, source_size long, target double, blocks long")
+        .join(reached, "group", "left")
+        .withColumn("take", F.when(F.col("reached") > 0, F.least(in_blocks, F.rint("target").cast("long"))).otherwise(0))
+        .drop("reached")
     )
     cells = cells_for(max((r.n for r in per_source), default=0))
     dealt = {"cell": F.pmod("turn", F.lit(cells))}
@@ -108,40 +122,43 @@ def _plan(
         "turn_no",
         F.when(F.col("words") > 0, F.col("pass_no") * F.col("blocks") + F.floor(F.col("start") / block_words)),
     )
-    slots = schedule(spark, [(g, -(-take // block_words)) for g, _, _, take, _ in plan])
-    last = sum(-(-take // block_words) for *_, take, _ in plan)
-    return used.join(slots, ["group", "turn_no"], "left").withColumn(
-        "position", F.when(F.col("words") > 0, F.coalesce("slot", F.lit(last) + F.col("turn_no")))
-    )
+    return used.join(slots, ["group", "turn_no"], "left").withColumnRenamed("slot", "position")
 
 
 def schedule(spark, slots_per_source: list[tuple[str, int]]) -> DataFrame:
     """Slots (group, turn_no, slot): golden-ratio points dealt to sources in proportion to their slots.
 
     A source's share of any stretch of the schedule stays within a few slots of its weight.
+    Each source gets exactly its slots: points that fall to one already served stay unused, and
+    as any 2n points lie at most 1/n apart, twice the slots are enough points for all.
     """
     wanted = [(g, n) for g, n in slots_per_source if n > 0]
     total = sum(n for _, n in wanted)
-    point = F.pmod(F.col("id") * F.lit(GOLDEN_RATIO), F.lit(1.0))
+    turned = F.col("id").cast("decimal(19,0)") * F.lit(GOLDEN_STEP)
+    point = (turned % F.lit(Decimal(1))).cast("double")
     reached, bounds = 0, []
     for _, n in wanted[:-1]:
         reached += n
         bounds.append(F.col("point") >= reached / total)
     names = F.array(*[F.lit(g) for g, _ in wanted]) if wanted else F.array(F.lit(""))
-    points = spark.range(total).withColumn("point", point).select(
+    points = spark.range(2 * total + 2 if total else 0).withColumn("point", point).select(
         "id", F.element_at(names, count_passed(bounds) + 1).alias("group"), F.floor(F.col("id") / 65536).alias("cell")
     )
     offsets = cell_offsets(points, ["group"], F.lit(1))
     ranked = running_start(points, offsets, ["group"], ["id"], F.lit(1), "turn_no")
-    return ranked.select("group", "turn_no", F.col("id").alias("slot"))
+    served = F.broadcast(spark.createDataFrame(slots_per_source, "group string, slots long"))  # one row per source
+    return ranked.join(served, "group").where("turn_no < slots").select("group", "turn_no", F.col("id").alias("slot"))
 
 
 def mixed_documents(docs: DataFrame, text_column: str = "text", **options) -> DataFrame:
     """The documents of the mix with the input's columns: repeated where the mix repeats them, absent where it takes none.
 
     The last document of a source's share is cut after the last word that fits.
+    Rows come in the schedule's order, from partition to partition and within each, and are written so.
     """
+    order = ("position", "start")
     used = _plan(docs, text_column=text_column, **options).where(F.col("words") > 0)
+    used = used.repartitionByRange(*order).sortWithinPartitions(*order)
     text = F.col("row").getField(text_column)
     runs = F.split(text, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     leading = text.rlike(r"\A[\x20\x09-\x0D]").cast("int")

@@ -63,9 +63,11 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How many words of each document the training mix takes."""
+    """How many words of each document the training mix takes, and the slot of the schedule where it first does."""
     mix = mixing.mix_sources(_table(spark, source_dir, "documents"))
-    return mix.groupBy("doc_id", "size", "source_size", "target").agg(F.sum("words").alias("taken"))
+    return mix.groupBy("doc_id", "size", "source_size", "target").agg(
+        F.sum("words").alias("taken"), F.min("position").alias("position")
+    )
 
 
 def sharded_documents(spark: SparkSession, source_dir: str) -> DataFrame:

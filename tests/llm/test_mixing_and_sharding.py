@@ -1,10 +1,12 @@
 """Mixing reaches its targets on a steady schedule; shards are equal and gapless."""
 
 from collections import Counter, defaultdict
+from glob import glob
 
 import pytest
 from pyspark.sql import functions as F
 
+from brewledger.llm import mixing
 from brewledger.llm.mixing import mix_sources, mixed_documents, share_targets
 from brewledger.llm.sharding import shard_by_bytes, write_shards
 
@@ -57,6 +59,36 @@ def test_mixed_documents_hold_the_words_taken(spark):
     assert mixed_documents(docs.limit(0)).count() == 0
 
 
+def test_schedule_decides_what_the_mix_takes(spark, monkeypatch):
+    _, docs = _documents(spark)
+    whole = mixing.schedule
+    monkeypatch.setattr(mixing, "schedule", lambda *given: whole(*given).where("turn_no < 3"))
+    taken = Counter()
+    for r in mix_sources(docs, block_words=16).collect():
+        taken[r.source] += r["words"]
+    assert taken["hot"] == 3 * 16 and max(taken.values()) == 3 * 16
+
+
+def test_every_source_gets_its_slots(spark):
+    wanted = {"a": 1, "b": 700, "c": 2, "d": 0, "e": 90}
+    slots = mixing.schedule(spark, list(wanted.items())).collect()
+    assert Counter(r.group for r in slots) == +Counter(wanted)
+    assert len({r.slot for r in slots}) == len(slots)
+
+
+def test_mixed_documents_keep_the_order_of_the_schedule(spark, scratch):
+    docs = spark.range(900).selectExpr("id doc_id", "repeat('word ', 20) text", "if(id % 3 = 0, 'a', 'b') source")
+    positions = {}
+    for r in mix_sources(docs, block_words=16).where("words > 0").collect():
+        positions.setdefault(r.doc_id, set()).add(r.position)
+    mixed_documents(docs, block_words=16).write.parquet(scratch + "/mix")
+    reached = 0
+    for file in sorted(glob(scratch + "/mix/part-*")):
+        for r in spark.read.parquet(file).collect():
+            reached = min(p for p in positions[r.doc_id] if p >= reached)
+    assert reached == max(max(p) for p in positions.values())
+
+
 def test_shards_are_equal_and_gapless(spark):
     rows, docs = _documents(spark)
     placed = shard_by_bytes(docs, shards=7).collect()
