@@ -80,7 +80,7 @@ def nearest_neighbours(
     rows = usable_vectors(df, id_column, vector_column)
     # Of many equal vectors only the k + 1 smallest ids can be among anyone's k nearest.
     copies = Window.partitionBy("vector").orderBy("vec_id")
-    kept = rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy")
+    kept = rows.dropDuplicates(["vec_id", "vector"]).withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy")
     index = written(_with_buckets(kept, tables), "vector-index")
     queries = written(_with_buckets(rows.where(is_query), tables, probes), "vector-queries")
 
@@ -111,7 +111,7 @@ def _with_buckets(rows: DataFrame, tables: int, probes: int | None = None) -> Da
 
 
 def _compare(index: DataFrame, queries: DataFrame, k: int, rows_at_once: int = 5_000) -> DataFrame:
-    """The k nearest index rows of each query within each bucket; large buckets are compared in blocks."""
+    """The k nearest ids of each query within each bucket; large buckets are compared in blocks."""
     sizes = index.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / rows_at_once).cast("int").alias("blocks"))
     sizes = F.broadcast(sizes)  # one row per signed axis and table
     blocks = index.join(sizes, "bucket").select(
@@ -125,6 +125,7 @@ def _compare(index: DataFrame, queries: DataFrame, k: int, rows_at_once: int = 5
         query_ids, ids, scores = [], [], []
         if there.num_rows and asking.num_rows:
             there_ids = there["vec_id"].to_numpy()
+            repeated = len(np.unique(there_ids)) < len(there_ids)
             vectors, wanted = (
                 t["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(float).reshape(t.num_rows, -1)
                 for t in (there, asking)
@@ -132,7 +133,10 @@ def _compare(index: DataFrame, queries: DataFrame, k: int, rows_at_once: int = 5
             for query_id, query in zip(asking["vec_id"].to_pylist(), wanted):
                 distance = np.sqrt(np.square(vectors - query).sum(axis=1))
                 others = np.flatnonzero(there_ids != query_id)
-                best = others[np.lexsort((there_ids[others], distance[others]))[:k]]
+                best = others[np.lexsort((there_ids[others], distance[others]))]
+                if repeated:
+                    best = best[np.sort(np.unique(there_ids[best], return_index=True)[1])]
+                best = best[:k]
                 query_ids += [query_id] * len(best)
                 ids += there_ids[best].tolist()
                 scores += distance[best].tolist()
