@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewledger.llm import exact, language, mixing, neighbours, packing, scoring, sharding, simhash
+from brewledger.llm import exact, fill_in_middle, language, mixing, neighbours, packing, phrases, scoring, sharding, simhash, toxicity
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -82,3 +82,31 @@ def sharded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def gap_filling_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each document was cut for fill-in-the-middle training, with digests of the example and of the text rebuilt from it."""
+    made = fill_in_middle.fill_in_middle(_table(spark, source_dir, "documents"))
+    return made.select(
+        "doc_id",
+        F.col("units").alias("n"),
+        "form",
+        F.col("prefix_units").alias("prefix_chars"),
+        F.col("middle_units").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from two thirds of the labelled ones; the rest is held out."""
+    docs, labels = (_table(spark, source_dir, name) for name in ("documents", "labels"))
+    held_out = _id_remainder(3) == 1
+    model = toxicity.fit_toxicity(docs, labels.where(~held_out))
+    scores = toxicity.score_toxicity(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The strongest collocations of each language over all documents."""
+    return phrases.collocations(_table(spark, source_dir, "documents"))
