@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from brewledger.llm.rows import named, written
 
 UNKNOWN = "und"
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 1_000_000
 FILTER_BITS = 27  # 16 MB, whatever the corpus size
 
 _OTHER, _SPACE, _BREAK = 0, 1, 2
