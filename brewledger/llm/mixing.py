@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewledger.llm.rows import WORD, count_passed, from_row, named, with_row, written
@@ -63,34 +63,37 @@ def mix_sources(
     words; repeated rows are mixed separately; equal input gives the same mix again.
     Input columns with these names are replaced.  The driver handles one row per source.
     """
-    planned = _plan(docs, id_column, text_column, source_column, share, most_repeats, weights, block_words)
+    rows = with_row(docs, **_line_columns(id_column, text_column, source_column))
+    lengths = written(rows.drop("row"), "mix-lengths")
+    planned = _plan(rows, lengths, share, most_repeats, weights, block_words)
     return from_row(planned, "size", "source_size", "target", "pass_no", "words", "position")
 
 
+def _line_columns(id_column: str, text_column: str, source_column: str) -> dict[str, Column]:
+    """What decides a document's place in its source's line of words."""
+    source = named(source_column).cast("string")
+    return {
+        "group": F.when(source.isNull(), "-").otherwise(F.concat(F.lit("+"), source)),
+        "size": F.coalesce(F.regexp_count(named(text_column), F.lit(WORD)), F.lit(0)).cast("long"),
+        "turn": F.xxhash64(named(id_column), named(text_column)),
+    }
+
+
 def _plan(
-    docs: DataFrame,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    source_column: str = "source",
+    rows: DataFrame,
+    lengths: DataFrame,
     share: float = 1.5,
     most_repeats: int = 2,
     weights: tuple[float, ...] = WEIGHTS,
     block_words: int = 1024,
 ) -> DataFrame:
-    source = named(source_column).cast("string")
-    rows = with_row(
-        docs,
-        group=F.when(source.isNull(), "-").otherwise(F.concat(F.lit("+"), source)),
-        size=F.coalesce(F.regexp_count(named(text_column), F.lit(WORD)), F.lit(0)).cast("long"),
-        turn=F.xxhash64(named(id_column), named(text_column)),
-    )
-    lengths = written(rows.select("group", "size", "turn"), "mix-lengths")
+    """The use of each row of `rows` (group, size, turn and what else it carries); `lengths` has these three, written."""
     per_source = lengths.groupBy("group").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")).collect()
     per_source.sort(key=lambda r: (r.group == "-", r.group))
     sizes = [r["size"] for r in per_source]
     targets = share_targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))], share, most_repeats)
 
-    spark, plan, wanted = docs.sparkSession, [], []
+    spark, plan, wanted = rows.sparkSession, [], []
     for r, s, t in zip(per_source, sizes, targets):
         blocks = -(-s // block_words)
         passes, rest = divmod(round(t), max(1, s))
@@ -150,19 +153,40 @@ def schedule(spark, slots_per_source: list[tuple[str, int]]) -> DataFrame:
     return ranked.join(served, "group").where("turn_no < slots").select("group", "turn_no", F.col("id").alias("slot"))
 
 
-def mixed_documents(docs: DataFrame, text_column: str = "text", **options) -> DataFrame:
+def mixed_documents(
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    source_column: str = "source",
+    words_per_part: int = 4_000_000,
+    **options,
+) -> DataFrame:
     """The documents of the mix with the input's columns: repeated where the mix repeats them, absent where it takes none.
 
     The last document of a source's share is cut after the last word that fits.
     Rows come in the schedule's order, from partition to partition and within each, and are written so.
+    The mix is planned on lengths and digests alone; each text joins its plan once, and
+    moves once more, to its place in the order.
     """
-    order = ("position", "start")
-    used = _plan(docs, text_column=text_column, **options).where(F.col("words") > 0)
-    used = used.repartitionByRange(*order).sortWithinPartitions(*order)
+    columns = _line_columns(id_column, text_column, source_column)
+    rows = with_row(docs, **columns)
+    lengths = written(rows.drop("row"), "mix-lengths")
+    keys = ["turn"]
+    if not lengths.groupBy("turn").count().where("count > 1").isEmpty():
+        # Rows that repeat id and text need a number to tell them apart; ids that occur once never get here.
+        again = F.row_number().over(Window.partitionBy("turn").orderBy("group", "size"))
+        rows, lengths, keys = rows.withColumn("copy", again), written(lengths.withColumn("copy", again), "mix-copies"), ["turn", "copy"]
+    plan = written(_plan(lengths, lengths, **options).where("words > 0").select(*keys, "words", "position", "start"), "mix-plan")
+    last, words = plan.agg(F.max("position"), F.sum("words")).first()
+    parts = (words or 0) // words_per_part + 1
+    used = rows.select("row", "size", *keys).join(plan.hint("shuffle_hash"), keys)
+    used = used.repartitionById(parts, F.floor(F.col("position") * parts / ((last or 0) + 1)).cast("int"))
     text = F.col("row").getField(text_column)
     runs = F.split(text, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     leading = text.rlike(r"\A[\x20\x09-\x0D]").cast("int")
     cut = F.array_join(F.slice(runs, F.lit(1), (F.col("words") + leading).cast("int")), "")
-    return used.withColumn(
-        "row", F.col("row").withField(f"`{text_column}`", F.when(F.col("words") < F.col("size"), cut).otherwise(text))
-    ).transform(from_row)
+    return (
+        used.sortWithinPartitions("position", "start")
+        .withColumn("row", F.col("row").withField(f"`{text_column}`", F.when(F.col("words") < F.col("size"), cut).otherwise(text)))
+        .transform(from_row)
+    )
