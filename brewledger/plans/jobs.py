@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from brewledger.functions.headers import extra_columns, missing_columns, normalized_titles
 from brewledger.functions.tokens import null_tokens as null_token_columns
-from brewledger.operators import approx, changes, history, ingest, profiles, quality, reports
+from brewledger.operators import approx, changes, history, ingest, prices, profiles, quality, reports
 from brewledger.operators.clean import clean_sales as clean_layer, scrub_sentinels as scrub
 from brewledger.operators.curate import (
     attach_corrections,
@@ -25,7 +25,7 @@ from brewledger.operators.curate import (
     total_provenance as provenance,
 )
 from brewledger.operators.star import label_dimension
-from brewledger.plans import ingest_jobs
+from brewledger.plans import ingest_jobs, item_history
 from brewledger.plans.ingest_jobs import Feed
 from brewledger.plans.landing import LandingStore
 from brewledger.plans.publish import Publisher
@@ -495,6 +495,28 @@ def corrections_by_author(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.corrections_by_author(src.sales_corrections, src.landed_sales)
 
 
+# --- prices ----------------------------------------------------------------
+
+
+def item_dimension_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The item dimension with lasting keys and dated prices, built month by month; the last month twice, which changes nothing."""
+    root = new_run_folder(spark, "item_dimension_history")
+    publisher, name = Publisher(spark, root + "/tables"), f"dim_item_history_{uuid.uuid4().hex}"
+    curated = _warehouse(spark, source_dir).curated_sales
+    return item_history.build_months(publisher, curated, "gold", name, root + "/prices", again=1)
+
+
+def price_in_force(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each sale with the price last charged for its item."""
+    return prices.price_in_force(_warehouse(spark, source_dir).curated_sales)
+
+
+def location_price_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Periods in which two locations charged different prices for the same item."""
+    periods = prices.price_periods(_warehouse(spark, source_dir).curated_sales)
+    return prices.location_price_gaps(periods.checkpoint())  # a row per change of price
+
+
 # --- data tests ------------------------------------------------------------
 
 
