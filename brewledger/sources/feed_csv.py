@@ -71,6 +71,7 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     return raw.join(small_side(offsets), ["file_name", "_block"]).select(
         "file_name",
+        "_block",
         (F.col("_offset") + F.col("_row") - F.col("_first_row") + 1).cast(T.LongType()).alias("line_no"),
         "_line",
     )
@@ -81,27 +82,70 @@ def _without_return(line: str) -> Column:
     return F.regexp_replace(line, r"\r\z", "")
 
 
+# A quoted field from its opening quote on; a quote opens a field only at its start.
+_QUOTED = r'(^|,)"[^"]*+(?:""[^"]*+)*+"'
+
+
+def _left_open(line: Column) -> Column:
+    """Whether a quoted field is still open at the end of text that began outside one."""
+    return line.contains('"') & F.regexp_replace(line, _QUOTED, "$1_").rlike('(^|,)"')
+
+
+def _open_before(df: DataFrame, group: Sequence[str], order: str) -> DataFrame:
+    """Add whether a field is open before each row of a group: `_if_closed`, `_if_open` for both states at the group's start.
+
+    `_after_closed` and `_after_open` say what each row makes of either state: keep it, settle it, or turn it
+    round.  The last row that settles it counts, and how often later ones turn it.
+    """
+    place = Window.partitionBy(*group).orderBy(order)
+    before, so_far = place.rowsBetween(Window.unboundedPreceding, -1), place.rowsBetween(Window.unboundedPreceding, 0)
+    turns = (F.col("_after_closed") & ~F.col("_after_open")).cast("int")
+    settles = F.when(F.col("_after_closed") == F.col("_after_open"), F.struct(F.col("_after_closed").alias("open"), "_turns"))
+    known = df.withColumn("_turns", F.sum(turns).over(so_far)).withColumn("_settled", F.last(settles, ignorenulls=True).over(before))
+    turned = F.coalesce(F.lag("_turns").over(place), F.lit(0)) - F.coalesce("_settled._turns", F.lit(0))
+
+    def state(at_start: bool) -> Column:
+        return F.coalesce("_settled.open", F.lit(at_start)) != (turned % 2 == 1)
+
+    return known.withColumns({"_if_closed": state(False), "_if_open": state(True)}).drop("_turns", "_settled")
+
+
 def _whole_records(lines: DataFrame) -> DataFrame:
-    """Join the lines of records that quoted line breaks have cut apart; line_no is the record's first line.
+    """Join the lines of records that quoted line breaks have cut apart.
 
-    A record is complete after an even number of quotes.  Only files with a line of
-    odd quotes are put in order; all others keep their splits.
+    line_no is the record's first line, record_no counts records.  A quote inside a field that does
+    not begin with one is text.  Files in which no line leaves a field open keep their lines.  In the others
+    each split is put in order on its own, and one row per split carries the state to the next.
     """
-    odd = (F.regexp_count("_line", F.lit('"')) % 2).cast("int")
-    torn = small_side(lines.filter(odd == 1).select("file_name").distinct())
-    so_far = Window.partitionBy("file_name").orderBy("line_no")
-    quotes_before = F.coalesce(F.sum("_odd").over(so_far.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    marked = lines.withColumn("_after_closed", _left_open(F.col("_line")))
+    torn = small_side(marked.filter("_after_closed").select("file_name").distinct())
+    split = ["file_name", "_block"]
+    ordered = _open_before(
+        marked.join(torn, "file_name", "left_semi").withColumn("_after_open", _left_open(F.concat(F.lit('"'), "_line"))), split, "line_no"
+    )
+    after = [F.when(F.col(c), F.col("_after_open")).otherwise(F.col("_after_closed")).alias(n)
+             for c, n in (("_if_closed", "_after_closed"), ("_if_open", "_after_open"))]
+    splits = ordered.groupBy(*split).agg(
+        F.max_by(F.struct(*after), "line_no").alias("_end"), F.count_if(~F.col("_if_closed")).alias("_from_closed"), F.count_if(~F.col("_if_open")).alias("_from_open")
+    )
+    entered = _open_before(splits.select(*split, "_end.*", "_from_closed", "_from_open"), ["file_name"], "_block")
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    records = F.when(F.col("_if_closed"), F.col("_from_open")).otherwise(F.col("_from_closed"))
+    entered = entered.select(*split, F.col("_if_closed").alias("_entered_open"), F.coalesce(F.sum(records).over(earlier), F.lit(0)).alias("_earlier"))
+    starts = ~F.when(F.col("_entered_open"), F.col("_if_open")).otherwise(F.col("_if_closed"))
+    here = Window.partitionBy(*split).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
     joined = (
-        lines.join(torn, "file_name", "left_semi")
-        .withColumn("_odd", odd)
-        .withColumn("_start", F.when(quotes_before % 2 == 0, F.col("line_no")))
-        .withColumn("_start", F.max("_start").over(so_far.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("file_name", F.col("_start").alias("line_no"))
+        ordered.join(small_side(entered), split)
+        .withColumn("record_no", (F.col("_earlier") + F.sum(starts.cast("int")).over(here)).cast(T.LongType()))
+        .groupBy("file_name", "record_no")
         .agg(F.array_sort(F.collect_list(F.struct(F.col("line_no").alias("n"), "_line"))).alias("_lines"))
-        .select("file_name", "line_no", F.array_join(F.transform("_lines", lambda x: x["_line"]), "\n").alias("_line"))
+        .select(
+            "file_name", F.col("_lines")[0]["n"].alias("line_no"), "record_no",
+            F.array_join(F.transform("_lines", lambda x: x["_line"]), "\n").alias("_line"),
+        )
     )
-    whole = lines.join(torn, "file_name", "left_anti").unionByName(joined)
-    return whole.withColumn("_line", _without_return("_line"))
+    plain = lines.join(torn, "file_name", "left_anti").select("file_name", "line_no", F.col("line_no").alias("record_no"), "_line")
+    return plain.unionByName(joined).withColumn("_line", _without_return("_line"))
 
 
 def _parse_lines(lines: DataFrame, widths: Sequence[int], columns: Sequence[str], tokens: Sequence[str]) -> DataFrame:
@@ -142,9 +186,12 @@ def read_feed_csv(
     feed_files: DataFrame,
     columns: Sequence[str] = SALES_COLUMNS,
     tokens: Sequence[str] = MISSING_TOKENS,
+    number: str = "line_no",
 ) -> DataFrame:
     """Data lines of every CSV file under `path`: batch_id, line_no and `columns` as text.
 
+    With `number` "record_no", records are numbered instead, so that line breaks inside fields don't count.
+
     `feed_files` (batch_id, file_name, header_line) lists the files expected;
     a listed file that is absent fails the read.  line_no counts the header as
     line 1.  Empty cells and missing-value tokens become NULL, and a column
@@ -164,7 +211,7 @@ def read_feed_csv(
     lines = (
         numbered.filter((F.col("line_no") > 1) & (F.col("_line") != ""))
         .join(per_file, "file_name")
-        .select("batch_id", "line_no", "_header", "_line")
+        .select("batch_id", number, "_header", "_line")
     )
     return _parse_lines(lines, widths, columns, tokens)
 

@@ -1,7 +1,10 @@
 """CSV readers: headers by name, RFC 4180 quoting, strict field counts and typed loads."""
 
+import csv
 import datetime as dt
+import io
 import os
+import random
 from decimal import Decimal
 
 import pytest
@@ -170,3 +173,31 @@ def test_carriage_returns_end_lines_but_stay_inside_quotes(spark, scratch):
     write(scratch, "w.csv", header + '\r\nTXN_1," Iced\r\nTea ",1,2.50,2.50,Cash,In\tstore,2024-02-01\r\nTXN_2,Pie,1,1,1,Cash,Patio,2024-02-02\r\n')
     got = read_sales_csv(spark, scratch).select("transaction_id", "line_no", "item", "transaction_date").collect()
     assert sorted(map(tuple, got)) == [("TXN_1", 2, " Iced\r\nTea ", "2024-02-01"), ("TXN_2", 4, "Pie", "2024-02-02")]
+
+
+def test_stray_quotes_are_text_beside_quoted_line_breaks(spark, scratch):
+    """Made-up fields full of quotes, commas and line breaks, read in splits of a few lines, against Python's reader."""
+    random.seed(3)
+    text = ",".join(SALES_COLUMNS) + "\n"
+    for n in range(600):
+        fields = [f"K{n}"]
+        for _ in SALES_COLUMNS[1:]:
+            inner = "".join(random.choice(['Cup 5"', "x", " ", '"', '""', ",", "\n", "é", "a"]) for _ in range(random.randint(0, 4)))
+            quoted = random.random() < 0.2 or any(c in inner for c in ",\n") or inner.startswith('"')
+            fields.append('"' + inner.replace('"', '""') + '"' if quoted else inner)
+        text += ",".join(fields) + "\n"
+    write(scratch, "odd.csv", text)
+    write(scratch, "plain.csv", ",".join(SALES_COLUMNS) + '\nP1,Cup 5",1,2,2,Cash,Bar,2024-01-01\nP2,"Pie",1,2,2,Cash,a"b"c,2024-01-01\n')
+    files = listing(spark, *[(i, name, ",".join(SALES_COLUMNS)) for i, name in enumerate(("odd.csv", "plain.csv"))])
+    want = []
+    for batch, name in enumerate(("odd.csv", "plain.csv")):
+        with open(os.path.join(scratch, name), encoding="utf-8", newline="") as f:
+            records = list(csv.reader(io.StringIO(f.read(), newline="")))[1:]
+        want += [(batch, number, *[v or None for v in fields]) for number, fields in enumerate(records, 2)]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        got = read_feed_csv(spark, scratch, files, number="record_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(map(tuple, got)) == want
