@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brewledger.functions.joins import small_side
 from brewledger.llm.rows import ascii_lower, from_row, named, split_by_id, with_row, written
 from brewledger.plans.workspace import new_run_folder
 
@@ -96,10 +97,13 @@ def exact_duplicates(
     registry = TextRegistry(docs.sparkSession, new_run_folder(docs.sparkSession, "exact-dedup"))
     registry.add(rows.select("doc_id", "digest", "file"))
     arrived = docs.sparkSession.read.schema("doc_id " + rows.schema["doc_id"].dataType.simpleString() + ", digest string")
-    decided = arrived.parquet(f"{registry.folder}/arrivals").join(registry.groups(), "digest")
+    groups = written(registry.groups(), "digest-groups")
+    decided = arrived.parquet(f"{registry.folder}/arrivals").join(groups, "digest")
 
-    # Minimum and maximum are taken in each task first, so a text's many copies do not meet in one.
-    compared = rows.groupBy("digest").agg(F.min("content").alias("low"), F.max("content").alias("high"))
+    # Only texts whose digest occurs again are compared.  Minimum and maximum are taken in each task
+    # first, so a text's many copies do not meet in one.
+    again = small_side(groups.where("group_size > 1").select(F.xxhash64("digest").alias("_again")))
+    compared = rows.join(again, F.xxhash64("digest") == F.col("_again"), "left_semi").groupBy("digest").agg(F.min("content").alias("low"), F.max("content").alias("high"))
     clashes = written(compared.where("low <> high").select("digest"), "digest-clashes")
     if not clashes.isEmpty():
         apart = rows.join(clashes, "digest", "left_semi")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brewledger.functions.joins import small_side
 from brewledger.plans.workspace import new_run_folder
 
 SPACES = r"[\x20\x09-\x0D]+"
@@ -34,8 +35,9 @@ def split_by_id(docs: DataFrame, ids: DataFrame, id_column: str, text_column: st
 
     `ids` has each doc_id, null included, with the number `n` of its rows and whether it is `kept`.
     """
-    once = ids.where("kept and n = 1").select(F.col("doc_id").alias("_kept"))
-    kept = docs.join(once, named(id_column).eqNullSafe(once["_kept"]), "left_semi")
+    # The ids that go are few where most documents stay; while they are proven small, no text moves for them.
+    leaving = small_side(ids.where("n > 1 or not kept").select(F.col("doc_id").alias("_leaving")))
+    kept = docs.join(leaving, named(id_column).eqNullSafe(leaving["_leaving"]), "left_anti")
     again = ids.where("n > 1").select(F.col("doc_id").alias("again"))
     if again.isEmpty():
         return kept, None
