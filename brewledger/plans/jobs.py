@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from brewledger.functions.headers import extra_columns, missing_columns, normalized_titles
 from brewledger.functions.tokens import null_tokens as null_token_columns
-from brewledger.operators import approx, changes, history, ingest, prices, profiles, quality, reports
+from brewledger.operators import approx, changes, history, ingest, journeys, prices, profiles, quality, reports, summaries
 from brewledger.operators.clean import clean_sales as clean_layer, scrub_sentinels as scrub
 from brewledger.operators.curate import (
     attach_corrections,
@@ -25,14 +25,14 @@ from brewledger.operators.curate import (
     total_provenance as provenance,
 )
 from brewledger.operators.star import label_dimension
-from brewledger.plans import ingest_jobs, item_history
+from brewledger.plans import daily_refresh, ingest_jobs, item_history
 from brewledger.plans.ingest_jobs import Feed
 from brewledger.plans.landing import LandingStore
 from brewledger.plans.publish import Publisher
 from brewledger.plans.warehouse import PublishedWarehouse, Warehouse, checked_refresh as refresh, row_count_frame
 from brewledger.plans.workspace import new_run_folder, shared_root
 from brewledger.schema import KEY, MISSING_TOKENS, SALES_COLUMNS, TEXT_VALUE_COLUMNS
-from brewledger.sources.tables import SalesSources
+from brewledger.sources.tables import SalesSources, read_table
 
 
 def _sources(spark: SparkSession, source_dir: str) -> SalesSources:
@@ -517,6 +517,32 @@ def location_price_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return prices.location_price_gaps(periods.checkpoint())  # a row per change of price
 
 
+# --- kept current ------------------------------------------------------------
+
+
+def refresh_touched_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily mart after the newest feed file was ingested, with only the days renewed that it touched."""
+    src = _sources(spark, source_dir)
+    root = new_run_folder(spark, "refresh_touched_days")
+    return daily_refresh.ingest_newest_file(
+        Publisher(spark, root + "/tables"), src.landed_sales, _feed(src), src.sales_corrections,
+        "landing", f"refreshed_{uuid.uuid4().hex}", root + "/daily_sales",
+    )
+
+
+def sales_counts_any_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct sales of every period and location, from stored summaries of each day."""
+    wh = _warehouse(spark, source_dir)
+    folder = new_run_folder(spark, "sales_counts_any_period")
+    summaries.daily_summaries(wh.fact_sales, wh.dim_date, wh.dims_small).write.parquet(folder)
+    return summaries.sales_counts(spark.read.parquet(folder))
+
+
+def completed_journeys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users who went from sign-up through view and click to purchase without an error in between."""
+    return journeys.completed_journeys(read_table(spark, source_dir, "events"))
+
+
 # --- data tests ------------------------------------------------------------
 
 
@@ -532,6 +558,7 @@ def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _warehouse(spark, source_dir)
+    wh.fact_sales = wh.fact_sales.checkpoint()  # each of the four tests reads the fact
     return quality.orphan_keys(wh.relations(), quality.DECLARED_TESTS, parents_small=wh.dims_small)
 
 
