@@ -96,7 +96,7 @@ def out_of_place(profile: np.ndarray, languages: list[tuple[str, np.ndarray, np.
     `languages` has each language's grams in sorted order and their ranks.  A gram that a language lacks is PROFILE_SIZE places off.
     """
     here = np.arange(len(profile))
-    best, least = UNKNOWN, 1.0
+    best, least = languages[0][0] if languages else UNKNOWN, 1.0
     for name, grams, ranks in languages:
         at = np.minimum(np.searchsorted(grams, profile), len(grams) - 1)
         off = np.where(grams[at] == profile, np.abs(ranks[at] - here), PROFILE_SIZE)
@@ -124,8 +124,8 @@ def identify_languages(
 ) -> DataFrame:
     """doc_id, lang_pred and score (0 to 1) of every row, from its whole text.
 
-    A text without letters, or that shares no n-gram with any profile, is `und` with score 0.  Equal distances go to
-    the first language in code point order.
+    A text without letters is `und` with score 0.  Equal distances go to the first language in code
+    point order, also for a text that shares no n-gram with any profile; its score is 0.
     """
     rows = docs.select(named(id_column).alias("doc_id"), named(text_column).cast("string").alias("text"))
 
@@ -143,15 +143,15 @@ def identify_languages(
 
 
 def keep_identified(
-    docs: DataFrame, profiles: dict[str, list[int]], text_column: str = "text", least_score: float = 0.0
+    docs: DataFrame, profiles: dict[str, list[int]], text_column: str = "text", above: float = 0.0
 ) -> DataFrame:
-    """The rows of `docs` whose text has a recognised language with at least `least_score`, unchanged."""
+    """The rows of `docs` whose text has letters and a language that scores above `above`, unchanged."""
     place = docs.columns.index(text_column)
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages = _sorted_profiles(profiles)
         for batch in batches:
             found = [_identify(text.as_py(), languages) for text in batch.column(place)]
-            yield batch.filter(pa.array([name != UNKNOWN and score >= least_score for name, score in found], pa.bool_()))
+            yield batch.filter(pa.array([name != UNKNOWN and score > above for name, score in found], pa.bool_()))
 
     return docs.mapInArrow(kept, docs.schema)
