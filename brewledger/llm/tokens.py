@@ -61,7 +61,7 @@ class WordwiseTokenizer:
     the constructor checks on a sample.  Ids come as packed unsigned 32-bit little-endian bytes.
     """
 
-    def __init__(self, tokenizer_file: str, most_remembered: int = 1_000_000, longest_remembered: int = 48):
+    def __init__(self, tokenizer_file: str, most_remembered: int = 500_000, longest_remembered: int = 48):
         tokenizer = Tokenizer.from_file(tokenizer_file)
         self._known = _Encoded(tokenizer, most_remembered, longest_remembered)
         self._folds = self._known.split("AZ") == ["az"]
