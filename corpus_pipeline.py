@@ -10,8 +10,14 @@ from brewledger.llm.queries import default_tokenizer
 from brewledger.plans.workspace import new_run_folder
 
 
+def expect_long_rows(spark: SparkSession) -> None:
+    """Hand Python workers fewer documents at once than Spark's default of 10,000, as some are very long."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents whose text is in no language that the labelled documents teach."""
+    expect_long_rows(spark)
     return language.keep_identified(docs, language.language_profiles(docs))
 
 
@@ -22,6 +28,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
+    expect_long_rows(spark)
     return simhash.keep_one_of_each(docs, shingle_words=4, max_distance=4)
 
 
@@ -33,6 +40,7 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Token ids of the training sequences, piece by piece, as unsigned 16-bit numbers."""
+    expect_long_rows(spark)
     return packing.pack_documents(docs, default_tokenizer(), id_type="<u2")
 
 
