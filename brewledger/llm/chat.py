@@ -24,6 +24,8 @@ def fold_messages(events: DataFrame) -> DataFrame:
     it and `edit` replaces it.  So the final text is that of the last event that
     is no delta and of all deltas after it.  The role is the last one given.
     Null texts add nothing, and deltas without a start count from the log's beginning.
+    An event delivered again counts once; of different events of a message with the same
+    seq, one that begins or replaces the text goes before a delta, and then the greatest text.
     """
     fresh = F.col("kind") != DELTA
     log = F.array_sort(F.collect_list(F.struct("seq", fresh.alias("fresh"), F.coalesce("text", F.lit("")).alias("text"))))
@@ -32,7 +34,9 @@ def fold_messages(events: DataFrame) -> DataFrame:
         F.max(F.when(fresh, F.col("seq"))).alias("since"),
         F.max_by("role", F.when(F.col("role").isNotNull(), F.col("seq"))).alias("role"),
     )
-    last = F.filter("log", lambda e: F.col("since").isNull() | (e["seq"] >= F.col("since")))
+    repeated = lambda e, i: F.coalesce(F.get("log", i + 1)["seq"] == e["seq"], F.lit(False))
+    once = F.filter("log", lambda e, i: ~repeated(e, i))
+    last = F.filter(once, lambda e: F.col("since").isNull() | (e["seq"] >= F.col("since")))
     return folded.select(
         "conv_id", "message", "role", F.array_join(F.transform(last, lambda e: e["text"]), "").alias("text")
     )
@@ -53,7 +57,8 @@ def format_conversations(messages: DataFrame) -> DataFrame:
 
     `messages` has conv_id, message, role and text.  Returns conv_id,
     `formatted`, and `loss_spans`: start and length in characters of every
-    assistant text, in order.  Null roles and texts count as empty.  Control
+    assistant text, in order.  Turns with the same message number follow each other by role and text,
+    assistant turns last.  Null roles and texts count as empty.  Control
     strings inside roles and texts are escaped; read_turns gives them back.
     """
     role, text = (escape(F.coalesce(F.col(c), F.lit(""))) for c in ("role", "text"))
@@ -65,9 +70,9 @@ def format_conversations(messages: DataFrame) -> DataFrame:
         text.alias("text"),
     )
     length = F.char_length("head") + F.char_length("text") + len(END)
-    earlier = Window.partitionBy("conv_id").orderBy("message").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("conv_id").orderBy("message", "learn", "head", "text").rowsBetween(Window.unboundedPreceding, -1)
     start = (F.coalesce(F.sum(length).over(earlier), F.lit(0)) + F.char_length("head")).cast("int")
-    turn = F.struct("message", "learn", "start", F.concat("head", "text", F.lit(END)).alias("turn"), F.char_length("text").alias("length"))
+    turn = F.struct("start", "learn", F.concat("head", "text", F.lit(END)).alias("turn"), F.char_length("text").alias("length"))
     whole = turns.withColumn("start", start).groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
     learned = F.filter("turns", lambda t: t["learn"])
     return whole.select(

@@ -48,5 +48,30 @@ def test_turns_and_loss_text_read_back(spark):
         assert r.learned == "".join(text for role, text in mine if role == "assistant")
 
 
+def test_events_delivered_again_count_once(spark):
+    # Made-up log in which every event arrives twice, and one edit shares its number with a delta.
+    log = [
+        (1, 1, 1, "start", "assistant", "wrong", None),
+        (1, 1, 2, "edit", None, "right", None),
+        (1, 1, 3, "delta", None, "!", None),
+        (1, 2, 4, "delta", None, "lost", None),
+        (1, 2, 4, "edit", "user", "kept", None),
+    ]
+    found = chat.fold_messages(spark.createDataFrame(log + log, EVENTS)).orderBy("message").collect()
+    assert [(r.role, r.text) for r in found] == [("assistant", "right!"), ("user", "kept")]
+
+
+def test_turns_that_share_a_number_keep_their_loss_text(spark):
+    # Made-up turns of different lengths, all with the same or no message number.
+    rows = [(1, n, role, text) for n in (3, None) for role, text in (("assistant", "C"), ("user", "a longer question"), ("assistant", "Bee"), (None, "x"), ("assistant", "C"))]
+    formatted = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, message int, role string, text string"))
+    found = formatted.select(
+        chat.read_turns(F.col("formatted")).alias("turns"), chat.masked_text(F.col("formatted"), F.col("loss_spans")).alias("learned")
+    ).first()
+    half = [("", "x"), ("user", "a longer question"), ("assistant", "Bee"), ("assistant", "C"), ("assistant", "C")]
+    assert [(t.role, t.text) for t in found.turns] == half + half
+    assert found.learned == "BeeCCBeeCC"
+
+
 def test_no_conversations(spark):
     assert chat.format_conversations(chat.fold_messages(spark.createDataFrame([], EVENTS))).count() == 0
