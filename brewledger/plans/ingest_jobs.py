@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brewledger.functions.joins import small_side
-from brewledger.functions.ranks import number_in_order
 from brewledger.operators.ingest import (
     INVALID_KEY,
     LOADED,
@@ -227,23 +226,13 @@ def upsert_first_valid_file(landed: DataFrame, feed: Feed) -> DataFrame:
     return merge_upserts(landed, prepare_lines(lines))
 
 
-def commit_groups(status: DataFrame, committed: DataFrame, files_per_commit: int) -> list[tuple[int, int]]:
-    """(first, last) batch_id of each pending commit group of loaded files, in batch order.
-
-    Only group boundaries reach the driver: one row per group of
-    `files_per_commit` files.
-    """
+def commit_groups(status: DataFrame, committed: DataFrame, files_per_commit: int) -> list[list[int]]:
+    """The batch_ids of each pending commit of loaded files, in batch order: one number per file reaches the driver."""
     pending = status.filter(F.col("status") == LOADED).select("batch_id").join(
         committed.select("batch_id"), "batch_id", "left_anti"
     )
-    numbered = number_in_order(pending, "batch_id", "_n")
-    groups = (
-        numbered.groupBy(F.floor((F.col("_n") - 1) / files_per_commit).alias("_g"))
-        .agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi"))
-        .orderBy("_g")
-        .collect()
-    )
-    return [(int(r.lo), int(r.hi)) for r in groups]
+    ids = [int(r.batch_id) for r in pending.orderBy("batch_id").collect()]
+    return [ids[i : i + files_per_commit] for i in range(0, len(ids), files_per_commit)]
 
 
 def resumable_ingest(
@@ -254,6 +243,7 @@ def resumable_ingest(
 ) -> bool:
     """Commit valid files in batch order, groups of `files_per_commit` at a time.
 
+    The lines of all pending files are staged in one write, so a commit only adds a log record.
     Files already in the store's log are skipped, so a restarted run resumes
     after the last committed file; re-applying one would change nothing anyway.
     With `stop_after_batch`, the run stops right after the commit that reaches
@@ -262,21 +252,17 @@ def resumable_ingest(
     done.
     """
     status = feed.status().checkpoint()
-    loaded = status.filter(F.col("status") == LOADED).select("batch_id")
-    # Validated lines are written once, a folder per file, so each commit reads its own files only.
-    prepared = f"{store.root}/prepared/{uuid.uuid4().hex}"
-    valid = prepare_lines(feed.lines.join(small_side(loaded), "batch_id", "left_semi"))
-    valid.repartition("batch_id").write.partitionBy("batch_id").parquet(prepared)
-    lines = store.spark.read.schema(FEED_LINES_SCHEMA).parquet(prepared)
-    for lo, hi in commit_groups(status, store.log(), files_per_commit):
-        if stop_after_batch is not None and lo > stop_after_batch:
+    committed = store.log().select("batch_id").checkpoint()
+    groups = commit_groups(status, committed, files_per_commit)
+    if not groups:
+        return True
+    pending = status.filter(F.col("status") == LOADED).select("batch_id").join(committed, "batch_id", "left_anti")
+    staged = store.stage(prepare_lines(feed.lines.join(small_side(pending), "batch_id", "left_semi")))
+    for batch_ids in groups:
+        if stop_after_batch is not None and batch_ids[0] > stop_after_batch:
             return False
-        batch_ids = [
-            int(r.batch_id)
-            for r in loaded.filter(F.col("batch_id").between(lo, hi)).collect()
-        ]
-        store.commit(lines.filter(F.col("batch_id").between(lo, hi)), batch_ids)
-        if stop_after_batch is not None and hi >= stop_after_batch:
+        store.commit_staged(staged, batch_ids)
+        if stop_after_batch is not None and batch_ids[-1] >= stop_after_batch:
             return False
     return True
 

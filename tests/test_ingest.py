@@ -145,6 +145,17 @@ def test_resume_after_a_stop_matches_one_run(spark, scratch):
     assert as_dict(restarted.current()) == as_dict(apply_all(spark.read.parquet(base), f))
 
 
+def test_many_files_are_staged_in_one_write_and_committed_one_by_one(spark, scratch):
+    base = _write_base(spark, os.path.join(scratch, "base"))
+    f = feed(spark, files(*[(b, HEADER) for b in range(1, 7)]), [line(b, 2, f"TXN_{b}", item=str(b)) for b in range(1, 7)])
+    store = LandingStore(spark, os.path.join(scratch, "landing"), base)
+    assert resumable_ingest(store, f, stop_after_batch=4) is False
+    assert len(os.listdir(store.log_path)) >= 4 and len([d for d in os.listdir(store.lines_path) if "=" in d]) == 1
+    assert {r.batch_id for r in store.committed_lines().collect()} == {1, 2, 3, 4}
+    assert resumable_ingest(store, f) is True
+    assert as_dict(store.current()) == as_dict(apply_all(spark.read.parquet(base), f))
+
+
 def test_an_unfinished_commit_is_invisible(spark, scratch):
     base = _write_base(spark, os.path.join(scratch, "base"))
     store = LandingStore(spark, os.path.join(scratch, "landing"), base)
