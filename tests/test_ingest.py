@@ -326,3 +326,13 @@ def test_lateness_survives_a_restart_without_new_files(spark, scratch):
     run = lambda: feed_stream.stream_lateness(spark, folder, f.feed_files, scratch + "/out", scratch + "/checkpoint").collect()
     first = run()
     assert len(first) == 1 and run() == first
+
+
+def test_a_backlog_takes_as_many_micro_batches_however_many_files_it_has(spark, scratch):
+    f = feed(spark, files(*[(b, HEADER) for b in range(40)]), [line(b, 2, f"TXN_{b}", date="2024-01-01") for b in range(40)])
+    folder = os.path.join(scratch, "feed")
+    f.lines.repartition("batch_id").write.partitionBy("batch_id").parquet(folder)
+    portion = feed_stream.files_per_portion(f.feed_files, 4)
+    got = feed_stream.stream_lateness(spark, folder, f.feed_files, scratch + "/out", scratch + "/checkpoint", files_per_trigger=portion)
+    assert got.count() == 40 and got.where("late_lines = 1").count() == 40
+    assert len([d for d in os.listdir(scratch + "/out") if d.startswith("v-")]) == 4
