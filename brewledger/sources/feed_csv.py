@@ -10,6 +10,7 @@ earlier splits of the same file, and a line's place inside its split comes from
 Every data line is then parsed with Spark's CSV parser against the width of its
 own file's header, and values are picked by normalised header name.  Lines that
 a quoted line break has cut apart are joined again first, in the files that have any.
+The small tables about files and splits are checkpointed, as each would otherwise read all text again wherever it is used.
 """
 
 from __future__ import annotations
@@ -69,7 +70,7 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     offsets = splits.select(
         "file_name", "_block", "_first_row", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
     )
-    return raw.join(small_side(offsets), ["file_name", "_block"]).select(
+    return raw.join(small_side(offsets.checkpoint()), ["file_name", "_block"]).select(
         "file_name",
         "_block",
         (F.col("_offset") + F.col("_row") - F.col("_first_row") + 1).cast(T.LongType()).alias("line_no"),
@@ -118,7 +119,7 @@ def _whole_records(lines: DataFrame) -> DataFrame:
     each split is put in order on its own, and one row per split carries the state to the next.
     """
     marked = lines.withColumn("_after_closed", _left_open(F.col("_line")))
-    torn = small_side(marked.filter("_after_closed").select("file_name").distinct())
+    torn = small_side(marked.filter("_after_closed").select("file_name").distinct().checkpoint())
     split = ["file_name", "_block"]
     ordered = _open_before(
         marked.join(torn, "file_name", "left_semi").withColumn("_after_open", _left_open(F.concat(F.lit('"'), "_line"))), split, "line_no"
@@ -135,7 +136,7 @@ def _whole_records(lines: DataFrame) -> DataFrame:
     starts = ~F.when(F.col("_entered_open"), F.col("_if_open")).otherwise(F.col("_if_closed"))
     here = Window.partitionBy(*split).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
     joined = (
-        ordered.join(small_side(entered), split)
+        ordered.join(small_side(entered.checkpoint()), split)
         .withColumn("record_no", (F.col("_earlier") + F.sum(starts.cast("int")).over(here)).cast(T.LongType()))
         .groupBy("file_name", "record_no")
         .agg(F.array_sort(F.collect_list(F.struct(F.col("line_no").alias("n"), "_line"))).alias("_lines"))
@@ -207,7 +208,7 @@ def read_feed_csv(
     ]
     numbered = _whole_records(_numbered_lines(spark, path))
     headers = numbered.filter(F.col("line_no") == 1).select("file_name", F.col("_line").alias("_header"))
-    per_file = small_side(headers.join(listed, "file_name"))
+    per_file = small_side(headers.join(listed, "file_name").checkpoint())
     lines = (
         numbered.filter((F.col("line_no") > 1) & (F.col("_line") != ""))
         .join(per_file, "file_name")
@@ -235,7 +236,7 @@ def read_sales_csv(
     """
     numbered = _whole_records(_numbered_lines(spark, path))
     headers = small_side(
-        numbered.filter(F.col("line_no") == 1).select("file_name", F.col("_line").alias("_header"))
+        numbered.filter(F.col("line_no") == 1).select("file_name", F.col("_line").alias("_header")).checkpoint()
     )
     widths = [r.w for r in headers.select(F.size(F.split("_header", ",", -1)).alias("w")).distinct().collect()]
     lines = (
