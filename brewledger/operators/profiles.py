@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,35 +77,25 @@ def column_profile(df: DataFrame) -> DataFrame:
     """Per column: non_null, distinct_values, min_value and max_value rendered as text.
 
     Minimum and maximum follow the column's own type order; decimals keep their
-    scale and dates are written yyyy-MM-dd.  Distinct counts are exact.  All
-    columns are profiled by one aggregation over one scan; Spark evaluates
-    the several exact distinct counts with an expand step and a partial
-    aggregation before the shuffle.
+    scale and dates are written yyyy-MM-dd.  Distinct counts are exact.  Each
+    column is read and grouped on its own, which exchanges its distinct values
+    with their counts and nothing of the other columns.
     """
-    fields = df.schema.fields
-    aggs = []
-    for i, field in enumerate(fields):
-        c = F.col(field.name)
-        aggs += [
-            F.count(c).alias(f"_nn{i}"),
-            F.count_distinct(c).alias(f"_nd{i}"),
-            F.min(c).alias(f"_min{i}"),
-            F.max(c).alias(f"_max{i}"),
-        ]
-    wide = df.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(field.name).alias("column_name"),
-                F.col(f"_nn{i}").cast(T.LongType()).alias("non_null"),
-                F.col(f"_nd{i}").cast(T.LongType()).alias("distinct_values"),
-                as_text(F.col(f"_min{i}"), field.dataType).alias("min_value"),
-                as_text(F.col(f"_max{i}"), field.dataType).alias("max_value"),
-            )
-            for i, field in enumerate(fields)
-        ]
+    return reduce(DataFrame.unionByName, [_profile_of(df, field) for field in df.schema.fields])
+
+
+def _profile_of(df: DataFrame, field: T.StructField) -> DataFrame:
+    value = F.col("value")
+    values = df.select(F.col(f"`{field.name}`").alias("value")).filter(value.isNotNull()).groupBy("value").agg(F.count(F.lit(1)).alias("_rows"))
+    return values.agg(
+        F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_values"), F.min(value).alias("_min"), F.max(value).alias("_max")
+    ).select(
+        F.lit(field.name).alias("column_name"),
+        F.coalesce("_rows", F.lit(0)).cast(T.LongType()).alias("non_null"),
+        F.col("_values").cast(T.LongType()).alias("distinct_values"),
+        as_text(F.col("_min"), field.dataType).alias("min_value"),
+        as_text(F.col("_max"), field.dataType).alias("max_value"),
     )
-    return wide.select(F.explode(rows).alias("_r")).select("_r.*")
 
 
 def colliding_rows(df: DataFrame, column: str) -> DataFrame:

@@ -121,6 +121,11 @@ def test_clean_columns_are_profiled(wh):
     assert rows["total_spent"] == (3, 3, "3.0000", "6.0000")
 
 
+def test_profiling_exchanges_no_copies_of_whole_rows(wh):
+    plan = profiles.column_profile(wh.clean_sales)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan
+
+
 def test_wide_rows_carry_member_names(wh):
     wide = reports.sales_wide(wh.fact_sales, wh.dim_date, wh.dim_item, wh.dim_payment_method, wh.dim_location)
     rows = {r.transaction_id: (r.full_date, r.day_name, r.item_name, r.location_name) for r in wide.collect()}
