@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from brewledger.functions.partitions import dealt_by
 from brewledger.functions.text import trim_blanks
 from brewledger.schema import KEY
 
@@ -29,27 +30,26 @@ def usual_price(sales: DataFrame, by: Sequence[str]) -> DataFrame:
     return counts.groupBy(*by).agg(F.max_by("price_per_unit", F.struct("_n", -F.col("price_per_unit"))).alias("price_per_unit"))
 
 
-def price_in_force(curated: DataFrame) -> DataFrame:
+def price_in_force(curated: DataFrame, rows: int | None = None) -> DataFrame:
     """Each dated sale of a named item with the price last charged for the item before it.
 
     Sales of an item follow each other by day, then by transaction_id.  An item's day is
     ordered on its own; the last price of earlier days reaches it as one row per item and day, so
-    the sales of a popular item are spread over its days.
+    the sales of a popular item are spread over its days.  Sales are exchanged once, by item and day, and
+    joined in the order that their days were sorted in, so a task sorts them once.  `rows`, about how many
+    rows `curated` has, is counted if not given.
     """
-    sales = named_sales(curated, "item").select(KEY, "item_name", "transaction_date", "price_per_unit")
     day = ["item_name", "transaction_date"]
+    sales = named_sales(curated, "item").select(KEY, *day, "price_per_unit")
+    sales = dealt_by(sales, *day, rows=curated.count() if rows is None else rows)
     closing = sales.groupBy(*day).agg(
         F.max_by("price_per_unit", F.when(F.col("price_per_unit").isNotNull(), F.col(KEY))).alias("_closing")
     )
     earlier_days = Window.partitionBy("item_name").orderBy("transaction_date").rowsBetween(Window.unboundedPreceding, -1)
     carried = closing.select(*day, F.last("_closing", ignorenulls=True).over(earlier_days).alias("_carried"))
     earlier_today = Window.partitionBy(*day).orderBy(KEY).rowsBetween(Window.unboundedPreceding, -1)
-    return sales.join(carried, day).select(
-        KEY,
-        *day,
-        "price_per_unit",
-        F.coalesce(F.last("price_per_unit", ignorenulls=True).over(earlier_today), "_carried").alias("price_in_force"),
-    )
+    today = sales.withColumn("_today", F.last("price_per_unit", ignorenulls=True).over(earlier_today))
+    return today.join(carried, day).select(KEY, *day, "price_per_unit", F.coalesce("_today", "_carried").alias("price_in_force"))
 
 
 def price_periods(curated: DataFrame) -> DataFrame:

@@ -50,6 +50,11 @@ def test_price_in_force_is_the_last_one_charged(made):
     assert sorted(map(tuple, price_in_force(curated).collect())) == sorted(want)
 
 
+def test_sales_in_one_task_stay_few_as_the_table_grows(made):
+    plan = price_in_force(made[0], rows=25_000_000)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [item_name" in plan and "], 100" in plan
+
+
 def test_price_gaps_equal_a_comparison_day_by_day(made):
     curated, named = made
     charged = defaultdict(list)
