@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from brewledger.functions import partitions
 from brewledger.operators import approx
 from brewledger.operators.star import dimension_members
 from brewledger.plans import jobs
@@ -126,3 +127,10 @@ def test_correction_effect_matches_two_builds(spark, small_dir):
         assert r.revenue_change == r.revenue_with - r.revenue_without
         changed += r.revenue_change != 0
     assert changed > 0
+
+
+def test_unique_checks_group_a_bounded_number_of_keys_in_a_task(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 100)
+    parts = math.ceil(SalesSources(spark, small_dir).landed_sales.count() / 100)
+    plan = jobs.check_unique(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert parts > 8 and "RepartitionByExpression [transaction_id" in plan and f"], {parts}" in plan
