@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brewledger.functions.joins import small_side
+from brewledger.functions.partitions import dealt_by
 from brewledger.operators.ingest import (
     INVALID_KEY,
     LOADED,
@@ -277,7 +278,7 @@ def batch_summary(landed: DataFrame, feed: Feed) -> DataFrame:
     status = feed.status()
     keys = feed.lines.filter(F.col(KEY).isNotNull()).select(KEY, "batch_id")
     per_file_keys = (
-        keys.repartition(KEY).groupBy(KEY, "batch_id").agg(F.lit(1).alias("_one")).drop("_one")
+        dealt_by(keys, KEY, rows=feed.lines.count()).groupBy(KEY, "batch_id").agg(F.lit(1).alias("_one")).drop("_one")
     )
     distinct_keys = per_file_keys.groupBy("batch_id").agg(F.count(F.lit(1)).alias("distinct_keys"))
     loaded_keys = per_file_keys.join(

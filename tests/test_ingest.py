@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from brewledger.functions import partitions
 from brewledger.functions.ranks import min_of_later, number_in_order
 from brewledger.operators.clean import clean_sales
 from brewledger.operators.ingest import (
@@ -114,6 +115,14 @@ def test_summary_counts_new_and_updated_keys(spark):
     assert got == {1: (3, 2, "loaded", 1, 1), 2: (2, 2, "loaded", 1, 1), 3: (1, 1, "invalid_key", 0, 0)}
 
 
+def test_summary_groups_a_bounded_number_of_lines_in_a_task(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 2)
+    f = feed(spark, files((1, HEADER)), [line(1, n, f"TXN_{n}") for n in range(2, 62)])
+    summary = batch_summary(stored(spark), f)
+    assert "], 30" in summary._jdf.queryExecution().optimizedPlan().toString()
+    assert summary.first().new_keys == 59  # TXN_2 is stored already
+
+
 def test_change_log_lists_changed_columns_in_table_order(spark):
     f = feed(spark, files((1, HEADER)),
              [(1, 2, "TXN_1", "Cake", "2", "3.00", "3.00", "Cash", "Patio", "2024-01-01"),
