@@ -286,6 +286,22 @@ def test_daily_revenue_replay_after_a_failure_is_exact(spark, scratch):
     assert got[dt.date(2023, 11, 11)][1] == 1 and dt.date(2024, 2, 28) not in got
 
 
+def test_rows_around_a_commit_are_found_in_one_pass(spark, scratch):
+    twice = stored(spark).union(stored(spark).where("transaction_id = 'TXN_2'"))  # TXN_2 is stored twice
+    base = os.path.join(scratch, "base")
+    twice.write.parquet(base)
+    store = LandingStore(spark, os.path.join(scratch, "landing"), base)
+    lines = spark.createDataFrame([line(1, 2, "TXN_2", item="A"), line(1, 3, "TXN_6", item="B"), line(2, 2, "TXN_2", item=None),
+                                   line(2, 3, "TXN_1", item="C")], FEED_LINES_SCHEMA)
+    store.commit(lines.where("batch_id = 1"), [1], "first")
+    store.commit(lines.where("batch_id = 2"), [2], "second")
+    rows = lambda commit: sorted(map(tuple, store.rows_around(commit, ["item"]).collect()), key=str)
+    assert rows("second") == sorted([("TXN_1", "Cake", False), ("TXN_1", "C", True)] + 2 * [("TXN_2", "A", False), ("TXN_2", None, True)], key=str)
+    assert rows("first") == sorted([("TXN_6", "B", True)] + 2 * [("TXN_2", None, False), ("TXN_2", None, True)], key=str)
+    plan = store.rows_around("second", ["item"])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [transaction_id") == 1  # stored rows are read once for both states
+
+
 def test_surrogate_key_drift_matches_two_separate_builds(spark, small_dir):
     src = SalesSources(spark, small_dir)
     f = Feed(src.feed_files, src.pos_batches)
