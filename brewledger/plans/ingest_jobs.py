@@ -129,9 +129,11 @@ def ingest_exports(
     """Ingest the tills' CSV exports under `csv_path`, listed in `feed_files`, into the landing table `layer.name`.
 
     Invalid files are skipped whole.  The text is parsed once, into the new folder
-    `inbox`; validation and upsert read the columns they need from there.
+    `inbox`; validation and upsert read the columns they need from there.  A record's number stands for its line's,
+    as both put the records of a file in the same order.
     """
-    read_feed_csv(publisher.spark, csv_path, feed_files).write.parquet(inbox)
+    records = read_feed_csv(publisher.spark, csv_path, feed_files, number="record_no")
+    records.withColumnRenamed("record_no", "line_no").write.parquet(inbox)
     lines = publisher.spark.read.schema(FEED_LINES_SCHEMA).parquet(inbox)
     return ingest_into_table(publisher, Feed(feed_files, lines), layer, name, seed)[0]
 

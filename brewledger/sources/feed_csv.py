@@ -10,6 +10,7 @@ earlier splits of the same file, and a line's place inside its split comes from
 Every data line is then parsed with Spark's CSV parser against the width of its
 own file's header, and values are picked by normalised header name.  Lines that
 a quoted line break has cut apart are joined again first, in the files that have any.
+Where only records are numbered, files of a few MB are instead read whole and cut at their records, without any exchange.
 The small tables about files and splits are checkpointed, as each would otherwise read all text again wherever it is used.
 """
 
@@ -52,12 +53,12 @@ def _fields(width: Column, widths: Sequence[int]) -> Column:
     )
 
 
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """file_name, line_no (1-based, in the file) and the line's text, for every file under `path`.
+def _numbered_lines(spark: SparkSession, path: str, above: int = -1) -> DataFrame:
+    """file_name, line_no (1-based, in the file) and the line's text, for every file under `path` of more than `above` bytes.
 
     Lines end with a line feed; a carriage return in front of it is left in the text, as it may stand inside quotes.
     """
-    raw = spark.read.text(path, lineSep="\n").select(
+    raw = spark.read.text(path, lineSep="\n").filter(F.col("_metadata.file_size") > above).select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
@@ -149,36 +150,54 @@ def _whole_records(lines: DataFrame) -> DataFrame:
     return plain.unionByName(joined).withColumn("_line", _without_return("_line"))
 
 
+# Files up to this size are read whole: with their records they take some tens of MB.
+WHOLE_FILE_BYTES = 8 * 1024 * 1024
+
+# A quoted field holds commas and line breaks; one that is never closed takes the rest of the file.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+(?:"[^,\n]*+|\z)|[^,\n]*+)'
+_RECORD = rf"(?!\z)({_FIELD}(?:,{_FIELD})*+)(?:\n|\z)"
+
+
+def _records_of_whole_files(spark: SparkSession, path: str, listed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """batch_id, record_no, layout and text of the records after the header, in files up to WHOLE_FILE_BYTES."""
+    text = spark.read.text(path, wholetext=True).filter(F.col("_metadata.file_size") <= WHOLE_FILE_BYTES)
+    records = F.regexp_extract_all(F.regexp_replace("value", "\\A\ufeff", ""), F.lit(_RECORD), F.lit(1))
+    files = text.select(F.col("_metadata.file_name").alias("file_name"), records.alias("_records")).join(small_side(listed), "file_name")
+    # The layout is settled once per file, so a selection of its own; else every record would carry the whole file along.
+    files = files.select("batch_id", *_layout(_without_return(F.get("_records", F.lit(0))), columns), "_records")
+    # The outer form keeps Spark from cutting the text a second time to leave out empty files.
+    return files.select("batch_id", "_width", "_places", F.posexplode_outer("_records").alias("_at", "_line")).filter("_at > 0").select(
+        "batch_id", (F.col("_at") + 1).cast(T.LongType()).alias("record_no"), "_width", "_places", _without_return("_line").alias("_line")
+    )
+
+
+def _layout(header: Column, columns: Sequence[str]) -> list[Column]:
+    """How a file lays out its fields: `_width`, their number, and `_places`, where each of `columns` stands (0: nowhere)."""
+    titles = normalized_titles(header)
+    places = F.array(*[F.array_position(titles, c).cast(T.IntegerType()) for c in columns])
+    return [F.size(F.split(header, ",", -1)).alias("_width"), places.alias("_places")]
+
+
 def _parse_lines(lines: DataFrame, widths: Sequence[int], columns: Sequence[str], tokens: Sequence[str]) -> DataFrame:
-    """Pick `columns` from data lines (`_line`) by their file's header (`_header`); tokens to NULL.
+    """Pick `columns` from data lines (`_line`) by their file's `_layout`; tokens to NULL.
 
     Every other column of `lines` is kept in front.
     """
-    keep = [c for c in lines.columns if c not in ("_header", "_line")]
-    width = F.size(F.split("_header", ",", -1))
+    keep = [c for c in lines.columns if c not in ("_width", "_places", "_line")]
     parsed = lines.select(
-        *keep,
-        normalized_titles(F.col("_header")).alias("_titles"),
-        width.alias("_width"),
-        *[c.alias(n) for n, c in _parsed_records(F.col("_line"), width, widths).items()],
+        *keep, "_places", "_width", *[c.alias(n) for n, c in _parsed_records(F.col("_line"), F.col("_width"), widths).items()]
     )
-    with_fields = parsed.select(*keep, "_titles", _fields(F.col("_width"), widths).alias("_fields"))
+    with_fields = parsed.select(*keep, "_places", _fields(F.col("_width"), widths).alias("_fields"))
+    places = [F.col("_places")[i] for i in range(len(columns))]
     picked = with_fields.select(
-        *keep,
-        *[
-            F.when(
-                F.array_position("_titles", c) > 0,
-                F.element_at("_fields", F.array_position("_titles", c).cast(T.IntegerType())),
-            ).alias(c)
-            for c in columns
-        ],
+        *keep, *[F.when(place > 0, F.element_at("_fields", place)).alias(c) for c, place in zip(columns, places)]
     )
     return null_tokens(picked, tokens, columns)
 
 
 def _file_names(spark: SparkSession, path: str) -> DataFrame:
-    # File names only: the binaryFile source skips file contents when they are not selected.
-    return spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_name").alias("file_name"))
+    # Names and sizes only: the binaryFile source skips file contents when they are not selected.
+    return spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_name").alias("file_name"), "length")
 
 
 def read_feed_csv(
@@ -199,22 +218,24 @@ def read_feed_csv(
     whose name the file's header lacks is NULL.
     """
     listed = feed_files.select("batch_id", "file_name")
-    absent = listed.join(_file_names(spark, path), "file_name", "left_anti")
+    found = _file_names(spark, path)
+    absent = listed.join(found, "file_name", "left_anti")
     first_absent = absent.select("file_name").limit(1).collect()
     if first_absent:
         raise FileNotFoundError(f"feed file not found: {first_absent[0].file_name}")
     widths = [
         r.w for r in feed_files.select(F.size(F.split("header_line", ",", -1)).alias("w")).distinct().collect()
     ]
-    numbered = _whole_records(_numbered_lines(spark, path))
-    headers = numbered.filter(F.col("line_no") == 1).select("file_name", F.col("_line").alias("_header"))
+    whole = _records_of_whole_files(spark, path, listed, columns) if number == "record_no" else None
+    if whole is not None and found.filter(F.col("length") > WHOLE_FILE_BYTES).isEmpty():
+        return _parse_lines(whole.filter("_line != ''"), widths, columns, tokens)
+    numbered = _whole_records(_numbered_lines(spark, path, above=-1 if whole is None else WHOLE_FILE_BYTES))
+    headers = numbered.filter(F.col("line_no") == 1).select("file_name", *_layout(F.col("_line"), columns))
     per_file = small_side(headers.join(listed, "file_name").checkpoint())
-    lines = (
-        numbered.filter((F.col("line_no") > 1) & (F.col("_line") != ""))
-        .join(per_file, "file_name")
-        .select("batch_id", number, "_header", "_line")
-    )
-    return _parse_lines(lines, widths, columns, tokens)
+    lines = numbered.filter(F.col("line_no") > 1).join(per_file, "file_name").select("batch_id", number, "_width", "_places", "_line")
+    if whole is not None:
+        lines = whole.unionByName(lines)
+    return _parse_lines(lines.filter("_line != ''"), widths, columns, tokens)
 
 
 def read_headers(spark: SparkSession, path: str) -> DataFrame:
@@ -236,12 +257,12 @@ def read_sales_csv(
     """
     numbered = _whole_records(_numbered_lines(spark, path))
     headers = small_side(
-        numbered.filter(F.col("line_no") == 1).select("file_name", F.col("_line").alias("_header")).checkpoint()
+        numbered.filter(F.col("line_no") == 1).select("file_name", *_layout(F.col("_line"), columns)).checkpoint()
     )
-    widths = [r.w for r in headers.select(F.size(F.split("_header", ",", -1)).alias("w")).distinct().collect()]
+    widths = [r._width for r in headers.select("_width").distinct().collect()]
     lines = (
         numbered.filter((F.col("line_no") > 1) & (F.col("_line") != ""))
         .join(headers, "file_name")
-        .select("file_name", "line_no", "_header", "_line")
+        .select("file_name", "line_no", "_width", "_places", "_line")
     )
     return _parse_lines(lines, widths, columns, tokens)

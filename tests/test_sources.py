@@ -16,6 +16,7 @@ from brewledger.functions.headers import normalize_column_names, require_columns
 from brewledger.operators.ingest import require_keys
 from brewledger.plans.ingest_jobs import ingest_csv
 from brewledger.schema import FEED_FILES_SCHEMA, SALES_COLUMNS
+from brewledger.sources import feed_csv
 from brewledger.sources.feed_csv import read_feed_csv, read_sales_csv
 from brewledger.sources.typed_csv import read_corrections_csv
 
@@ -201,3 +202,20 @@ def test_stray_quotes_are_text_beside_quoted_line_breaks(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert sorted(map(tuple, got)) == want
+
+
+def test_records_of_small_files_are_cut_without_an_exchange(spark, scratch, monkeypatch):
+    header = ",".join(SALES_COLUMNS)
+    write(scratch, "a.csv", "\ufeff" + header + '\r\nA1,"Flat\nWhite, ""big""",1,2,2,Cash,Bar,2024-01-01\r\n\nA2,5" Pie,1,2,2,Cash,"Bar",2024-01-02')
+    write(scratch, "b.csv", "Till," + header + '\n7,B1,Tea,1,2,2,Cash,Bar,2024-01-01\n8,B2,"Tea\n\nTwo",1,2,2,NA,,2024-01-01\n')
+    write(scratch, "empty.csv", header + "\n")
+    files = listing(spark, (0, "a.csv", header), (1, "b.csv", "Till," + header), (2, "empty.csv", header))
+    whole = read_feed_csv(spark, scratch, files, number="record_no")
+    assert "Exchange hashpartitioning" not in whole._jdf.queryExecution().executedPlan().toString()
+    rows = sorted(map(tuple, whole.collect()))
+    assert [r[:4] for r in rows] == [
+        (0, 2, "A1", 'Flat\nWhite, "big"'), (0, 4, "A2", '5" Pie'), (1, 2, "B1", "Tea"), (1, 3, "B2", "Tea\n\nTwo")
+    ]
+    for limit in (0, 150):  # all files, and then only some, are read line by line
+        monkeypatch.setattr(feed_csv, "WHOLE_FILE_BYTES", limit)
+        assert sorted(map(tuple, read_feed_csv(spark, scratch, files, number="record_no").collect())) == rows
