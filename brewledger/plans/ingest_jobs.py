@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brewledger.functions.joins import small_side
-from brewledger.functions.partitions import dealt_by
+from brewledger.functions.partitions import dealt_by, partitions_for
 from brewledger.operators.ingest import (
     INVALID_KEY,
     LOADED,
@@ -62,7 +62,8 @@ def ingest_into_table(
     """Apply every valid feed file to the landing table `layer.name`, kept bucketed by key.
 
     When the table does not exist yet, or always with `fresh`, it is created from `seed`,
-    or from the feed alone without one.  An existing table keeps its number of buckets.  Each key's winning line is resolved over the feed alone, then
+    or from the feed alone without one.  Without `buckets` a bucket gets about ROWS_PER_TASK
+    rows.  An existing table keeps its number of buckets until they are four times as large.  Each key's winning line is resolved over the feed alone, then
     joined with the stored table: once the table is bucketed, the join reads
     it bucket by bucket, so only feed lines are shuffled and the stored rows
     are written back in place of the old version without a shuffle.  The
@@ -70,7 +71,7 @@ def ingest_into_table(
     table and its row count.
     """
     spark = publisher.spark
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = buckets
     if spark.catalog.tableExists(f"{layer}.{name}") and not fresh:
         target = spark.table(publisher.qualified(layer, name))
         n = publisher.bucket_count(layer, name) or n
@@ -78,6 +79,8 @@ def ingest_into_table(
         target = seed.select(*SALES_COLUMNS)
     else:
         target = spark.createDataFrame([], LANDED_SCHEMA)
+    fitting = partitions_for(spark, target.count() + feed.lines.count())
+    n = n if n and (buckets or fitting <= 4 * n) else fitting
     lines = prepare_lines(loaded_lines(feed.lines, feed.status()))
     winners = winning_lines(lines.repartition(n, KEY)).select(KEY, *VALUE_COLUMNS)
     merged = upsert_by_key(target, winners)

@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from brewledger.functions import partitions
 from brewledger.operators.ingest import loaded_lines, prepare_lines, upsert_by_key, winning_lines
 from brewledger.plans.ingest_jobs import Feed, apply_all, ingest_into_table, ingest_one_file
 from brewledger.plans.publish import Publisher
@@ -109,3 +110,17 @@ def test_a_bad_value_fails_the_build_even_under_a_correction(spark, scratch, col
     landed_path, corr_path = write_sources(spark, scratch, [tuple(row.values())], [whole])
     with pytest.raises(Exception):
         PublishedWarehouse(spark, Publisher(spark, os.path.join(scratch, "wh")), landed_path, corr_path).build()
+
+
+def test_buckets_of_the_landing_table_do_not_grow_with_it(spark, scratch, small_dir, monkeypatch):
+    src = SalesSources(spark, small_dir)
+    feed, publisher = Feed(src.feed_files, src.pos_batches), Publisher(spark, scratch)
+    fewest = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = src.landed_sales.count() + src.pos_batches.count()
+    first, _ = ingest_into_table(publisher, feed, "landing_test", "growing", seed=src.landed_sales, fresh=True)
+    assert publisher.bucket_count("landing_test", "growing") == fewest
+    before = sorted(first.collect(), key=str)
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", rows // (8 * fewest))
+    grown, _ = ingest_into_table(publisher, feed, "landing_test", "growing")
+    assert publisher.bucket_count("landing_test", "growing") >= 8 * fewest
+    assert sorted(grown.collect(), key=str) == before
