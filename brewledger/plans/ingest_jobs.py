@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,6 +20,7 @@ from brewledger.operators.ingest import (
     upsert_by_key,
     winning_lines,
 )
+from brewledger.plans.keyed_table import KeyedTable
 from brewledger.plans.landing import LandingStore
 from brewledger.plans.publish import Publisher
 from brewledger.schema import FEED_LINES_SCHEMA, KEY, LANDED_SCHEMA, SALES_COLUMNS, VALUE_COLUMNS
@@ -62,29 +62,50 @@ def ingest_into_table(
     """Apply every valid feed file to the landing table `layer.name`, kept bucketed by key.
 
     When the table does not exist yet, or always with `fresh`, it is created from `seed`,
-    or from the feed alone without one.  Without `buckets` a bucket gets about ROWS_PER_TASK
-    rows.  An existing table keeps its number of buckets until they are four times as large.  Each key's winning line is resolved over the feed alone, then
-    joined with the stored table: once the table is bucketed, the join reads
-    it bucket by bucket, so only feed lines are shuffled and the stored rows
-    are written back in place of the old version without a shuffle.  The
-    first load shuffles the seed once, in the same join.  Returns the new
-    table and its row count.
+    or from the feed alone without one.  Returns the new table and its row count.
     """
-    spark = publisher.spark
-    n = buckets
-    if spark.catalog.tableExists(f"{layer}.{name}") and not fresh:
-        target = spark.table(publisher.qualified(layer, name))
-        n = publisher.bucket_count(layer, name) or n
-    elif seed is not None:
-        target = seed.select(*SALES_COLUMNS)
+    status = feed.status().select("batch_id", "input_rows", "status").checkpoint()
+    upsert_files(publisher, feed.lines, status, layer, name, seed, buckets, fresh)
+    table = KeyedTable(publisher, layer, name)
+    return table.current(), table.parts.rows
+
+
+def upsert_files(
+    publisher: Publisher,
+    sent: DataFrame,
+    status: DataFrame,
+    layer: str,
+    name: str,
+    seed: DataFrame | None = None,
+    buckets: int | None = None,
+    fresh: bool = False,
+) -> tuple[int, int]:
+    """Upsert the lines `sent` of the files that `status` has as loaded; return how many rows that added and how many there are.
+
+    Each key's winning line is resolved over the feed alone.  Beside a much larger
+    table the winners are only added to its changes (see KeyedTable).  Otherwise they are
+    joined with the stored rows, and the table is written anew: once it is bucketed, the
+    join reads it bucket by bucket, so only feed lines are shuffled.  The first
+    load shuffles the seed once, in the same join.  Without `buckets` a bucket gets about
+    ROWS_PER_TASK rows; an existing table keeps its number of buckets until they are four times as large.
+    """
+    spark, table = publisher.spark, KeyedTable(publisher, layer, name)
+    stored = table.parts if not fresh else None
+    count = status.filter(F.col("status") == LOADED).agg(F.coalesce(F.sum("input_rows"), F.lit(0))).first()[0]
+    lines = prepare_lines(loaded_lines(sent, status))
+    if stored:
+        target, before = table.stored(), stored.rows
     else:
-        target = spark.createDataFrame([], LANDED_SCHEMA)
-    fitting = partitions_for(spark, target.count() + feed.lines.count())
+        target = seed.select(*SALES_COLUMNS) if seed is not None else spark.createDataFrame([], LANDED_SCHEMA)
+        before = target.count()
+    held = table.buckets if stored else None
+    n, fitting = held or buckets, partitions_for(spark, before + count)
     n = n if n and (buckets or fitting <= 4 * n) else fitting
-    lines = prepare_lines(loaded_lines(feed.lines, feed.status()))
+    if held == n and stored.takes(count):
+        return table.add(winning_lines(lines.repartition(n, KEY)).select(KEY, *VALUE_COLUMNS)), table.parts.rows
     winners = winning_lines(lines.repartition(n, KEY)).select(KEY, *VALUE_COLUMNS)
-    merged = upsert_by_key(target, winners)
-    return publisher.table(merged, layer, name, bucket_by=KEY, buckets=n, partitioned=True)
+    after = table.replace(upsert_by_key(target, table.with_changes(winners, n) if stored else winners), n)
+    return after - before, after
 
 
 def ingest_csv(spark: SparkSession, csv_path: str, current: DataFrame | None, out_path: str) -> int:
@@ -183,15 +204,14 @@ def run_ingest(publisher: Publisher, feed: Feed, layer: str, name: str) -> Inges
     before count as updated, whether or not their values changed.  A run without
     a valid file writes nothing.
     """
-    status = feed.status().select("batch_id", "status").checkpoint()
+    status = feed.status().select("batch_id", "input_rows", "status").checkpoint()
     files, loaded = status.agg(F.count(F.lit(1)), F.count_if(F.col("status") == LOADED)).first()
-    exists = publisher.spark.catalog.tableExists(f"{layer}.{name}")
-    before = publisher.spark.table(publisher.qualified(layer, name)).count() if exists else 0
     if not loaded:
-        return IngestRun(files, 0, 0, 0, before)
+        parts = KeyedTable(publisher, layer, name).parts
+        return IngestRun(files, 0, 0, 0, parts.rows if parts else 0)
     keys = loaded_lines(feed.lines, status).select(KEY).distinct().count()
-    _, after = ingest_into_table(publisher, feed, layer, name)
-    return IngestRun(files, loaded, after - before, keys - (after - before), after)
+    new, after = upsert_files(publisher, feed.lines, status, layer, name)
+    return IngestRun(files, loaded, new, keys - new, after)
 
 
 def run_monthly_ingests(publisher: Publisher, feed: Feed, layer: str, name: str, inbox: str) -> DataFrame:

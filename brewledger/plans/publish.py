@@ -104,11 +104,12 @@ class Publisher:
             table = self.spark.table(self.qualified(layer, name))
         return table, int(obs.get["rows"])
 
-    def view(self, sql: str, layer: str, name: str) -> DataFrame:
-        """Publish `sql` as the view `layer.name`."""
+    def view(self, sql: str, layer: str, name: str, properties: dict[str, str] | None = None) -> DataFrame:
+        """Publish `sql` as the view `layer.name`, with `properties` kept beside it in the catalog."""
         self._ensure_layer(layer)
         q = self.qualified(layer, name)
         if self.spark.catalog.tableExists(f"{layer}.{name}") and not self._is_view(layer, name):
             self.spark.sql(f"DROP TABLE {q}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {q} AS {sql}")
+        kept = ", ".join(f"'{key}' = '{value}'" for key, value in (properties or {}).items())
+        self.spark.sql(f"CREATE OR REPLACE VIEW {q} {f'TBLPROPERTIES ({kept})' if kept else ''} AS {sql}")
         return self.spark.table(q)

@@ -72,3 +72,22 @@ def test_a_corrections_file_is_entered_whole_or_not_at_all(spark, scratch):
         ("A", 2, dt.datetime(2024, 5, 6)), ("B", None, dt.datetime(2024, 1, 1)),
     ]
     assert table.filter(F.col("corrected_by") != "ada").isEmpty()
+
+
+def test_small_runs_do_not_rewrite_a_large_table(spark, scratch):
+    """Made-up sales: a large first month, small later ones that change, add and repeat sales, and a large last one."""
+    months = [dt.datetime(2024, m, 3) for m in range(1, 7)]
+    files = spark.createDataFrame([(b, f"{b}.csv", HEADER, at) for b, at in enumerate(months)], FEED_FILES_SCHEMA)
+    first = [(0, n, f"K{n}", "old") for n in range(40)]
+    later = [(1, 1, "K1", "new"), (1, 2, "X", "added"), (2, 1, "K1", None), (2, 2, "X", "again"), (2, 3, "K2", "new"), (3, 1, "Y", "added")]
+    last = [(4, n, f"K{n}", "last") for n in range(3, 33)]
+    lines = _lines(spark, *first, *later, *last, (5, 1, "Y", "end"), (5, 2, "Z", "end"))
+    publisher, written = Publisher(spark, os.path.join(scratch, "wh")), []
+    write = publisher.table
+    publisher.table = lambda *args, **options: written.append(args[2]) or write(*args, **options)
+    log = run_monthly_ingests(publisher, Feed(files, lines), "landing_test", "large", os.path.join(scratch, "inbox"))
+    assert [tuple(r)[3:] for r in log.orderBy("run_month").collect()] == [(40, 0, 40), (1, 1, 41), (0, 3, 41), (1, 0, 42), (0, 30, 42), (1, 1, 43)]
+    assert len(written) == 2  # the first month and the large one
+    want = {key: item for _, _, key, item in [*first, *later, *last]} | {"Y": "end", "Z": "end"}
+    got = spark.table("landing_test.large").select("transaction_id", "item").collect()
+    assert len(got) == 43 and dict(map(tuple, got)) == want
