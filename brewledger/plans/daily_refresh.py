@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from brewledger.functions.joins import small_side
 from brewledger.operators.ingest import LOADED
-from brewledger.plans.ingest_jobs import Feed, ingest_into_table
+from brewledger.operators.marts import daily_totals, with_averages
+from brewledger.plans.ingest_jobs import Feed, apply_all, ingest_into_table
 from brewledger.plans.publish import Publisher
 from brewledger.plans.warehouse import Warehouse
 from brewledger.schema import KEY
@@ -48,28 +49,44 @@ def touched_days(before: DataFrame, after: DataFrame) -> DataFrame:
     return changed.select(F.col("transaction_date").alias("sales_date")).distinct()
 
 
+def stored_totals(warehouse: Warehouse) -> DataFrame:
+    """The daily totals of a warehouse's sales."""
+    return daily_totals(warehouse.fact_sales, warehouse.dim_date, warehouse.dims_small)
+
+
+def moved_totals(stored: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Daily totals `stored` once the sales that made up `before` make up `after`; days left without sales are missing.
+
+    Exact, as both hold all rows of the same transactions and every measure is a sum or a count of transactions.
+    """
+    days, measures = ["sales_date", "is_unknown_date"], ["revenue", "transactions", "units_sold", "fact_rows"]
+    gone = before.select(*days, *[(-F.col(m)).alias(m) for m in measures])
+    parts = stored.select(*days, *measures).unionByName(gone).unionByName(after.select(*days, *measures))
+    totals = parts.groupBy(*days).agg(*[F.sum(m).cast(stored.schema[m].dataType).alias(m) for m in measures])
+    return totals.filter(F.col("fact_rows") > 0)
+
+
 def ingest_and_refresh(
     publisher: Publisher, layer: str, name: str, feed: Feed, corrections: DataFrame, mart: DayStore
 ) -> DataFrame:
     """Ingest `feed` into the landing table `layer.name`, renew the days of the daily mart it touches, and return these.
 
     Sales of the feed are compared before and after; a line that changes nothing touches no day.
+    The new totals of a day are its stored ones, less what these sales gave before, plus what they give now,
+    so sales that the feed does not mention are not summed up again.
     """
     keys = feed.lines.select(KEY).distinct().checkpoint()
     table = publisher.spark.table(publisher.qualified(layer, name))
-
-    def sent(landed: DataFrame) -> DataFrame:
-        return Warehouse(landed.join(small_side(keys), KEY, "left_semi"), corrections).curated_sales
-
-    before = sent(table).checkpoint()
-    landed, _ = ingest_into_table(publisher, feed, layer, name)
-    days = touched_days(before, sent(landed)).checkpoint()
-    warehouse = Warehouse(landed, corrections)
+    sent = table.join(small_side(keys), KEY, "left_semi").checkpoint()
+    before, after = (Warehouse(sales, corrections) for sales in (sent, apply_all(sent, feed)))
+    for state in (before, after):
+        state.curated_sales = state.curated_sales.checkpoint()
+    ingest_into_table(publisher, feed, layer, name)
+    days = touched_days(before.curated_sales, after.curated_sales).checkpoint()
     touched = small_side(days.withColumnRenamed("sales_date", "_day"))
-    warehouse.curated_sales = warehouse.curated_sales.join(
-        touched, F.col("transaction_date").eqNullSafe(touched["_day"]), "left_semi"
-    )
-    mart.renew(days, warehouse.daily_sales)
+    totals = moved_totals(mart.current(), stored_totals(before), stored_totals(after))
+    renewed = totals.join(touched, F.col("sales_date").eqNullSafe(touched["_day"]), "left_semi")
+    mart.renew(days, with_averages(renewed).checkpoint())
     return days
 
 
@@ -86,8 +103,8 @@ def ingest_newest_file(publisher: Publisher, landed: DataFrame, feed: Feed, corr
 
     last = F.col("batch_id") == (-1 if newest is None else newest)
     table, _ = ingest_into_table(publisher, files(~last), layer, name, seed=landed)
-    mart, built = DayStore(publisher.spark, root), Warehouse(table, corrections).daily_sales.checkpoint()
+    mart, built = DayStore(publisher.spark, root), with_averages(stored_totals(Warehouse(table, corrections))).checkpoint()
     mart.renew(built.select("sales_date").distinct(), built)
     if newest is not None:
         ingest_and_refresh(publisher, layer, name, files(last), corrections, mart)
-    return mart.current().withColumn("refreshed", F.col("version") > 1).drop("version")
+    return mart.current().withColumn("refreshed", F.col("version") > 1).drop("version", "fact_rows")

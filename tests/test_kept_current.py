@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from brewledger.operators.journeys import completed_journeys
 from brewledger.operators.summaries import daily_summaries, sales_counts
+from brewledger.plans import daily_refresh
 from brewledger.plans.daily_refresh import DayStore, ingest_newest_file
 from brewledger.plans.ingest_jobs import Feed, apply_all
 from brewledger.plans.publish import Publisher
 from brewledger.plans.warehouse import Warehouse
-from brewledger.schema import FEED_FILES_SCHEMA, FEED_LINES_SCHEMA, SALES_COLUMNS
+from brewledger.schema import FEED_FILES_SCHEMA, FEED_LINES_SCHEMA, LABEL_DIMENSIONS, SALES_COLUMNS
 from tests.builders import corrections, fix, landed
 
 HEADER = ",".join(SALES_COLUMNS)
@@ -49,6 +50,32 @@ def test_only_touched_days_are_renewed(spark, scratch):
     spark.sql("DROP TABLE landing.days_made")
 
 
+def test_a_renewal_sums_up_only_the_sales_sent(spark, scratch, monkeypatch):
+    """Made-up sales, one of them stored twice and some named like the unknown item, which counts them twice."""
+    unknown = LABEL_DIMENSIONS["item"][2]
+    stored = [sale(f"K{n}", date=f"2024-05-0{n % 4 + 1}", item=unknown if n % 3 else "Chai") for n in range(30)] + [sale("K1", date="2024-05-02")]
+    sent = [(1, 2, *sale("K1", total="7.00", date="2024-05-03", item=unknown)), (1, 3, *sale("K2", total=None, date=None)), (1, 4, *sale("N", date="2024-05-09"))]
+    feed = Feed(
+        spark.createDataFrame([(1, "1.csv", HEADER, dt.datetime(2024, 6, 1))], FEED_FILES_SCHEMA),
+        spark.createDataFrame([dict(zip(["batch_id", "line_no", *SALES_COLUMNS], row)) for row in sent], FEED_LINES_SCHEMA),
+    )
+    seen, fixes = [], corrections(spark, [])
+
+    class Counted(Warehouse):
+        def __init__(self, sales, fixed):
+            seen.append(sales.count())
+            super().__init__(sales, fixed)
+
+    monkeypatch.setattr(daily_refresh, "Warehouse", Counted)
+    got = ingest_newest_file(
+        Publisher(spark, scratch + "/tables"), landed(spark, stored), feed, fixes, "landing", "sums_sent", scratch + "/mart"
+    ).collect()
+    assert max(seen) == 31 and all(n <= 4 for n in seen[1:])
+    want = Warehouse(apply_all(landed(spark, stored), feed), fixes).daily_sales.collect()
+    assert sorted([tuple(r)[:-1] for r in got], key=str) == sorted(map(tuple, want), key=str)
+    assert {r.sales_date and r.sales_date.day for r in got if r.refreshed} == {2, 3, 9, None}
+
+
 def test_unfinished_renewal_is_not_seen(spark, scratch):
     store = DayStore(spark, scratch)
     day = dt.date(2024, 1, 1)
