@@ -174,6 +174,15 @@ def test_an_unfinished_commit_is_invisible(spark, scratch):
     assert as_dict(store.current()) == as_dict(stored(spark))
 
 
+def test_a_store_without_commits_is_read_without_a_join(spark, scratch):
+    rows = stored(spark).union(stored(spark).where("transaction_id = 'TXN_2'")).union(landed(spark, [(None, "Tea", *[None] * 6)]))
+    base = os.path.join(scratch, "base")
+    rows.write.parquet(base)
+    current = LandingStore(spark, os.path.join(scratch, "landing"), base).current()
+    assert sorted(map(tuple, current.collect()), key=str) == sorted(map(tuple, rows.collect()), key=str)
+    assert "Join" not in current._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_stream_ingest_equals_batch_ingest_and_survives_restart(spark, scratch):
     base = _write_base(spark, os.path.join(scratch, "base"))
     f = feed(spark, files((1, HEADER), (2, HEADER), (3, HEADER.replace(",Item", ""))),
