@@ -65,22 +65,20 @@ def ingest_into_table(
     or from the feed alone without one.  Returns the new table and its row count.
     """
     status = feed.status().select("batch_id", "input_rows", "status").checkpoint()
-    upsert_files(publisher, feed.lines, status, layer, name, seed, buckets, fresh)
     table = KeyedTable(publisher, layer, name)
+    upsert_files(table, feed.lines, status, seed, buckets, fresh)
     return table.current(), table.parts.rows
 
 
 def upsert_files(
-    publisher: Publisher,
+    table: KeyedTable,
     sent: DataFrame,
     status: DataFrame,
-    layer: str,
-    name: str,
     seed: DataFrame | None = None,
     buckets: int | None = None,
     fresh: bool = False,
 ) -> tuple[int, int]:
-    """Upsert the lines `sent` of the files that `status` has as loaded; return how many rows that added and how many there are.
+    """Upsert into `table` the lines `sent` of the files that `status` has as loaded; return how many rows that added and how many there are.
 
     Each key's winning line is resolved over the feed alone.  Beside a much larger
     table the winners are only added to its changes (see KeyedTable).  Otherwise they are
@@ -89,7 +87,7 @@ def upsert_files(
     load shuffles the seed once, in the same join.  Without `buckets` a bucket gets about
     ROWS_PER_TASK rows; an existing table keeps its number of buckets until they are four times as large.
     """
-    spark, table = publisher.spark, KeyedTable(publisher, layer, name)
+    spark = sent.sparkSession
     stored = table.parts if not fresh else None
     count = status.filter(F.col("status") == LOADED).agg(F.coalesce(F.sum("input_rows"), F.lit(0))).first()[0]
     lines = prepare_lines(loaded_lines(sent, status))
@@ -210,7 +208,7 @@ def run_ingest(publisher: Publisher, feed: Feed, layer: str, name: str) -> Inges
         parts = KeyedTable(publisher, layer, name).parts
         return IngestRun(files, 0, 0, 0, parts.rows if parts else 0)
     keys = loaded_lines(feed.lines, status).select(KEY).distinct().count()
-    new, after = upsert_files(publisher, feed.lines, status, layer, name)
+    new, after = upsert_files(KeyedTable(publisher, layer, name), feed.lines, status)
     return IngestRun(files, loaded, new, keys - new, after)
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import time
 from dataclasses import asdict, dataclass, field, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,22 +49,34 @@ class KeyedTable:
 
     def __init__(self, publisher: Publisher, layer: str, name: str):
         self.publisher, self.layer, self.name = publisher, layer, name
-        self.parts = self._read_parts()
-        self.buckets = publisher.bucket_count(layer, self.parts.stored) if self.parts else None
+
+    @cached_property
+    def parts(self) -> Parts | None:
+        """Found when first asked for, as the rows of a table without changes must be counted, and kept up to date from then on."""
+        if found := self._parts_apart():
+            return found
+        if not self._exists():
+            return None
+        rows = self._table(self.name).count()
+        return Parts(self.name, rows, rows)
+
+    @cached_property
+    def buckets(self) -> int | None:
+        return self.publisher.bucket_count(self.layer, self.parts.stored) if self.parts else None
+
+    def _exists(self) -> bool:
+        return self.publisher.spark.catalog.tableExists(f"{self.layer}.{self.name}")
 
     def _table(self, name: str) -> DataFrame:
         return self.publisher.spark.table(self.publisher.qualified(self.layer, name))
 
-    def _read_parts(self) -> Parts | None:
-        spark = self.publisher.spark
-        if not spark.catalog.tableExists(f"{self.layer}.{self.name}"):
+    def _parts_apart(self) -> Parts | None:
+        """The parts that the catalog has for a table with changes kept apart; None for any other."""
+        if not self._exists():
             return None
-        properties = spark.sql(f"SHOW TBLPROPERTIES {self.publisher.qualified(self.layer, self.name)}")
+        properties = self.publisher.spark.sql(f"SHOW TBLPROPERTIES {self.publisher.qualified(self.layer, self.name)}")
         found = properties.filter(F.col("key") == PARTS).first()
-        if found:
-            return Parts(**json.loads(found.value))
-        rows = self._table(self.name).count()
-        return Parts(self.name, rows, rows)
+        return Parts(**json.loads(found.value)) if found else None
 
     def stored(self) -> DataFrame:
         """The stored rows, without later changes."""
@@ -128,11 +141,11 @@ class KeyedTable:
 
         Tables that held the old parts are unregistered; their files stay for current readers.
         """
-        old = self.parts
+        old = self._parts_apart()
         _, count = self.publisher.table(
             rows.select(*SALES_COLUMNS), self.layer, self.name, bucket_by=KEY, buckets=buckets, partitioned=True
         )
-        for part in (old.stored, old.changes) if old and old.loads else ():
+        for part in (old.stored, old.changes) if old else ():
             self.publisher.spark.sql(f"DROP TABLE IF EXISTS {self.publisher.qualified(self.layer, part)}")
         self.parts, self.buckets = Parts(self.name, count, count), buckets
         return count

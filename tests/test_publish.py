@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from brewledger.functions import partitions
 from brewledger.operators.ingest import loaded_lines, prepare_lines, upsert_by_key, winning_lines
+from brewledger.plans import jobs
 from brewledger.plans.ingest_jobs import Feed, apply_all, ingest_into_table, ingest_one_file
 from brewledger.plans.publish import Publisher
 from brewledger.plans.warehouse import PublishedWarehouse, checked_refresh
@@ -76,6 +77,18 @@ def test_bucketed_landing_upsert_shuffles_only_the_feed(spark, scratch, small_di
     assert sorted(replayed.collect()) == expected
 
 
+def test_the_whole_flow_counts_no_table_again_that_it_has_written(spark, small_dir, monkeypatch):
+    frame, counted, built = type(spark.range(0)), [], []
+    count, build = frame.count, PublishedWarehouse.build
+    monkeypatch.setattr(frame, "count", lambda df: counted.append(df.inputFiles()) or count(df))
+    monkeypatch.setattr(PublishedWarehouse, "build", lambda wh: built.append(build(wh)))
+    for _ in range(2):  # the second run replaces the first one's landing table
+        jobs.feed_to_marts(spark, small_dir)
+    assert counted and not [name for names in counted for name in names if "/v-" in name]
+    landed_rows = count(spark.table("landing.landed_sales"))
+    assert [(rows["bronze_sales"], rows["clean_sales"], rows["curated_sales"]) for rows in built] == 2 * [3 * (landed_rows,)]
+
+
 def test_a_failed_write_keeps_the_old_table(spark, scratch):
     publisher = Publisher(spark, os.path.join(scratch, "wh"))
     publisher.table(landed(spark, SAMPLE_SALES), "landing_test", "kept", bucket_by="transaction_id", buckets=3)
