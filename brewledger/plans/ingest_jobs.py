scheduled_ingest_runs: count the keys of many runs in one pass over the landing table

Symptom: Every monthly run read all stored keys of the landing table to tell new keys from updated ones, counted the table again, and read its own lines once more to count their keys.
Evidence: Over 296,000 feed lines in 24 months the job read 5,062,008 rows. Over 2.6 million of them were the comparison of 18 small runs with the stored keys.
Fix: A run's number of keys is observed while it is written, and its new keys are counted when the log is read, or before the table is rewritten, for all runs since the last count together. Runs share one view of the table's size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2122 -> 1550 s, shuffle 2.06 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 2.46 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 5765 -> 4513 s, shuffle 12.43 -> 11.05 GB, spill 8.86 -> 8.86 GB, read 23.74 -> 13.16 GB, longest task 35 -> 27 s, peak JVM execution memory of a task 910 -> 910 MB; with hot keys, at 1 GB of input CPU 1732 -> 1486 s, shuffle 2.09 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 2.45 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,9 +65,9 @@ def ingest_into_table(
     or from the feed alone without one.  Returns the new table and its row count.
     """
     status = feed.status().select("batch_id", "input_rows", "status").checkpoint()
-    table = KeyedTable(publisher, layer, name)
-    upsert_files(table, feed.lines, status, seed, buckets, fresh)
-    return table.current(), table.parts.rows
+    table = KeyedTable(publisher, layer, name, fresh)
+    upsert_files(table, feed.lines, status, seed, buckets)
+    return table.current(), table.rows_at(table.version)
 
 
 def upsert_files(
@@ -76,9 +76,8 @@ def upsert_files(
     status: DataFrame,
     seed: DataFrame | None = None,
     buckets: int | None = None,
-    fresh: bool = False,
-) -> tuple[int, int]:
-    """Upsert into `table` the lines `sent` of the files that `status` has as loaded; return how many rows that added and how many there are.
+) -> int:
+    """Upsert into `table` the lines `sent` of the files that `status` has as loaded; return how many keys these have.
 
     Each key's winning line is resolved over the feed alone.  Beside a much larger
     table the winners are only added to its changes (see KeyedTable).  Otherwise they are
@@ -87,23 +86,25 @@ def upsert_files(
     load shuffles the seed once, in the same join.  Without `buckets` a bucket gets about
     ROWS_PER_TASK rows; an existing table keeps its number of buckets until they are four times as large.
     """
-    spark = sent.sparkSession
-    stored = table.parts if not fresh else None
+    spark, stored = sent.sparkSession, table.parts
     count = status.filter(F.col("status") == LOADED).agg(F.coalesce(F.sum("input_rows"), F.lit(0))).first()[0]
     lines = prepare_lines(loaded_lines(sent, status))
     if stored:
-        target, before = table.stored(), stored.rows
+        target, before = table.stored(), stored.stored_rows + stored.changed_rows  # at most
+    elif seed is not None:
+        target, before = seed.select(*SALES_COLUMNS), seed.count()
     else:
-        target = seed.select(*SALES_COLUMNS) if seed is not None else spark.createDataFrame([], LANDED_SCHEMA)
-        before = target.count()
+        target, before = spark.createDataFrame([], LANDED_SCHEMA), 0
     held = table.buckets if stored else None
     n, fitting = held or buckets, partitions_for(spark, before + count)
     n = n if n and (buckets or fitting <= 4 * n) else fitting
-    if held == n and stored.takes(count):
-        return table.add(winning_lines(lines.repartition(n, KEY)).select(KEY, *VALUE_COLUMNS)), table.parts.rows
     winners = winning_lines(lines.repartition(n, KEY)).select(KEY, *VALUE_COLUMNS)
-    after = table.replace(upsert_by_key(target, table.with_changes(winners, n) if stored else winners), n)
-    return after - before, after
+    if held == n and stored.takes(count):
+        return table.add(winners) if count else 0
+    keys = Observation()
+    changes = table.with_changes(winners, n).observe(keys, F.count_if("sent").alias("sent"))
+    table.replace(upsert_by_key(target, changes), n)
+    return keys.get["sent"] if count else 0  # an empty side of the join may leave the plan, and its observation with it
 
 
 def ingest_csv(spark: SparkSession, csv_path: str, current: DataFrame | None, out_path: str) -> int:
@@ -186,17 +187,34 @@ def ingest_one_file(
 
 @dataclass(frozen=True)
 class IngestRun:
-    """What one run of the ingest did to the landing table."""
+    """What one run of the ingest did to the landing table.
+
+    New keys and landed rows are counted when first asked for.  Runs through the same KeyedTable
+    are then counted together, so a log of many runs is best read after the last one.
+    """
 
     files: int
     loaded_files: int
-    new_keys: int
-    updated_keys: int
-    landed_rows: int
+    keys: int
+    table: KeyedTable
+    before: int  # the table's versions before and after the run
+    after: int
+
+    @property
+    def landed_rows(self) -> int:
+        return self.table.rows_at(self.after)
+
+    @property
+    def new_keys(self) -> int:
+        return self.landed_rows - self.table.rows_at(self.before)
+
+    @property
+    def updated_keys(self) -> int:
+        return self.keys - self.new_keys
 
 
-def run_ingest(publisher: Publisher, feed: Feed, layer: str, name: str) -> IngestRun:
-    """Upsert the feed's valid files into the lasting table `layer.name` and count what changed.
+def run_ingest(table: KeyedTable, feed: Feed) -> IngestRun:
+    """Upsert the feed's valid files into the lasting `table` and tell what changed.
 
     The first run with a valid file creates the table.  Keys that the table held
     before count as updated, whether or not their values changed.  A run without
@@ -204,12 +222,9 @@ def run_ingest(publisher: Publisher, feed: Feed, layer: str, name: str) -> Inges
     """
     status = feed.status().select("batch_id", "input_rows", "status").checkpoint()
     files, loaded = status.agg(F.count(F.lit(1)), F.count_if(F.col("status") == LOADED)).first()
-    if not loaded:
-        parts = KeyedTable(publisher, layer, name).parts
-        return IngestRun(files, 0, 0, 0, parts.rows if parts else 0)
-    keys = loaded_lines(feed.lines, status).select(KEY).distinct().count()
-    new, after = upsert_files(KeyedTable(publisher, layer, name), feed.lines, status)
-    return IngestRun(files, loaded, new, keys - new, after)
+    before = table.version
+    keys = upsert_files(table, feed.lines, status) if loaded else 0
+    return IngestRun(files, loaded, keys, table, before, table.version)
 
 
 def run_monthly_ingests(publisher: Publisher, feed: Feed, layer: str, name: str, inbox: str) -> DataFrame:
@@ -226,13 +241,12 @@ def run_monthly_ingests(publisher: Publisher, feed: Feed, layer: str, name: str,
     feed.lines.join(months, "batch_id").write.partitionBy("run_month").parquet(inbox)
     by_month = T.StructType([*FEED_LINES_SCHEMA, T.StructField("run_month", T.DateType())])
     lines = spark.read.schema(by_month).parquet(inbox)
-    log = []
+    table, runs = KeyedTable(publisher, layer, name), []
     for (run_month,) in received.select("run_month").distinct().orderBy("run_month").collect():
         due = F.col("run_month") == F.lit(run_month)
-        run = run_ingest(publisher, Feed(received.filter(due), lines.filter(due).drop("run_month")), layer, name)
-        log.append((run_month, run.files, run.loaded_files, run.new_keys, run.updated_keys, run.landed_rows))
+        runs.append((run_month, run_ingest(table, Feed(received.filter(due), lines.filter(due).drop("run_month")))))
     return spark.createDataFrame(
-        log,
+        [(month, run.files, run.loaded_files, run.new_keys, run.updated_keys, run.landed_rows) for month, run in runs],
         "run_month date, files bigint, loaded_files bigint, new_keys bigint, updated_keys bigint, landed_rows bigint",
     )
 

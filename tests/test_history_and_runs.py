@@ -91,3 +91,26 @@ def test_small_runs_do_not_rewrite_a_large_table(spark, scratch):
     want = {key: item for _, _, key, item in [*first, *later, *last]} | {"Y": "end", "Z": "end"}
     got = spark.table("landing_test.large").select("transaction_id", "item").collect()
     assert len(got) == 43 and dict(map(tuple, got)) == want
+
+
+def test_small_runs_are_counted_together(spark, scratch, monkeypatch):
+    """Made-up sales: a large first month, then small ones; later on, two more months reach the same table."""
+    months = [dt.datetime(2024, m, 3) for m in range(1, 8)]
+    files = spark.createDataFrame([(b, f"{b}.csv", HEADER, at) for b, at in enumerate(months)], FEED_FILES_SCHEMA)
+    later = [(1, 1, "K1", None), (1, 2, "X", None), (2, 1, "X", None), (2, 2, "Y", None), (2, 3, "Y", None), (4, 1, "Z", None)]
+    lines = _lines(spark, *[(0, n, f"K{n}", "old") for n in range(40)], *later, (5, 1, "Z", None), (5, 2, "V", None), (6, 1, "V", None))
+    publisher, frame, passes = Publisher(spark, os.path.join(scratch, "wh")), type(spark.range(0)), []
+    for action in ("count", "collect"):
+        run = getattr(frame, action)
+        monkeypatch.setattr(frame, action, lambda df, run=run: passes.extend([1] * any("/v-" in f for f in df.inputFiles())) or run(df))
+
+    def ingest(which):
+        feed = Feed(files.filter(which), lines.filter(which))
+        log = run_monthly_ingests(publisher, feed, "landing_test", "counted", os.path.join(scratch, f"inbox-{len(passes)}"))
+        return [tuple(r)[1:] for r in log.orderBy("run_month").collect()]
+
+    spark.sql("DROP VIEW IF EXISTS landing_test.counted")
+    assert ingest("batch_id < 5") == [(1, 1, 40, 0, 40), (1, 1, 1, 1, 41), (1, 1, 1, 1, 42), (1, 0, 0, 0, 42), (1, 1, 1, 0, 43)]
+    assert len(passes) == 1  # over the stored sales, for all runs
+    assert ingest("batch_id >= 5") == [(1, 1, 1, 1, 44), (1, 1, 0, 1, 44)]
+    assert len(passes) == 2

@@ -12,7 +12,7 @@ from brewledger.plans import jobs
 from brewledger.plans.ingest_jobs import Feed, apply_all, ingest_into_table, ingest_one_file
 from brewledger.plans.publish import Publisher
 from brewledger.plans.warehouse import PublishedWarehouse, checked_refresh
-from brewledger.schema import SALES_COLUMNS
+from brewledger.schema import FEED_FILES_SCHEMA, FEED_LINES_SCHEMA, SALES_COLUMNS
 from brewledger.sources.tables import SalesSources
 from tests.builders import SAMPLE_CORRECTIONS, SAMPLE_SALES, corrections, fix, landed
 
@@ -89,6 +89,15 @@ def test_the_whole_flow_counts_no_table_again_that_it_has_written(spark, small_d
     assert [(rows["bronze_sales"], rows["clean_sales"], rows["curated_sales"]) for rows in built] == 2 * [3 * (landed_rows,)]
 
 
+def test_an_ingest_without_valid_files_keeps_the_sales(spark, scratch):
+    files = spark.createDataFrame([(1, "1.csv", "item", None)], FEED_FILES_SCHEMA)
+    feed = Feed(files, spark.createDataFrame([(1, 2, "S-01", *[None] * 7)], FEED_LINES_SCHEMA))
+    publisher, seed = Publisher(spark, os.path.join(scratch, "wh")), landed(spark, SAMPLE_SALES)
+    for options in ({"seed": seed, "fresh": True}, {}, {"buckets": 3}):
+        table, rows = ingest_into_table(publisher, feed, "landing_test", "unchanged", **options)
+        assert rows == 6 and sorted(table.collect(), key=str) == sorted(seed.collect(), key=str)
+
+
 def test_a_failed_write_keeps_the_old_table(spark, scratch):
     publisher = Publisher(spark, os.path.join(scratch, "wh"))
     publisher.table(landed(spark, SAMPLE_SALES), "landing_test", "kept", bucket_by="transaction_id", buckets=3)
